@@ -83,6 +83,9 @@ category_recommendations_ranked AS (SELECT * FROM recommendation_ranks WHERE rec
 )
 
 
-def over_facts(select: str) -> str:
-    """A statement over the facts and recommendation CTEs."""
-    return f"WITH {FACTS_CTE}\n{select}"
+def over_facts(select: str, extra_ctes: str = "") -> str:
+    """A statement over the facts and recommendation CTEs.
+
+    ``extra_ctes`` starts with a comma and adds further named expressions.
+    """
+    return f"WITH {FACTS_CTE}{extra_ctes}\n{select}"

@@ -60,12 +60,31 @@ def conform_columns(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a table path holds any visible file (``_`` and ``.`` names are hidden)."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return False
+    if fs.getFileStatus(hpath).isFile():
+        return True
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        p = files.next().getPath()
+        rel = p.toString()[len(hpath.toString()) :]
+        if not any(part.startswith(("_", ".")) for part in rel.split("/") if part):
+            return True
+    return False
+
+
 def read_table(spark: SparkSession, lake: str, name: str) -> DataFrame:
-    """Read one lake table; a missing table reads as empty with its schema."""
+    """Read one lake table in its registry schema; a missing or empty table
+    reads as empty.  The schema is given, not inferred, so no file footers are
+    read to plan the scan."""
+    spec = registry.table(name)
     path = table_path(spark, lake, name)
-    if path is None:
-        return spark.createDataFrame([], registry.table(name).schema)
-    return conform_columns(spark.read.parquet(path), name)
+    if path is None or not has_data(spark, path):
+        return spark.createDataFrame([], spec.schema)
+    return conform_columns(spark.read.schema(spec.schema).parquet(path), name)
 
 
 def read_tables(spark: SparkSession, lake: str, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -83,10 +102,15 @@ def read_union(spark: SparkSession, lakes: Iterable[str], name: str) -> DataFram
 
 
 def create_lake_tables(spark: SparkSession, lake: str, names: Iterable[str] | None = None) -> None:
-    """Create each missing table of the lake as an empty typed Parquet table."""
+    """Create the folder of each missing table of the lake.
+
+    An empty table folder reads as an empty table with the registry schema;
+    streams then add one partition per micro-batch.
+    """
     for name in names or registry.TOPICS:
         if table_path(spark, lake, name) is None:
-            spark.createDataFrame([], registry.table(name).schema).write.parquet(f"{lake}/{name}")
+            fs, hpath = _fs_path(spark, f"{lake}/{name}")
+            fs.mkdirs(hpath)
 
 
 def materialize(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
