@@ -87,6 +87,18 @@ def conform(texts: DataFrame, name: str, keep: list[str] | None = None) -> DataF
     return texts.select(*(keep or []), *cols, reject.alias("_reject"))
 
 
+def parse_once(messages: DataFrame, keep: list[str], parsed: Column) -> DataFrame:
+    """``keep`` plus the parsed payload as column ``_p``, parsed once per record.
+
+    A filter on anything derived from ``_p`` (such as the reject reason) would
+    otherwise be pushed below the projection that parses it, with the parse
+    inlined once per field the filter reads.  Producing ``_p`` from a
+    one-element ``inline`` makes it generator output, which filters are not
+    pushed beneath.
+    """
+    return messages.select(*keep, F.inline(F.array(F.struct(parsed.alias("_p")))))
+
+
 def decode(messages: DataFrame, name: str, keep: list[str] | None = None) -> DataFrame:
     """Decode message payloads of topic ``name`` into typed rows with ``_reject``.
 
@@ -97,10 +109,7 @@ def decode(messages: DataFrame, name: str, keep: list[str] | None = None) -> Dat
     text = F.col("value").cast("string")
     usable = F.col("value").isNotNull() & (F.length("value") > 0) & F.is_valid_utf8(text)
     parsed = F.from_json(text, text_schema(spec), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    staged = messages.select(
-        *(keep or []),
-        F.when(usable, parsed).alias("_p"),
-    )
+    staged = parse_once(messages, keep or [], F.when(usable, parsed))
     malformed = F.col("_p").isNull() | F.col(f"_p.{CORRUPT}").isNotNull()
     flat = staged.select(
         *(keep or []),
@@ -135,41 +144,18 @@ def is_json_object(value: Column) -> Column:
     return value.isNotNull() & (F.length(value) > 0) & F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull()
 
 
-def all_input_fields() -> list[str]:
-    """Every field name any topic reads, in registry order, each once."""
-    out: list[str] = []
-    for spec in registry.TABLES.values():
-        out.extend(f for f in spec.input_fields if f not in out)
-    return out
-
-
 def reject_reasons(messages: DataFrame, keep: list[str]) -> DataFrame:
-    """Classify records of all topics in one pass: ``reason`` is null for a
-    valid record, else ``malformed`` or ``cast``.
+    """Classify records of all topics: ``reason`` is null for a valid record,
+    else ``malformed`` or ``cast``.
 
-    The payload is parsed once with the union of all topics' fields (a field
-    has the same type in every table that has it); each record is then
-    checked against the columns of its own topic.
+    Each topic is decoded by its own branch, filtered on ``topic``: every
+    branch keeps a small expression that stays in generated code, and a log
+    stored by topic is read once per topic.
     """
-    fields = all_input_fields()
-    schema = T.StructType(
-        [T.StructField(c, T.StringType(), True) for c in fields] + [T.StructField(CORRUPT, T.StringType(), True)]
-    )
-    text = F.col("value").cast("string")
-    usable = F.col("value").isNotNull() & (F.length("value") > 0) & F.is_valid_utf8(text)
-    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    staged = messages.select(*keep, F.when(usable, parsed).alias("_p"))
-    malformed = F.col("_p").isNull() | F.col(f"_p.{CORRUPT}").isNotNull()
-
-    def field(c: str) -> Column:
-        return empty_to_null(F.col(f"_p.{c}"))
-
-    reason = F.when(malformed, F.lit(REJECT_MALFORMED))
-    for name, spec in registry.TABLES.items():
-        oks = []
-        for c, dtype in spec.columns:
-            value_text = F.coalesce(field(c), *[field(a) for a in spec.aliases.get(c, ())])
-            oks.append(typed(value_text, dtype)[1])
-        bad = reduce(lambda a, b: a | b, [~ok for ok in oks])
-        reason = reason.when((F.col("topic") == F.lit(name)) & bad, F.lit(REJECT_CAST))
-    return staged.select(*keep, reason.alias("reason"))
+    parts = [
+        decode(messages.where(F.col("topic") == F.lit(name)), name, keep).select(
+            *keep, F.col("_reject").alias("reason")
+        )
+        for name in registry.TABLES
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -40,7 +40,14 @@ class RentalAnalysis:
 
     @cached_property
     def customer_films(self) -> DataFrame:
-        return fx.customer_film_facts(self.facts)
+        """The per-(customer, film, category) aggregate, written once.
+
+        Category counts, film popularity, film positions and watched films
+        all read it; written as a table in the shared checkpoint folder, it
+        is computed once instead of once per branch, and a lost executor
+        re-reads the table instead of recomputing the rentals.
+        """
+        return lake_io.stage(fx.customer_film_facts(self.facts), "customer-films")
 
     @cached_property
     def counts(self) -> DataFrame:

@@ -123,6 +123,19 @@ def materialize(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result once and continue from the written table.
+
+    The table goes to a new folder under the shared checkpoint folder, so it
+    survives the loss of executors and cuts the lineage of later steps.
+    """
+    from rentwise.session import run_folder
+
+    path = run_folder(df.sparkSession, f"stage-{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
     """Replace catalogue table ``name`` with ``df`` and return it from the catalogue."""
     df.write.mode(mode).format("parquet").saveAsTable(name)
