@@ -55,15 +55,19 @@ class RentalAnalysis:
 
     @cached_property
     def ranks(self) -> DataFrame:
-        return ranking.category_ranks(self.counts)
+        """Ranked categories per customer (one row per customer and category),
+        written once since the recommendations read them in two joins."""
+        return lake_io.stage(ranking.category_ranks(self.counts), "category-ranks")
 
     @cached_property
-    def films(self) -> DataFrame:
-        return ranking.film_counts(self.customer_films)
+    def positions(self) -> DataFrame:
+        """Film popularity with each film's rank in its category (one row per
+        film and category), written once for the same reason."""
+        return lake_io.stage(ranking.film_positions(ranking.film_counts(self.customer_films)), "film-positions")
 
     @cached_property
-    def positions(self) -> DataFrame:
-        return ranking.film_positions(self.films)
+    def films(self) -> DataFrame:
+        return self.positions.drop("film_rank")
 
     @cached_property
     def watched(self) -> DataFrame:
