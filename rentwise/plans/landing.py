@@ -16,6 +16,7 @@ from rentwise.functions import codec, stamps
 from rentwise.operators.current import latest_per_key
 from rentwise.operators.facts import CurrentTables, copy_categories, load_current
 from rentwise.plans import recommend
+from rentwise.plans.sql_common import current_rows_cte, decoded_sql, facts_cte, landed_sql
 from rentwise.session import run_folder
 from rentwise.sources import lake as lake_io
 from rentwise.sources import topics as topic_io
@@ -212,3 +213,43 @@ def _read_or_empty(spark: SparkSession, path: str) -> DataFrame:
     if lake_io.has_data(spark, path):
         return lake_io.conform_columns(spark.read.parquet(path), "rental")
     return spark.createDataFrame([], RENTAL.schema)
+
+
+# -- the same results in plain SQL -------------------------------------------
+
+
+def _land_sql(topic: str) -> str:
+    return f"SELECT * FROM {landed_sql(topic)}"
+
+
+def _with_landed(name: str) -> str:
+    cols = ", ".join(registry.table(name).names)
+    return f"(SELECT {cols} FROM {name} UNION ALL SELECT {cols} FROM {landed_sql(name)})"
+
+
+def _upsert_sql(name: str) -> str:
+    key = registry.table(name).key[0]
+    return f"WITH {current_rows_cte(name, _with_landed(name) + f' AS _u WHERE {key} IS NOT NULL')} SELECT * FROM {name}_cur"
+
+
+LAND_RENTAL_TOPIC_SQL = _land_sql("rental")
+LAND_FILM_TOPIC_SQL = _land_sql("film")
+LAND_INVENTORY_TOPIC_SQL = _land_sql("inventory")
+LAND_CATEGORY_TOPIC_SQL = _land_sql("category")
+LAND_ACTOR_TOPIC_SQL = _land_sql("actor")
+LAND_FILM_ACTOR_TOPIC_SQL = _land_sql("film_actor")
+LAND_FILM_CATEGORY_TOPIC_SQL = _land_sql("film_category")
+CONTINUOUS_RENTAL_INGEST_SQL = LAND_RENTAL_TOPIC_SQL
+INGEST_ALL_TOPICS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS topic, count(*) FILTER (WHERE _reject IS NULL) AS landed, "
+    f"count(*) FILTER (WHERE _reject IS NOT NULL) AS rejected FROM {decoded_sql(t)}"
+    for t in registry.TOPICS
+)
+STREAM_COUNT_BY_KEY_SQL = f"SELECT rental_id, count(*) AS records FROM {landed_sql('rental')} GROUP BY rental_id"
+UPSERT_FILM_TOPIC_SQL = _upsert_sql("film")
+STREAM_UPSERT_RENTALS_SQL = _upsert_sql("rental")
+RECOMMENDATIONS_FROM_MESSAGES_SQL = (
+    "WITH "
+    + facts_cte({t: _with_landed(t) for t in ("rental", "inventory", "film", "film_category", "category")})
+    + "\nSELECT * FROM category_recommendations_ranked"
+)
