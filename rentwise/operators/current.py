@@ -20,15 +20,24 @@ from pyspark.sql import functions as F
 from rentwise import registry
 
 
-def latest_per_key(df: DataFrame, key: list[str] | tuple[str, ...], version: str = "last_update") -> DataFrame:
-    """One row per distinct ``key`` (null is one value): the newest version."""
+def latest_per_key(
+    df: DataFrame, key: list[str] | tuple[str, ...], version: str = "last_update", keep: list[str] | None = None
+) -> DataFrame:
+    """One row per distinct ``key`` (null is one value): the newest version.
+
+    With ``keep``, only the key, the version and those columns are kept, and
+    ties are broken on them alone: the result stays the same on every run,
+    and the scan reads only the columns the caller needs.
+    """
+    if keep is not None:
+        df = df.select(*key, version, *[c for c in keep if c not in key and c != version])
     rest = [c for c in df.columns if c not in key and c != version]
     order = [F.col(version).desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in rest]
     w = Window.partitionBy(*key).orderBy(*order)
     return df.withColumn("_version_rank", F.row_number().over(w)).where("_version_rank = 1").drop("_version_rank")
 
 
-def current_rows(df: DataFrame, name: str) -> DataFrame:
+def current_rows(df: DataFrame, name: str, keep: list[str] | None = None) -> DataFrame:
     """Current rows of lake table ``name``.
 
     Versioned tables keep the newest row per key.  Link tables
@@ -38,7 +47,7 @@ def current_rows(df: DataFrame, name: str) -> DataFrame:
     spec = registry.table(name)
     if spec.version is None:
         return link_pairs(df, name)
-    return latest_per_key(df, list(spec.key), spec.version)
+    return latest_per_key(df, list(spec.key), spec.version, keep)
 
 
 def _pair_columns(name: str) -> list[str]:

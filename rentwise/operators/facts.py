@@ -24,6 +24,14 @@ from rentwise.sources import lake as lake_io
 
 FACT_TABLES = ("rental", "inventory", "film", "film_category", "category")
 
+# Columns (besides key and version) each table contributes to the facts.
+FACT_COLUMNS: dict[str, list[str]] = {
+    "rental": ["inventory_id", "customer_id", "rental_date"],
+    "inventory": ["film_id"],
+    "film": ["title"],
+    "category": ["name"],
+}
+
 
 @dataclass
 class CurrentTables:
@@ -35,10 +43,19 @@ class CurrentTables:
         return self.frames[name]
 
 
-def load_current(spark: SparkSession, lakes: str | list[str], names=FACT_TABLES) -> CurrentTables:
-    """Read ``names`` from one lake (or the union of several) as current rows."""
+def load_current(
+    spark: SparkSession, lakes: str | list[str], names=FACT_TABLES, keep: dict[str, list[str]] | None = None
+) -> CurrentTables:
+    """Read ``names`` from one lake (or the union of several) as current rows.
+
+    ``keep`` names, per table, the columns the caller needs; other columns
+    are not read.  Tables not in ``keep`` keep all columns.
+    """
     lakes = [lakes] if isinstance(lakes, str) else list(lakes)
-    return CurrentTables({n: current_rows(lake_io.read_union(spark, lakes, n), n) for n in names})
+    keep = keep or {}
+    return CurrentTables(
+        {n: current_rows(lake_io.read_union(spark, lakes, n), n, keep.get(n)) for n in names}
+    )
 
 
 def film_categories(film: DataFrame, film_category: DataFrame, category: DataFrame) -> DataFrame:

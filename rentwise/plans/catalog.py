@@ -18,8 +18,17 @@ from rentwise.plans.sql_common import FACTS_CTE, with_current
 from rentwise.sources import lake as lake_io
 
 
-def _current(spark: SparkSession, lake: str, *names: str) -> fx.CurrentTables:
-    return fx.load_current(spark, lake, names)
+# Columns each job reads per table, besides key and version; the SQL
+# statements below read the same ones.
+SUMMARY_COLUMNS = {"rental": ["inventory_id", "customer_id", "rental_date"], "inventory": ["film_id"]}
+STOCK_COLUMNS = {"film": ["title"], "inventory": ["film_id"], "rental": ["inventory_id"]}
+STORE_COLUMNS = {"inventory": ["store_id"], "rental": ["inventory_id"]}
+ACTOR_COLUMNS = {"actor": ["first_name", "last_name"], "inventory": ["film_id"], "rental": ["inventory_id"]}
+OPEN_COLUMNS = {"rental": ["customer_id", "inventory_id", "rental_date", "return_date"]}
+
+
+def _current(spark: SparkSession, lake: str, keep: dict[str, list[str]], *names: str) -> fx.CurrentTables:
+    return fx.load_current(spark, lake, names, keep)
 
 
 def rentals_per_copy(rental: DataFrame) -> DataFrame:
@@ -44,7 +53,7 @@ def rentals_per_film(rental: DataFrame, inventory: DataFrame) -> DataFrame:
 
 def customer_rental_summary(spark: SparkSession, lake: str) -> DataFrame:
     """Per customer: rentals, distinct films, first and last rental date."""
-    t = _current(spark, lake, "rental", "inventory")
+    t = _current(spark, lake, SUMMARY_COLUMNS, "rental", "inventory")
     rentals = t["rental"].select("customer_id", "inventory_id", "rental_date")
     joined = rentals.join(t["inventory"].select("inventory_id", "film_id"), "inventory_id", "left")
     return joined.groupBy("customer_id").agg(
@@ -67,7 +76,7 @@ def category_popularity(spark: SparkSession, lake: str) -> DataFrame:
 
 def film_popularity_with_stock(spark: SparkSession, lake: str) -> DataFrame:
     """Per catalogue film: copies in stock and rentals of those copies."""
-    t = _current(spark, lake, "film", "inventory", "rental")
+    t = _current(spark, lake, STOCK_COLUMNS, "film", "inventory", "rental")
     inv = t["inventory"].select("inventory_id", "film_id")
     per_copy = inv.join(rentals_per_copy(t["rental"]), "inventory_id", "left")
     per_film = per_copy.where(F.col("film_id").isNotNull()).groupBy("film_id").agg(
@@ -88,7 +97,7 @@ def film_popularity_with_stock(spark: SparkSession, lake: str) -> DataFrame:
 
 def store_rental_counts(spark: SparkSession, lake: str) -> DataFrame:
     """Per store: copies held and rentals of those copies (a moved copy counts at its newest store)."""
-    t = _current(spark, lake, "inventory", "rental")
+    t = _current(spark, lake, STORE_COLUMNS, "inventory", "rental")
     per_copy = t["inventory"].select("inventory_id", "store_id").join(
         rentals_per_copy(t["rental"]), "inventory_id", "left"
     )
@@ -99,7 +108,7 @@ def store_rental_counts(spark: SparkSession, lake: str) -> DataFrame:
 
 def actor_rental_counts(spark: SparkSession, lake: str) -> DataFrame:
     """Per actor: films appeared in and rentals of those films."""
-    t = _current(spark, lake, "actor", "film_actor", "inventory", "rental")
+    t = _current(spark, lake, ACTOR_COLUMNS, "actor", "film_actor", "inventory", "rental")
     pairs = t["film_actor"].where(F.col("actor_id").isNotNull() & F.col("film_id").isNotNull())
     per_film = rentals_per_film(t["rental"], t["inventory"])
     per_actor = (
@@ -116,14 +125,14 @@ def actor_rental_counts(spark: SparkSession, lake: str) -> DataFrame:
 
 def never_rented_films(spark: SparkSession, lake: str) -> DataFrame:
     """Catalogue films with no rental of any of their copies."""
-    t = _current(spark, lake, "film", "inventory", "rental")
+    t = _current(spark, lake, STOCK_COLUMNS, "film", "inventory", "rental")
     rented = rentals_per_film(t["rental"], t["inventory"]).select("film_id")
     return t["film"].select("film_id", "title").join(rented, "film_id", "left_anti")
 
 
 def open_rentals(spark: SparkSession, lake: str) -> DataFrame:
     """Rentals whose newest version has no return date."""
-    rental = current_rows(lake_io.read_table(spark, lake, "rental"), "rental")
+    rental = current_rows(lake_io.read_table(spark, lake, "rental"), "rental", OPEN_COLUMNS["rental"])
     return rental.where(F.col("return_date").isNull()).select(
         "rental_id", "customer_id", "inventory_id", "rental_date"
     )
@@ -131,7 +140,7 @@ def open_rentals(spark: SparkSession, lake: str) -> DataFrame:
 
 # -- the same results in plain SQL -------------------------------------------
 
-CUSTOMER_RENTAL_SUMMARY_SQL = f"""WITH {with_current("rental", "inventory")}
+CUSTOMER_RENTAL_SUMMARY_SQL = f"""WITH {with_current("rental", "inventory", keep=SUMMARY_COLUMNS)}
 SELECT r.customer_id, count(*) AS rentals, count(DISTINCT i.film_id) AS distinct_films,
        min(r.rental_date) AS first_rental, max(r.rental_date) AS last_rental
 FROM rental_cur r LEFT JOIN inventory_cur i ON r.inventory_id = i.inventory_id
@@ -145,19 +154,19 @@ SELECT category_name, count(*) AS rentals, count(DISTINCT customer_id) AS custom
 FROM facts GROUP BY category_name"""
 )
 
-FILM_POPULARITY_WITH_STOCK_SQL = f"""WITH {with_current("film", "inventory", "rental")}
+FILM_POPULARITY_WITH_STOCK_SQL = f"""WITH {with_current("film", "inventory", "rental", keep=STOCK_COLUMNS)}
 SELECT f.film_id, f.title,
        (SELECT count(*) FROM inventory_cur i WHERE i.film_id = f.film_id) AS copies,
        (SELECT count(*) FROM rental_cur r JOIN inventory_cur i ON r.inventory_id = i.inventory_id
         WHERE i.film_id = f.film_id) AS rentals
 FROM film_cur f"""
 
-STORE_RENTAL_COUNTS_SQL = f"""WITH {with_current("inventory", "rental")}
+STORE_RENTAL_COUNTS_SQL = f"""WITH {with_current("inventory", "rental", keep=STORE_COLUMNS)}
 SELECT i.store_id, count(DISTINCT i.inventory_id) AS copies, count(r.rental_id) AS rentals
 FROM inventory_cur i LEFT JOIN rental_cur r ON r.inventory_id = i.inventory_id
 GROUP BY i.store_id"""
 
-ACTOR_RENTAL_COUNTS_SQL = f"""WITH {with_current("actor", "film_actor", "inventory", "rental")},
+ACTOR_RENTAL_COUNTS_SQL = f"""WITH {with_current("actor", "film_actor", "inventory", "rental", keep=ACTOR_COLUMNS)},
 pairs AS (SELECT actor_id, film_id FROM film_actor_cur WHERE actor_id IS NOT NULL AND film_id IS NOT NULL),
 film_rentals AS (
     SELECT i.film_id, count(*) AS rentals FROM rental_cur r JOIN inventory_cur i ON r.inventory_id = i.inventory_id
@@ -167,10 +176,10 @@ SELECT p.actor_id, a.first_name, a.last_name, count(*) AS films, coalesce(sum(fr
 FROM pairs p LEFT JOIN film_rentals fr ON fr.film_id = p.film_id LEFT JOIN actor_cur a ON a.actor_id = p.actor_id
 GROUP BY p.actor_id, a.first_name, a.last_name"""
 
-NEVER_RENTED_FILMS_SQL = f"""WITH {with_current("film", "inventory", "rental")}
+NEVER_RENTED_FILMS_SQL = f"""WITH {with_current("film", "inventory", "rental", keep=STOCK_COLUMNS)}
 SELECT f.film_id, f.title FROM film_cur f
 WHERE NOT EXISTS (SELECT 1 FROM rental_cur r JOIN inventory_cur i ON r.inventory_id = i.inventory_id
                   WHERE i.film_id = f.film_id)"""
 
-OPEN_RENTALS_SQL = f"""WITH {with_current("rental")}
+OPEN_RENTALS_SQL = f"""WITH {with_current("rental", keep=OPEN_COLUMNS)}
 SELECT rental_id, customer_id, inventory_id, rental_date FROM rental_cur WHERE return_date IS NULL"""

@@ -18,6 +18,10 @@ from rentwise.sources import lake as lake_io
 from rentwise.sources import topics
 
 
+# Columns the orphan check reads per table, besides key and version.
+ORPHAN_COLUMNS = {"rental": ["inventory_id"], "inventory": ["film_id"], "film": [], "category": []}
+
+
 def _raw(spark: SparkSession, lake: str) -> dict[str, DataFrame]:
     return lake_io.read_tables(spark, lake, registry.TOPICS)
 
@@ -40,7 +44,7 @@ def duplicate_rows_report(spark: SparkSession, lake: str) -> DataFrame:
 
 def orphan_rentals(spark: SparkSession, lake: str) -> DataFrame:
     """Current rentals that drop out of the recommendation join, with the first missing link."""
-    t = fx.load_current(spark, lake)
+    t = fx.load_current(spark, lake, keep=ORPHAN_COLUMNS)
     return quality.orphan_rentals(t["rental"], t["inventory"], t["film"], t["film_category"], t["category"])
 
 
@@ -123,7 +127,7 @@ DUPLICATE_ROWS_REPORT_SQL = "\nUNION ALL\n".join(
     for n, s in registry.TABLES.items()
 )
 
-ORPHAN_RENTALS_SQL = f"""WITH {with_current("rental", "inventory", "film", "film_category", "category")}
+ORPHAN_RENTALS_SQL = f"""WITH {with_current("rental", "inventory", "film", "film_category", "category", keep=ORPHAN_COLUMNS)}
 SELECT r.rental_id, r.inventory_id,
     CASE WHEN i.inventory_id IS NULL THEN 'no_inventory'
          WHEN f.film_id IS NULL THEN 'no_film'

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from rentwise import registry
 from rentwise.functions import codec, stamps
 from rentwise.operators.current import latest_per_key
-from rentwise.operators.facts import CurrentTables, copy_categories, load_current
+from rentwise.operators.facts import FACT_COLUMNS, CurrentTables, copy_categories, load_current
 from rentwise.plans import recommend
 from rentwise.plans.sql_common import current_rows_cte, decoded_sql, facts_cte, landed_sql
 from rentwise.session import run_folder
 from rentwise.sources import lake as lake_io
+from rentwise.sources.jdbc import JdbcTable
 from rentwise.sources import topics as topic_io
 from rentwise.streaming import ingest as ing
 from rentwise.streaming import stateful
@@ -87,6 +88,19 @@ def land_rental_topic_with_uuid(spark: SparkSession, lake: str) -> DataFrame:
     return spark.read.parquet(f"{run}/lake/rental").select("uuid", *RENTAL.names)
 
 
+def land_rental_topic_database(spark: SparkSession, lake: str, table: JdbcTable) -> DataFrame:
+    """Land the rental topic into a relational database table instead of the lake.
+
+    Each batch replaces its own ``batch_id`` rows, so a replayed batch is not
+    appended twice.  Returns the table's rows as read back.
+    """
+    run = run_folder(spark, "land-rental-jdbc")
+    ing.ingest(
+        spark, topic_io.log_path(lake), f"{run}/lake", run, ["rental"], writers={"rental": table.write_batch}
+    )
+    return lake_io.conform_columns(table.read(spark), "rental")
+
+
 def recommendations_from_messages(spark: SparkSession, lake: str, k: int = 3) -> DataFrame:
     """Land the whole message log, then rebuild the recommendations over lake plus landed rows."""
     run = land_topics(spark, lake, None, "reco-from-messages")
@@ -172,7 +186,7 @@ def stream_count_by_key(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def _static_dims(spark: SparkSession, lake: str) -> CurrentTables:
-    return load_current(spark, lake, ("inventory", "film", "film_category", "category"))
+    return load_current(spark, lake, ("inventory", "film", "film_category", "category"), FACT_COLUMNS)
 
 
 def stream_category_counts(spark: SparkSession, lake: str) -> DataFrame:

@@ -32,7 +32,7 @@ class RentalAnalysis:
 
     @classmethod
     def from_lake(cls, spark: SparkSession, lakes: str | list[str]) -> "RentalAnalysis":
-        return cls(fx.load_current(spark, lakes))
+        return cls(fx.load_current(spark, lakes, keep=fx.FACT_COLUMNS))
 
     @cached_property
     def facts(self) -> DataFrame:

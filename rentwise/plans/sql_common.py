@@ -13,18 +13,23 @@ the column lists and the tie-break order are the same as in
 from __future__ import annotations
 
 from rentwise import registry
+from rentwise.operators.facts import FACT_COLUMNS
 
 
-def current_rows_cte(name: str, source: str | None = None) -> str:
+def current_rows_cte(name: str, source: str | None = None, keep: list[str] | None = None) -> str:
     """``<name>_cur AS (...)``: current rows of ``name`` (read from ``source``,
-    by default the table of that name) in SQL."""
+    by default the table of that name) in SQL; with ``keep``, only those
+    columns besides key and version, ties broken on them alone."""
     spec = registry.table(name)
-    cols = ", ".join(spec.names)
+    names = spec.names
+    if keep is not None:
+        names = [c for c in names if c in spec.key or c == spec.version or c in keep]
+    cols = ", ".join(names)
     source = source or name
     if spec.version is None:
         pair = "film_id, category_id" if name == "film_category" else "actor_id, film_id"
         return f"{name}_cur AS (SELECT DISTINCT {pair} FROM {source})"
-    rest = [c for c in spec.names if c not in spec.key and c != spec.version]
+    rest = [c for c in names if c not in spec.key and c != spec.version]
     order = ", ".join([f"{spec.version} DESC NULLS LAST"] + [f"{c} ASC NULLS FIRST" for c in rest])
     keys = ", ".join(spec.key)
     return (
@@ -33,15 +38,15 @@ def current_rows_cte(name: str, source: str | None = None) -> str:
     )
 
 
-def with_current(*names: str, sources: dict[str, str] | None = None) -> str:
-    return ",\n".join(current_rows_cte(n, (sources or {}).get(n)) for n in names)
+def with_current(*names: str, sources: dict[str, str] | None = None, keep: dict[str, list[str]] | None = None) -> str:
+    return ",\n".join(current_rows_cte(n, (sources or {}).get(n), (keep or {}).get(n)) for n in names)
 
 
 def facts_cte(sources: dict[str, str] | None = None) -> str:
     """The facts and recommendation CTEs, reading each base table from
     ``sources`` (a table name or parenthesised query) where given."""
     return (
-        with_current("rental", "inventory", "film", "film_category", "category", sources=sources)
+        with_current("rental", "inventory", "film", "film_category", "category", sources=sources, keep=FACT_COLUMNS)
         + _FACTS_BODY
     )
 

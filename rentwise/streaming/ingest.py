@@ -59,6 +59,9 @@ class LakeSink:
     quarantine: str
     topics: list[str]
     transform: dict = field(default_factory=dict)
+    # Optional per-topic table writers (for example a JDBC table); the
+    # default writes the lake's batch partition.
+    writers: dict = field(default_factory=dict)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -69,7 +72,11 @@ class LakeSink:
                 rows = codec.valid(decoded)
                 if topic in self.transform:
                     rows = self.transform[topic](rows)
-                write_batch_partition(rows.drop(*QUARANTINE_KEY, "value"), f"{self.lake}/{topic}", batch_id)
+                rows = rows.drop(*QUARANTINE_KEY, "value")
+                if topic in self.writers:
+                    self.writers[topic](rows, batch_id)
+                else:
+                    write_batch_partition(rows, f"{self.lake}/{topic}", batch_id)
             rejects = codec.reject_reasons(batch, QUARANTINE_KEY + ["value"]).where(F.col("reason").isNotNull())
             write_batch_partition(rejects, self.quarantine, batch_id)
         finally:
@@ -88,6 +95,7 @@ def start_ingest(
     max_files_per_trigger: int | None = None,
     kafka_options: dict[str, str] | None = None,
     transform: dict | None = None,
+    writers: dict | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Start one query landing ``topics`` of the log into ``lake``.
@@ -102,7 +110,7 @@ def start_ingest(
     source = topic_io.stream_log(
         spark, log, chosen, transport=transport, max_files_per_trigger=max_files_per_trigger, kafka_options=kafka_options
     )
-    sink = LakeSink(lake, quarantine, chosen, transform or {})
+    sink = LakeSink(lake, quarantine, chosen, transform or {}, writers or {})
     writer = source.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
