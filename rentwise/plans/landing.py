@@ -193,7 +193,8 @@ def stream_category_counts(spark: SparkSession, lake: str) -> DataFrame:
     """Running rentals per (customer, category): the stream joined to the lake's film dimensions."""
     run = run_folder(spark, "stream-category-counts")
     rentals = stateful.dedup_by_key(_rental_stream(spark, lake), ["rental_id"])
-    copies = copy_categories(_static_dims(spark, lake))
+    # The static side is written once, not recomputed from the lake each batch.
+    copies = lake_io.stage(copy_categories(_static_dims(spark, lake)), "copy-categories")
     facts = rentals.select("inventory_id", "customer_id").join(copies, "inventory_id")
     counts = facts.groupBy("customer_id", "category_name").agg(F.count(F.lit(1)).alias("rental_count"))
     return _drain_changelog(counts, run, ["customer_id", "category_name"])
@@ -204,7 +205,8 @@ def stream_film_popularity(spark: SparkSession, lake: str) -> DataFrame:
     run = run_folder(spark, "stream-film-popularity")
     rentals = stateful.dedup_by_key(_rental_stream(spark, lake), ["rental_id"])
     inventory = _static_dims(spark, lake)["inventory"].where(F.col("film_id").isNotNull())
-    joined = rentals.select("inventory_id").join(inventory.select("inventory_id", "film_id"), "inventory_id")
+    copies = lake_io.stage(inventory.select("inventory_id", "film_id"), "copy-films")
+    joined = rentals.select("inventory_id").join(copies, "inventory_id")
     counts = joined.groupBy("film_id").agg(F.count(F.lit(1)).alias("rental_count"))
     return _drain_changelog(counts, run, ["film_id"])
 

@@ -21,6 +21,7 @@ from rentwise.functions import codec
 from rentwise.sources import lake as lake_io
 
 LOG_TABLE = "topic_messages"
+DEFAULT_MAX_FILES_PER_TRIGGER = 1000
 
 
 def log_path(lake: str) -> str:
@@ -61,10 +62,15 @@ def stream_log(
     path: str | None = None,
     topics: Iterable[str] | None = None,
     transport: str = "files",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
     kafka_options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """The log as a stream from the earliest record, limited to ``topics``."""
+    """The log as a stream from the earliest record, limited to ``topics``.
+
+    ``max_files_per_trigger`` (or ``maxOffsetsPerTrigger`` among the Kafka
+    options) caps a micro-batch, so a backlog drains as a series of batches
+    of bounded size, even with a drain-once trigger.
+    """
     chosen = check_topics(topics)
     if transport == "kafka":
         reader = (

@@ -22,6 +22,7 @@ processes the failed batch again.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,11 +65,15 @@ class LakeSink:
     writers: dict = field(default_factory=dict)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Each topic's records are decoded once: the decoded frame feeds both
+        # the table write and the quarantine.
+        decoded_frames = []
         try:
+            rejects = []
             for topic in self.topics:
                 records = batch.where(F.col("topic") == F.lit(topic))
-                decoded = codec.decode(records, topic, keep=QUARANTINE_KEY + ["value"])
+                decoded = codec.decode(records, topic, keep=QUARANTINE_KEY + ["value"]).persist()
+                decoded_frames.append(decoded)
                 rows = codec.valid(decoded)
                 if topic in self.transform:
                     rows = self.transform[topic](rows)
@@ -77,10 +82,11 @@ class LakeSink:
                     self.writers[topic](rows, batch_id)
                 else:
                     write_batch_partition(rows, f"{self.lake}/{topic}", batch_id)
-            rejects = codec.reject_reasons(batch, QUARANTINE_KEY + ["value"]).where(F.col("reason").isNotNull())
-            write_batch_partition(rejects, self.quarantine, batch_id)
+                rejects.append(codec.rejected(decoded).select(*QUARANTINE_KEY, "value", F.col("_reject").alias("reason")))
+            write_batch_partition(reduce(DataFrame.unionByName, rejects), self.quarantine, batch_id)
         finally:
-            batch.unpersist()
+            for frame in decoded_frames:
+                frame.unpersist()
 
 
 def start_ingest(
@@ -92,7 +98,7 @@ def start_ingest(
     topics: list[str] | None = None,
     trigger: str = "available_now",
     transport: str = "files",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = topic_io.DEFAULT_MAX_FILES_PER_TRIGGER,
     kafka_options: dict[str, str] | None = None,
     transform: dict | None = None,
     writers: dict | None = None,

@@ -65,6 +65,7 @@ def test_restart_and_increment(spark):
 
 def test_replayed_batch_leaves_lake_unchanged(spark):
     base = scratch()
+    # the third payload is a made-up cut-off message
     path = write_log_file(spark, f"{base}/log", "a", [rental_json(1), rental_json(2), "{bad"])
     batch = topics.read_log(spark, path)
     sink = ing.LakeSink(f"{base}/lake", f"{base}/quarantine", ["rental"])
