@@ -26,8 +26,9 @@ SECONDS_PER_DAY = 86400
 
 
 def _seconds(c: str | F.Column) -> F.Column:
+    """Seconds since the epoch, microseconds kept, of a timestamp without time zone."""
     col = F.col(c) if isinstance(c, str) else c
-    return col.cast("timestamp").cast("long")
+    return F.unix_micros(col.cast("timestamp")) / 1e6
 
 
 def overdue_rentals(spark: SparkSession, lake: str, as_of: dt.datetime | None = None) -> DataFrame:
