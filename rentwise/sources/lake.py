@@ -113,6 +113,23 @@ def create_lake_tables(spark: SparkSession, lake: str, names: Iterable[str] | No
             fs.mkdirs(hpath)
 
 
+def table_ddl(name: str, database: str, location: str) -> str:
+    """``CREATE TABLE IF NOT EXISTS`` for lake table ``name`` from the registry."""
+    spec = registry.table(name)
+    cols = ", ".join(f"`{c}` {t.simpleString()}" for c, t in spec.columns)
+    return f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({cols}) USING parquet LOCATION '{location}/{name}'"
+
+
+def create_catalog_tables(spark: SparkSession, database: str, location: str, names: Iterable[str] | None = None) -> list[str]:
+    """Create the database and each missing lake table in the session catalogue,
+    stored as Parquet under ``location``; returns the tables' names."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    chosen = list(names or registry.TOPICS)
+    for name in chosen:
+        spark.sql(table_ddl(name, database, location))
+    return chosen
+
+
 def materialize(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored table.
 
