@@ -102,10 +102,14 @@ def land_rental_topic_database(spark: SparkSession, lake: str, table: JdbcTable)
 
 
 def recommendations_from_messages(spark: SparkSession, lake: str, k: int = 3) -> DataFrame:
-    """Land the whole message log, then rebuild the recommendations over lake plus landed rows."""
+    """Land the whole message log, then rebuild the recommendations over lake plus landed rows.
+
+    The result replaces the recommendation table of the run's own lake
+    (``<run>/warehouse``), beside the tables it was computed from.
+    """
     run = land_topics(spark, lake, None, "reco-from-messages")
     recs = recommend.RentalAnalysis.from_lake(spark, [lake, f"{run}/lake"]).recommendations(k)
-    return lake_io.materialize(recs, recommend.warehouse_path(spark, recommend.RESULT_TABLE))
+    return lake_io.materialize(recs, f"{run}/warehouse/{recommend.RESULT_TABLE}")
 
 
 def _merged(spark: SparkSession, lake: str, name: str, topic_run: str) -> DataFrame:
