@@ -112,15 +112,49 @@ def top_category_percentile(spark: SparkSession, lake: str) -> DataFrame:
     return percentiles_of(RentalAnalysis.from_lake(spark, lake).counts).select(*PERCENTILE_COLUMNS)
 
 
-def approx_top_category_percentile(spark: SparkSession, lake: str) -> DataFrame:
-    """Top-percent standing for very many customers.
-
-    The histogram method needs no sort of the customers of a category, only
-    one aggregate per distinct count value, so its cost is that of an
-    approximate method while the result is exact (hence within any error
-    allowance).
+def approx_percentiles_of(
+    counts: DataFrame, resolution: int = 250, accuracy: int = 10000, broadcast_limit: int = 100000
+) -> DataFrame:
+    """Adds an estimate of ``ceil(100 * m / n)`` from per-category quantile sketches.
+
+    Each category gets ``resolution - 1`` cut points, its approximate
+    ``i / resolution`` quantiles of rental_count (``percentile_approx``, a
+    mergeable sketch combined map-side).  With ``j`` cut points below a
+    count, ``m2 = round(n * (resolution - j) / resolution)`` stands in for
+    ``m``: it is off by less than ``n / resolution`` plus the sketch's rank
+    error ``n / accuracy``, and exact for categories with fewer than
+    ``resolution / 2`` customers, so ``|m2 - m| <= 0.01 * n`` for every
+    category size.  Larger counts never get larger estimates and equal
+    counts get equal ones.
+
+    The cut points are one row per category, so, after checking that the
+    number of categories is within ``broadcast_limit``, they are broadcast
+    and the per-customer rows are not shuffled at all.
     """
-    return percentiles_of(RentalAnalysis.from_lake(spark, lake).counts).select(*PERCENTILE_COLUMNS)
+    r = resolution
+    fractions = [i / r for i in range(1, r)]
+    cuts = (
+        counts.groupBy("category_name")
+        .agg(
+            F.percentile_approx("rental_count", fractions, accuracy).alias("_cuts"),
+            F.count(F.lit(1)).alias("_n"),
+        )
+        .persist()
+    )
+    small = cuts.count() <= broadcast_limit
+    joined = counts.join(F.broadcast(cuts) if small else cuts, "category_name")
+    below = F.size(F.filter("_cuts", lambda c: c < F.col("rental_count"))).cast("bigint")
+    n = F.col("_n")
+    m2 = F.floor((F.lit(2) * n * (F.lit(r) - below) + F.lit(r)) / F.lit(2 * r))
+    pct = F.floor((m2 * 100 + n - 1) / n)
+    clamped = F.greatest(F.lit(1), F.least(F.lit(100), pct)).cast("bigint")
+    return joined.withColumn("percentile", clamped).drop("_cuts", "_n")
+
+
+def approx_top_category_percentile(spark: SparkSession, lake: str) -> DataFrame:
+    """Estimated top-percent standing of every customer in every category they
+    rented from, without sorting or shuffling the customers of a category."""
+    return approx_percentiles_of(RentalAnalysis.from_lake(spark, lake).counts).select(*PERCENTILE_COLUMNS)
 
 
 def top_category_insights(spark: SparkSession, lake: str) -> DataFrame:

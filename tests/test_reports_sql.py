@@ -7,7 +7,6 @@ CASES = [
     (insights.total_counts, insights.TOTAL_COUNTS_SQL),
     (insights.average_category_count, insights.AVERAGE_CATEGORY_COUNT_SQL),
     (insights.top_category_percentile, insights.TOP_CATEGORY_PERCENTILE_SQL),
-    (insights.approx_top_category_percentile, insights.TOP_CATEGORY_PERCENTILE_SQL),
     (insights.top_category_insights, insights.TOP_CATEGORY_INSIGHTS_SQL),
     (insights.second_category_insights, insights.SECOND_CATEGORY_INSIGHTS_SQL),
     (insights.customer_insight_report, insights.CUSTOMER_INSIGHT_REPORT_SQL),
@@ -43,3 +42,32 @@ def test_merge_is_idempotent(spark, odd, tmp_path):
     once = lake_checks.merge_versions(spark, odd, "rental", str(tmp_path / "a"))
     twice = lake_checks.merge_versions(spark, str(tmp_path / "a"), "rental", str(tmp_path / "b"))
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_approx_percentile_within_allowance(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    exact = {(r.customer_id, r.category_name): r for r in insights.top_category_percentile(spark, path).collect()}
+    approx = insights.approx_top_category_percentile(spark, path).collect()
+    assert len(approx) == len(exact)
+    import bisect
+
+    counts = {}
+    for (c, cat), r in exact.items():
+        counts.setdefault(cat, []).append(r.rental_count)
+    for v in counts.values():
+        v.sort()
+    by_cat = {}
+    for r in approx:
+        e = exact[(r.customer_id, r.category_name)]
+        assert r.rental_count == e.rental_count and 1 <= r.percentile <= 100
+        # some m2 within 0.01 * n of m gives this estimate
+        size = len(counts[r.category_name])
+        m = size - bisect.bisect_left(counts[r.category_name], e.rental_count)
+        lo, hi = m - 0.01 * size, m + 0.01 * size
+        assert any(-(-100 * m2 // size) == r.percentile for m2 in range(max(0, int(lo) - 1), int(hi) + 2) if lo <= m2 <= hi)
+        by_cat.setdefault(r.category_name, []).append((r.rental_count, r.percentile))
+    for pairs in by_cat.values():
+        pairs.sort()
+        for (c1, p1), (c2, p2) in zip(pairs, pairs[1:]):
+            assert p2 <= p1 and (c1 != c2 or p1 == p2)
