@@ -1,7 +1,7 @@
 """Store operations reports: overdue rentals, monthly category trends and
 return durations.
 
-They read current rows like the other reports.  The reference time for
+They read current rows like the other reports.  The as-of time for
 overdue rentals defaults to the latest rental date in the lake, so a report
 over a historical lake is stated as of the end of its data.
 """
