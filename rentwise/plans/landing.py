@@ -162,11 +162,21 @@ def stream_dedup_by_key(spark: SparkSession, lake: str) -> DataFrame:
     return _drain_file_sink(stateful.dedup_by_key(_rental_stream(spark, lake), ["rental_id"]), run)
 
 
+def dedup_rentals_within_watermark(
+    spark: SparkSession, log: str, run: str, delay: str = "15 seconds", **stream_kwargs
+) -> DataFrame:
+    """Rental records of ``log`` with repeated keys dropped while the event-time
+    watermark on rental_date is within ``delay`` of them; records behind the
+    watermark are discarded."""
+    stream = codec.valid(codec.decode(topic_io.stream_log(spark, log, ["rental"], **stream_kwargs), "rental"))
+    deduped = stateful.dedup_within_watermark(stream, ["rental_id"], "rental_date", delay)
+    return _drain_file_sink(deduped, run)
+
+
 def stream_dedup_within_watermark(spark: SparkSession, lake: str, delay: str = "15 seconds") -> DataFrame:
     """Drop repeated rental keys within an event-time watermark on rental_date."""
     run = run_folder(spark, "dedup-watermark")
-    deduped = stateful.dedup_within_watermark(_rental_stream(spark, lake), ["rental_id"], "rental_date", delay)
-    return _drain_file_sink(deduped, run)
+    return dedup_rentals_within_watermark(spark, topic_io.log_path(lake), run, delay)
 
 
 def _drain_changelog(df: DataFrame, run: str, key: list[str]) -> DataFrame:
