@@ -108,8 +108,10 @@ def recommendations_from_messages(spark: SparkSession, lake: str, k: int = 3) ->
     (``<run>/warehouse``), beside the tables it was computed from.
     """
     run = land_topics(spark, lake, None, "reco-from-messages")
-    recs = recommend.RentalAnalysis.from_lake(spark, [lake, f"{run}/lake"]).recommendations(k)
-    return lake_io.materialize(recs, f"{run}/warehouse/{recommend.RESULT_TABLE}")
+    analysis = recommend.RentalAnalysis.from_lake(spark, [lake, f"{run}/lake"])
+    stored = lake_io.materialize(analysis.recommendations(k), f"{run}/warehouse/{recommend.RESULT_TABLE}")
+    analysis.release(spark)
+    return stored
 
 
 def _merged(spark: SparkSession, lake: str, name: str, topic_run: str) -> DataFrame:

@@ -29,6 +29,12 @@ class RentalAnalysis:
 
     def __init__(self, tables: fx.CurrentTables):
         self.tables = tables
+        self.staged: list[str] = []
+
+    def release(self, spark: SparkSession) -> None:
+        """Delete the intermediate tables this analysis wrote.  Call only once
+        every result built from them has been written or collected."""
+        lake_io.remove_made(spark, self.staged)
 
     @classmethod
     def from_lake(cls, spark: SparkSession, lakes: str | list[str]) -> "RentalAnalysis":
@@ -47,7 +53,7 @@ class RentalAnalysis:
         is computed once instead of once per branch, and a lost executor
         re-reads the table instead of recomputing the rentals.
         """
-        return lake_io.stage(fx.customer_film_facts(self.facts), "customer-films")
+        return lake_io.stage(fx.customer_film_facts(self.facts), "customer-films", self.staged)
 
     @cached_property
     def counts(self) -> DataFrame:
@@ -57,13 +63,15 @@ class RentalAnalysis:
     def ranks(self) -> DataFrame:
         """Ranked categories per customer (one row per customer and category),
         written once since the recommendations read them in two joins."""
-        return lake_io.stage(ranking.category_ranks(self.counts), "category-ranks")
+        return lake_io.stage(ranking.category_ranks(self.counts), "category-ranks", self.staged)
 
     @cached_property
     def positions(self) -> DataFrame:
         """Film popularity with each film's rank in its category (one row per
         film and category), written once for the same reason."""
-        return lake_io.stage(ranking.film_positions(ranking.film_counts(self.customer_films)), "film-positions")
+        return lake_io.stage(
+            ranking.film_positions(ranking.film_counts(self.customer_films)), "film-positions", self.staged
+        )
 
     @cached_property
     def films(self) -> DataFrame:
@@ -160,10 +168,14 @@ def category_recommendations_ranked(
     """Top ``k`` unwatched films per customer and category, stored as a table.
 
     The table at ``table_path`` (default: the shared warehouse folder) is
-    replaced by the result and returned as stored.
+    replaced by the result and returned as stored; the intermediate tables
+    are deleted once it is written.
     """
     path = table_path or warehouse_path(spark, RESULT_TABLE)
-    return lake_io.materialize(recommendations(spark, lake, k), path)
+    analysis = RentalAnalysis.from_lake(spark, lake)
+    stored = lake_io.materialize(analysis.recommendations(k), path)
+    analysis.release(spark)
+    return stored
 
 
 def top_two_category_recommendations(spark: SparkSession, lake: str, k: int = 3) -> DataFrame:

@@ -140,19 +140,30 @@ def materialize(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+def stage(df: DataFrame, name: str, made: list[str] | None = None) -> DataFrame:
     """Write an intermediate result once and continue from the written table.
 
     The table goes to a new folder under the shared checkpoint folder, so it
-    survives the loss of executors and cuts the lineage of later steps.
+    survives the loss of executors and cuts the lineage of later steps.  The
+    folder is appended to ``made``, for :func:`remove_made` once nothing
+    reads it any more.
     """
     from rentwise.session import run_folder
 
     path = run_folder(df.sparkSession, f"stage-{name}")
     df.write.parquet(path)
+    if made is not None:
+        made.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_made(spark: SparkSession, made: list[str]) -> None:
+    """Delete staged folders this process created (and only those), emptying ``made``."""
+    while made:
+        fs, hpath = _fs_path(spark, made.pop())
+        fs.delete(hpath, True)
+
+
 def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
     """Replace catalogue table ``name`` with ``df`` and return it from the catalogue."""
     df.write.mode(mode).format("parquet").saveAsTable(name)
