@@ -178,3 +178,13 @@ def test_upsert_keeps_newest_version(spark, sf001):
     merged = landing.stream_upsert_rentals(spark, sf001)
     assert merged.where(F.col("rental_id").isNull()).count() == 0
     assert merged.count() == merged.select("rental_id").distinct().count()
+
+
+def test_one_query_per_topic_lands_the_same_rows(spark, sf0001):
+    base = scratch()
+    ing.ingest_per_topic(spark, topics.log_path(sf0001), f"{base}/per-topic", f"{base}/w1")
+    ing.ingest(spark, topics.log_path(sf0001), f"{base}/shared", f"{base}/w2")
+    for topic in registry.TOPICS:
+        a = lake_io.read_table(spark, f"{base}/per-topic", topic)
+        b = lake_io.read_table(spark, f"{base}/shared", topic)
+        assert a.count() == b.count() and a.exceptAll(b).count() == 0
