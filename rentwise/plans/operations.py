@@ -22,13 +22,16 @@ OVERDUE_COLUMNS = {
     "inventory": ["film_id", "store_id"],
     "film": ["title", "rental_duration"],
 }
-SECONDS_PER_DAY = 86400
+MICROS_PER_DAY = 86_400_000_000
 
 
-def _seconds(c: str | F.Column) -> F.Column:
-    """Seconds since the epoch, microseconds kept, of a timestamp without time zone."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.unix_micros(col.cast("timestamp")) / 1e6
+def _days_between(start: F.Column, end: F.Column) -> F.Column:
+    """Days (with fraction) from ``start`` to ``end``, both without time zone.
+
+    The difference is taken on the wall-clock values, so the session's time
+    zone and its clock changes play no part.
+    """
+    return F.timestamp_diff("MICROSECOND", start, end) / MICROS_PER_DAY
 
 
 def overdue_rentals(spark: SparkSession, lake: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -61,7 +64,7 @@ def overdue_rentals(spark: SparkSession, lake: str, as_of: dt.datetime | None =
         "title",
         "rental_date",
         "due_date",
-        F.floor((_seconds(now) - _seconds("due_date")) / SECONDS_PER_DAY).cast("bigint").alias("days_overdue"),
+        F.floor(_days_between(F.col("due_date"), now)).cast("bigint").alias("days_overdue"),
     )
 
 
@@ -88,7 +91,7 @@ def return_duration_by_category(spark: SparkSession, lake: str, accuracy: int =
     t = fx.load_current(spark, lake, keep=keep)
     rentals = t["rental"].select("inventory_id", "rental_date", "return_date")
     joined = rentals.join(fx.copy_categories(t), "inventory_id")
-    days = (_seconds("return_date") - _seconds("rental_date")) / SECONDS_PER_DAY
+    days = _days_between(F.col("rental_date"), F.col("return_date"))
     valid = F.col("return_date").isNotNull() & F.col("rental_date").isNotNull() & (F.col("return_date") >= F.col("rental_date"))
     d = F.when(valid, days)
     return joined.groupBy("category_name").agg(

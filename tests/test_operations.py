@@ -42,3 +42,15 @@ def test_return_durations_close_to_exact(spark, sf001):
         assert r.returned == n and r.returned_before_rental == bad
         assert r.mean_days == pytest.approx(mean, rel=1e-9)
         assert abs(r.median_days - med) <= 0.5
+
+
+def test_durations_do_not_depend_on_session_time_zone(spark, sf001):
+    utc = {r.category_name: r.mean_days for r in operations.return_duration_by_category(spark, sf001).collect()}
+    overdue_utc = sorted(map(tuple, operations.overdue_rentals(spark, sf001).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        local = {r.category_name: r.mean_days for r in operations.return_duration_by_category(spark, sf001).collect()}
+        overdue_local = sorted(map(tuple, operations.overdue_rentals(spark, sf001).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert local == utc and overdue_local == overdue_utc
