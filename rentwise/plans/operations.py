@@ -22,20 +22,29 @@ OVERDUE_COLUMNS = {
     "inventory": ["film_id", "store_id"],
     "film": ["title", "rental_duration"],
 }
-MICROS_PER_DAY = 86_400_000_000
+SECONDS_PER_DAY = 86400
 
 
 def _days_between(start: F.Column, end: F.Column) -> F.Column:
     """Days (with fraction) from ``start`` to ``end``, both without time zone.
 
-    The difference is taken on the wall-clock values, so the session's time
-    zone and its clock changes play no part.
+    Subtracting the two values gives a day-time interval on the wall-clock
+    values, so neither the session's time zone nor its clock changes play a
+    part (``timestampdiff`` would first convert both to session time).
     """
-    return F.timestamp_diff("MICROSECOND", start, end) / MICROS_PER_DAY
+    gap = end - start
+    seconds = (
+        F.extract(F.lit("DAY"), gap) * 86400
+        + F.extract(F.lit("HOUR"), gap) * 3600
+        + F.extract(F.lit("MINUTE"), gap) * 60
+        + F.extract(F.lit("SECOND"), gap)
+    )
+    return seconds.cast("double") / SECONDS_PER_DAY
 
 
 def overdue_rentals(spark: SparkSession, lake: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Open rentals kept past their film's rental duration, as of ``as_of``.
+    """Open rentals kept past their film's rental duration, as of ``as_of``
+    (a wall-clock time; an aware datetime is taken in UTC).
 
     ``due_date`` is the rental date plus the film's ``rental_duration`` days;
     ``days_overdue`` counts whole days from the due date to ``as_of``.
@@ -46,7 +55,10 @@ def overdue_rentals(spark: SparkSession, lake: str, as_of: dt.datetime | None =
         as_of = rental.agg(F.max("rental_date")).first()[0]
     if as_of is None:
         return spark.createDataFrame([], OVERDUE_SCHEMA)
-    now = F.lit(as_of).cast("timestamp_ntz")
+    if as_of.tzinfo is not None:
+        as_of = as_of.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    # The wall-clock text, so no session time zone applies to the literal.
+    now = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     open_ = rental.where(F.col("return_date").isNull() & F.col("rental_date").isNotNull())
     joined = (
         open_.select("rental_id", "customer_id", "inventory_id", "rental_date")

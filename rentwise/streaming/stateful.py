@@ -89,7 +89,9 @@ class LateRowSink:
             else:
                 high = None
             if high is not None:
-                limit = F.lit(high) - F.expr(f"INTERVAL {self.delay_seconds} SECONDS")
+                # the wall-clock text, so no session time zone applies
+                high_ntz = F.lit(high.isoformat(sep=" ")).cast("timestamp_ntz")
+                limit = high_ntz - F.expr(f"INTERVAL {self.delay_seconds} SECONDS")
                 late = batch.where(F.col(self.column) < limit)
             else:
                 late = batch.where(F.lit(False))
