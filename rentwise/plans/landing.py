@@ -16,7 +16,7 @@ from rentwise.functions import codec, stamps
 from rentwise.operators.current import latest_per_key
 from rentwise.operators.facts import FACT_COLUMNS, CurrentTables, copy_categories, load_current
 from rentwise.plans import recommend
-from rentwise.plans.sql_common import current_rows_cte, decoded_sql, facts_cte, landed_sql
+from rentwise.plans.sql_common import current_rows_cte, decoded_sql, facts_cte, landed_sql, with_current
 from rentwise.session import run_folder
 from rentwise.sources import lake as lake_io
 from rentwise.sources.jdbc import JdbcTable
@@ -285,3 +285,17 @@ RECOMMENDATIONS_FROM_MESSAGES_SQL = (
     + facts_cte({t: _with_landed(t) for t in ("rental", "inventory", "film", "film_category", "category")})
     + "\nSELECT * FROM category_recommendations_ranked"
 )
+_DISTINCT_RENTALS = f"(SELECT DISTINCT * FROM {landed_sql('rental')})"
+STREAM_DEDUP_BY_KEY_SQL = f"SELECT * FROM {_DISTINCT_RENTALS}"
+STREAM_FILM_POPULARITY_SQL = f"""WITH {with_current("inventory", keep=FACT_COLUMNS)}
+SELECT i.film_id, count(*) AS rental_count
+FROM {_DISTINCT_RENTALS} r JOIN inventory_cur i ON r.inventory_id = i.inventory_id
+WHERE i.film_id IS NOT NULL GROUP BY i.film_id"""
+STREAM_CATEGORY_COUNTS_SQL = f"""WITH {with_current("inventory", "film", "film_category", "category", keep=FACT_COLUMNS)}
+SELECT r.customer_id, c.name AS category_name, count(*) AS rental_count
+FROM {_DISTINCT_RENTALS} r
+JOIN inventory_cur i ON r.inventory_id = i.inventory_id
+JOIN film_cur f ON i.film_id = f.film_id
+JOIN film_category_cur fc ON f.film_id = fc.film_id
+JOIN category_cur c ON fc.category_id = c.category_id
+GROUP BY r.customer_id, c.name"""
