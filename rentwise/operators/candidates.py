@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentwise.operators.joins import broadcast_if_small
+
 RANK_COLUMNS = ("customer_id", "category_name", "category_rank", "film_id", "title", "rental_counts")
 RECO_COLUMNS = RANK_COLUMNS + ("reco_rank",)
 
@@ -80,9 +82,10 @@ def top_unwatched(
 
     Slots at positions up to ``head`` are wanted by nearly every customer, so
     they are joined apart from deeper slots: the head of the position table
-    is a few rows per category (adaptive execution broadcasts it), while
-    deeper positions are asked for only by customers who have watched more
-    than ``head - k`` films of the category.
+    is a few rows per category and is broadcast after a row-count check, so
+    the head slots are never shuffled; deeper positions are asked for only by
+    customers who have watched more than ``head - k`` films of the category
+    and take a shuffle join.
     """
     limit = F.col("watched_films") + F.lit(k)
     pairs = ranks.select("customer_id", "category_name", "category_rank", limit.alias("_slots"))
@@ -100,7 +103,8 @@ def top_unwatched(
     )
     pos = positions.select("category_name", "film_rank", "film_id", "title", "rental_counts")
     on = ["category_name", "film_rank"]
-    candidates = head_slots.join(pos.where(F.col("film_rank") <= head), on).unionByName(
+    head_positions = broadcast_if_small(pos.where(F.col("film_rank") <= head))
+    candidates = head_slots.join(head_positions, on).unionByName(
         tail_slots.join(pos.where(F.col("film_rank") > head), on)
     )
     unwatched = remove_watched(candidates, watched)

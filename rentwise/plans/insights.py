@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rentwise.operators.joins import broadcast_if_small
 from rentwise.plans.recommend import RentalAnalysis
 from rentwise.plans.sql_common import over_facts
 
@@ -48,6 +49,10 @@ def percentiles_of(counts: DataFrame) -> DataFrame:
         F.sum("_customers").over(whole).cast("bigint").alias("_n"),
     )
     pct = F.expr("_num div _n").cast("bigint")
+    # One row per (category, distinct count): broadcast when small, so the
+    # per-customer rows, whose low counts are very common, are not shuffled
+    # onto a few hot keys.
+    hist = broadcast_if_small(hist)
     return counts.join(hist, ["category_name", "rental_count"]).withColumn("percentile", pct).drop("_num", "_n")
 
 

@@ -2,12 +2,15 @@
 
 import pytest
 
+from rentwise.operators import joins
 from rentwise.plans import dashboard, insights, recommend
 from tests.oracle import assert_matches
 
 
 @pytest.fixture
-def no_broadcast(spark):
+def no_broadcast(spark, monkeypatch):
+    # size-checked broadcasts take their shuffle-join route as well
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", -1)
     keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
     old = {k: spark.conf.get(k, None) for k in keys}
     for k in keys:
@@ -42,6 +45,12 @@ def test_sketch_percentile_without_broadcast(spark, odd):
     assert a == b
 
 
+def test_head_positions_are_broadcast_when_small(spark, sf0001):
+    df = recommend.recommendations(spark, sf0001)
+    df.write.format("noop").mode("overwrite").save()
+    assert "BroadcastHashJoin" in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_plan_has_no_cartesian_product_or_python(spark, sf0001):
     df = recommend.recommendations(spark, sf0001)
     plan = df._jdf.queryExecution().executedPlan().toString()
