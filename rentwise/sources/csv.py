@@ -19,7 +19,15 @@ from rentwise.functions import codec
 from rentwise.sources import lake as lake_io
 from rentwise.sources import topics as topic_io
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "mode": "PERMISSIVE"}
+# Quotes are doubled inside quoted fields; blanks around values are data.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "quote": '"',
+    "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def csv_path(folder: str, topic: str) -> str:
