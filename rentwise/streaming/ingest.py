@@ -21,8 +21,9 @@ processes the failed batch again.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,10 +67,12 @@ class LakeSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # Each topic's records are decoded once: the decoded frame feeds both
-        # the table write and the quarantine.
+        # the table write and the quarantine.  The writes are independent
+        # Spark jobs, submitted together so that they run side by side; any
+        # failed write fails the batch.
         decoded_frames = []
         try:
-            rejects = []
+            writes, rejects = [], []
             for topic in self.topics:
                 records = batch.where(F.col("topic") == F.lit(topic))
                 decoded = codec.decode(records, topic, keep=QUARANTINE_KEY + ["value"]).persist()
@@ -78,12 +81,14 @@ class LakeSink:
                 if topic in self.transform:
                     rows = self.transform[topic](rows)
                 rows = rows.drop(*QUARANTINE_KEY, "value")
-                if topic in self.writers:
-                    self.writers[topic](rows, batch_id)
-                else:
-                    write_batch_partition(rows, f"{self.lake}/{topic}", batch_id)
+                writer = self.writers.get(topic) or partial(write_batch_partition, path=f"{self.lake}/{topic}")
+                writes.append(partial(writer, rows, batch_id=batch_id))
                 rejects.append(codec.rejected(decoded).select(*QUARANTINE_KEY, "value", F.col("_reject").alias("reason")))
-            write_batch_partition(reduce(DataFrame.unionByName, rejects), self.quarantine, batch_id)
+            quarantined = reduce(DataFrame.unionByName, rejects)
+            writes.append(partial(write_batch_partition, quarantined, path=self.quarantine, batch_id=batch_id))
+            with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+                for done in [pool.submit(w) for w in writes]:
+                    done.result()
         finally:
             for frame in decoded_frames:
                 frame.unpersist()
