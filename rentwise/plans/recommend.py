@@ -9,6 +9,7 @@ and a lake folder and return one result.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,12 +82,24 @@ class RentalAnalysis:
     def watched(self) -> DataFrame:
         return fx.watched_films(self.customer_films)
 
+    def prepare(self) -> None:
+        """Write the category ranks and the film positions side by side.
+
+        Both read only the staged customer-film aggregate, so their two
+        Spark jobs can run at the same time.
+        """
+        self.customer_films
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            for done in [pool.submit(lambda: self.ranks), pool.submit(lambda: self.positions)]:
+                done.result()
+
     def recommendations(self, k: int = 3, top_categories: int | None = None) -> DataFrame:
         """Top ``k`` unwatched films per (customer, category), ties kept.
 
         With ``top_categories`` set, only categories ranked that high are
         considered; lower categories never move up.
         """
+        self.prepare()
         ranks = self.ranks
         if top_categories is not None:
             ranks = ranks.where(F.col("category_rank") <= top_categories)
