@@ -66,11 +66,13 @@ class LakeSink:
     writers: dict = field(default_factory=dict)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # Each topic's records are decoded once: the decoded frame feeds both
-        # the table write and the quarantine.  The writes are independent
-        # Spark jobs, submitted together so that they run side by side; any
-        # failed write fails the batch.
-        decoded_frames = []
+        # The batch is read from its source once (cached), and each topic's
+        # records are decoded once: the decoded frame feeds both the table
+        # write and the quarantine.  The writes are independent Spark jobs,
+        # submitted together so that they run side by side; any failed write
+        # fails the batch.
+        batch = batch.persist()
+        decoded_frames = [batch]
         try:
             writes, rejects = [], []
             for topic in self.topics:
