@@ -24,6 +24,21 @@ class JdbcTable:
     write_partitions: int = 8
     batch_size: int = 10000
 
+    @classmethod
+    def postgres(
+        cls, host: str, database: str, table: str, user: str, password: str, schema: str | None = None, port: int = 5432
+    ) -> "JdbcTable":
+        """A PostgreSQL table, optionally inside ``schema``."""
+        name = f"{schema}.{table}" if schema else table
+        props = {"user": user, "password": password, "driver": "org.postgresql.Driver"}
+        return cls(f"jdbc:postgresql://{host}:{port}/{database}", name, props)
+
+    @classmethod
+    def mysql(cls, host: str, database: str, table: str, user: str, password: str, port: int = 3306) -> "JdbcTable":
+        """A MySQL table."""
+        props = {"user": user, "password": password, "driver": "com.mysql.cj.jdbc.Driver"}
+        return cls(f"jdbc:mysql://{host}:{port}/{database}", table, props)
+
     def _execute(self, spark: SparkSession, sql: str) -> None:
         jvm = spark.sparkContext._jvm
         props = jvm.java.util.Properties()

@@ -33,3 +33,13 @@ def test_implicit_recommendations_skip_rented_films(spark, sf0001):
     expected = known.groupBy("customer_id").agg(F.least(F.lit(10), F.lit(films) - F.count(F.lit(1))).alias("want"))
     got = expected.join(per_customer, "customer_id", "left").select("want", F.coalesce("n", F.lit(0)).alias("n"))
     assert got.where("want > 0 AND want != n").count() == 0
+
+
+def test_jdbc_tables_name_their_database():
+    from rentwise.sources.jdbc import JdbcTable
+
+    pg = JdbcTable.postgres("db", "rentals", "rental", "u", "p", schema="lake")
+    assert pg.url == "jdbc:postgresql://db:5432/rentals" and pg.table == "lake.rental"
+    assert pg.properties["driver"] == "org.postgresql.Driver"
+    my = JdbcTable.mysql("db", "rentals", "rental", "u", "p")
+    assert my.url == "jdbc:mysql://db:3306/rentals" and my.table == "rental"
