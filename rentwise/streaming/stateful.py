@@ -70,8 +70,10 @@ class LateRowSink:
 
     The watermark follows Spark's rule: the watermark in force for batch
     ``n`` is the greatest event time of batches before ``n`` minus the
-    delay.  The sink keeps one row per batch (its greatest event time) in
-    ``state``; a replayed batch rewrites its own rows only.
+    delay.  Each batch writes the greatest event time seen so far as its own
+    partition of ``state``; batch ``n`` reads only the newest partition
+    before ``n``, so a replayed batch sees the same watermark as the first
+    attempt and the state read per batch stays one row.
     """
 
     output: str
@@ -79,24 +81,31 @@ class LateRowSink:
     column: str
     delay_seconds: int = 15
 
+    def _previous_high(self, spark, batch_id: int):
+        earlier = [
+            int(name.split("=", 1)[1])
+            for name in lake_io.list_names(spark, self.state)
+            if name.startswith("batch_id=") and int(name.split("=", 1)[1]) < batch_id
+        ]
+        if not earlier:
+            return None
+        return spark.read.parquet(f"{self.state}/batch_id={max(earlier)}").first()["max_event_time"]
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            if lake_io.has_data(spark, self.state):
-                seen = spark.read.parquet(self.state).where(F.col("batch_id") < batch_id)
-                high = seen.agg(F.max("max_event_time")).first()[0]
-            else:
-                high = None
+            high = self._previous_high(spark, batch_id)
             if high is not None:
                 # the wall-clock text, so no session time zone applies
                 high_ntz = F.lit(high.isoformat(sep=" ")).cast("timestamp_ntz")
                 limit = high_ntz - F.expr(f"INTERVAL {self.delay_seconds} SECONDS")
                 late = batch.where(F.col(self.column) < limit)
             else:
+                high_ntz = F.lit(None).cast("timestamp_ntz")
                 late = batch.where(F.lit(False))
             write_batch_partition(late, self.output, batch_id)
-            stats = batch.agg(F.max(self.column).alias("max_event_time"))
-            write_batch_partition(stats, self.state, batch_id)
+            seen = batch.agg(F.greatest(F.max(self.column), high_ntz).alias("max_event_time"))
+            write_batch_partition(seen, self.state, batch_id)
         finally:
             batch.unpersist()
