@@ -58,3 +58,13 @@ def test_plan_has_no_cartesian_product_or_python(spark, sf0001):
         assert op not in plan
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in optimized or "WindowGroupLimit" in plan
+
+
+def test_scans_read_only_needed_columns(spark, sf0001):
+    analysis = recommend.RentalAnalysis.from_lake(spark, sf0001)
+    plan = analysis.facts._jdf.queryExecution().executedPlan().toString()
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line]
+    text = "\n".join(schemas)
+    assert "return_date" not in text and "staff_id" not in text
+    assert "description" not in text and "fulltext" not in text
+    assert "rental_date" in text and "title" in text
