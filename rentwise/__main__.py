@@ -38,6 +38,7 @@ JOBS = {
     "open_rentals": catalog.open_rentals,
     "overdue_rentals": operations.overdue_rentals,
     "monthly_category_trend": operations.monthly_category_trend,
+    "store_category_mix": operations.store_category_mix,
     "return_duration_by_category": operations.return_duration_by_category,
     "approx_distinct_customers_per_film": scoring.approx_distinct_customers_per_film,
     "approx_heavy_hitter_films": scoring.approx_heavy_hitter_films,

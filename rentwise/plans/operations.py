@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentwise.operators import facts as fx
@@ -86,6 +86,30 @@ OVERDUE_SCHEMA = (
 )
 
 
+STORE_MIX_COLUMNS = dict(
+    rental=["inventory_id"], inventory=["film_id", "store_id"], film=["title"], category=["name"]
+)
+
+
+def store_category_mix(spark: SparkSession, lake: str) -> DataFrame:
+    """Rental facts per store and category, with each category's share of the
+    store's facts, from current rows; a moved copy counts at its newest store.
+
+    Rentals are counted per copy first (map-side combined), so the join to
+    the copies carries one row per rented copy.
+    """
+    t = fx.load_current(spark, lake, keep=STORE_MIX_COLUMNS)
+    per_copy = (
+        t["rental"].where(F.col("inventory_id").isNotNull()).groupBy("inventory_id").agg(F.count(F.lit(1)).alias("_n"))
+    )
+    copies = t["inventory"].select("inventory_id", "store_id").join(fx.copy_categories(t), "inventory_id")
+    per_store = copies.join(per_copy, "inventory_id").groupBy("store_id", "category_name").agg(
+        F.sum("_n").cast("bigint").alias("rentals")
+    )
+    store_total = F.sum("rentals").over(Window.partitionBy("store_id"))
+    return per_store.withColumn("share", F.round(F.col("rentals") * 100.0 / store_total, 4))
+
+
 def monthly_category_trend(spark: SparkSession, lake: str) -> DataFrame:
     """Rental facts and distinct renting customers per category and calendar month."""
     facts = RentalAnalysis.from_lake(spark, lake).facts
@@ -134,3 +158,17 @@ MONTHLY_CATEGORY_TREND_SQL = f"""WITH {FACTS_CTE}
 SELECT category_name, date_trunc('month', rental_date) AS month, count(*) AS rentals,
        count(DISTINCT customer_id) AS customers
 FROM facts GROUP BY ALL"""
+
+STORE_CATEGORY_MIX_SQL = f"""WITH {with_current("rental", "inventory", "film", "film_category", "category", keep=STORE_MIX_COLUMNS)},
+per_store AS (
+    SELECT i.store_id, c.name AS category_name, count(*) AS rentals
+    FROM rental_cur r
+    JOIN inventory_cur i ON r.inventory_id = i.inventory_id
+    JOIN film_cur f ON i.film_id = f.film_id
+    JOIN film_category_cur fc ON f.film_id = fc.film_id
+    JOIN category_cur c ON fc.category_id = c.category_id
+    GROUP BY ALL
+)
+SELECT store_id, category_name, rentals,
+       round(100.0 * rentals / sum(rentals) OVER (PARTITION BY store_id), 4) AS share
+FROM per_store"""
