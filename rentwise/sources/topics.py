@@ -21,7 +21,9 @@ from rentwise.functions import codec
 from rentwise.sources import lake as lake_io
 
 LOG_TABLE = "topic_messages"
+# Micro-batch caps, so that a backlog drains as a series of bounded batches.
 DEFAULT_MAX_FILES_PER_TRIGGER = 1000
+DEFAULT_MAX_OFFSETS_PER_TRIGGER = 5_000_000
 
 
 def log_path(lake: str) -> str:
@@ -77,6 +79,7 @@ def stream_log(
             spark.readStream.format("kafka")
             .option("subscribe", ",".join(chosen))
             .option("startingOffsets", "earliest")
+            .option("maxOffsetsPerTrigger", str(DEFAULT_MAX_OFFSETS_PER_TRIGGER))
             .options(**(kafka_options or {}))
         )
         return conform_envelope(reader.load())
