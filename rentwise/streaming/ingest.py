@@ -136,26 +136,32 @@ def start_ingest(
     return writer.start()
 
 
-def drain(query: StreamingQuery) -> None:
+def drain(query: StreamingQuery) -> dict[str, int]:
     """Wait until the query has processed everything available, then stop it.
 
     A drain-once query stops by itself; a continuous one is stopped after its
-    last batch.  A failed batch raises here.
+    last batch.  A failed batch raises here.  Returns the number of batches
+    and input rows the query reported while it ran.
     """
     query.processAllAvailable()
     query.stop()
     if query.exception() is not None:
         raise query.exception()
+    progress = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
+    return {"batches": len(progress), "input_rows": int(sum(p["numInputRows"] for p in progress))}
 
 
-def ingest(spark: SparkSession, log: str, lake: str, work: str, topics: list[str] | None = None, **kwargs) -> None:
-    """Land ``topics`` of ``log`` into ``lake`` until drained.
+def ingest(
+    spark: SparkSession, log: str, lake: str, work: str, topics: list[str] | None = None, **kwargs
+) -> dict[str, int]:
+    """Land ``topics`` of ``log`` into ``lake`` until drained; returns the
+    batches and input records processed.
 
     ``work`` holds the checkpoint and the quarantine; rerunning with the
     same ``work`` folder lands nothing twice.
     """
     q = start_ingest(spark, log, lake, f"{work}/quarantine", f"{work}/checkpoint", topics, **kwargs)
-    drain(q)
+    return drain(q)
 
 
 def ingest_per_topic(spark: SparkSession, log: str, lake: str, work: str, topics: list[str] | None = None, **kwargs) -> None:

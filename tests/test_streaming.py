@@ -54,10 +54,10 @@ def landed(spark, lake):
 def test_restart_and_increment(spark):
     base = scratch()
     write_log_file(spark, f"{base}/log", "a", [rental_json(1), rental_json(2)], mtime=1_700_000_000)
-    ing.ingest(spark, f"{base}/log/*", f"{base}/lake", base, ["rental"])
-    assert landed(spark, f"{base}/lake") == [1, 2]
-    ing.ingest(spark, f"{base}/log/*", f"{base}/lake", base, ["rental"])
-    assert landed(spark, f"{base}/lake") == [1, 2]
+    first = ing.ingest(spark, f"{base}/log/*", f"{base}/lake", base, ["rental"])
+    assert landed(spark, f"{base}/lake") == [1, 2] and first == {"batches": 1, "input_rows": 2}
+    again = ing.ingest(spark, f"{base}/log/*", f"{base}/lake", base, ["rental"])
+    assert landed(spark, f"{base}/lake") == [1, 2] and again["input_rows"] == 0
     write_log_file(spark, f"{base}/log", "b", [rental_json(3)], start_offset=2, mtime=1_700_000_100)
     ing.ingest(spark, f"{base}/log/*", f"{base}/lake", base, ["rental"])
     assert landed(spark, f"{base}/lake") == [1, 2, 3]
