@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
+    # no web server unless a caller asks for one (pass spark.ui.enabled=true)
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
