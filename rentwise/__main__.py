@@ -49,6 +49,7 @@ JOBS = {
     "orphan_rentals": lake_checks.orphan_rentals,
     "topic_offset_ranges": lake_checks.topic_offset_ranges,
     "quarantine_rejected_messages": messages.quarantine_rejected_messages,
+    "publish_lake_tables": messages.publish_lake_tables,
     "ingest_all_topics": landing.ingest_all_topics,
     "recommendations_from_messages": landing.recommendations_from_messages,
 }

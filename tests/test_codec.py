@@ -121,3 +121,23 @@ def test_record_uuid_shape_and_stability(spark):
     assert all(re.fullmatch(r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}", x) for x in u)
     again = [r[0] for r in df.select(stamps.record_uuid("topic", "partition", "offset")).collect()]
     assert u == again
+
+
+def test_publish_then_decode_is_the_identity(spark, odd, tmp_path):
+    from rentwise.plans import messages
+    from rentwise.sources import lake
+
+    out = messages.publish_lake_tables(spark, odd, str(tmp_path / "log"))
+    log = topics.read_log(spark, str(tmp_path / "log"))
+    assert out.count() == log.count()
+    for name in registry.TOPICS:
+        table = lake.read_table(spark, odd, name)
+        back = codec.decode(log.where(f"topic = '{name}'"), name)
+        assert back.where("_reject IS NOT NULL").count() == 0
+        strings = registry.table(name).string_columns
+        # nulls and empty strings both travel as empty strings and come back null
+        expected = table.selectExpr(
+            *[f"CASE WHEN `{c}` = '' THEN NULL ELSE `{c}` END AS `{c}`" if c in strings else f"`{c}`" for c in table.columns]
+        )
+        got = codec.valid(back).select(*table.columns)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
