@@ -2,6 +2,10 @@
 
     python -m rentwise <job> <lake folder> <output folder> [--master local[8]]
     python -m rentwise --list
+    python -m rentwise all_reports <lake folder> <output folder>
+
+``all_reports`` writes every recommendation, insight and chart result,
+computing the shared steps once.
 
 The result is written as Parquet to the output folder (replaced if present).
 """
@@ -11,7 +15,18 @@ from __future__ import annotations
 import argparse
 import sys
 
-from rentwise.plans import catalog, dashboard, insights, lake_checks, landing, messages, operations, recommend, scoring
+from rentwise.plans import (
+    bundle,
+    catalog,
+    dashboard,
+    insights,
+    lake_checks,
+    landing,
+    messages,
+    operations,
+    recommend,
+    scoring,
+)
 from rentwise.session import build_session
 
 JOBS = {
@@ -64,11 +79,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(sorted([*JOBS, "all_reports"])))
         return 0
-    if args.job not in JOBS or not args.lake or not args.output:
+    if (args.job not in JOBS and args.job != "all_reports") or not args.lake or not args.output:
         parser.error("give a known job, a lake folder and an output folder")
     spark = build_session(args.master)
+    if args.job == "all_reports":
+        for name, path in sorted(bundle.write_reports(spark, args.lake, args.output).items()):
+            print(f"{name}\t{path}")
+        return 0
     JOBS[args.job](spark, args.lake).write.mode("overwrite").parquet(args.output)
     return 0
 

@@ -173,13 +173,17 @@ def second_category_insights(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def customer_insight_report(spark: SparkSession, lake: str, k: int = 3) -> DataFrame:
-    """One row per customer: top and second category insights and film lists.
+    """One row per customer: top and second category insights and film lists."""
+    return customer_insight_report_of(RentalAnalysis.from_lake(spark, lake), k)
+
+
+def customer_insight_report_of(analysis: RentalAnalysis, k: int = 3) -> DataFrame:
+    """The customer report from an analysis's staged steps.
 
     The insight rows of the first two categories and the recommendation rows
     are unioned and folded in one aggregation keyed on the customer, so the
     report costs one shuffle and a null customer stays one customer.
     """
-    analysis = RentalAnalysis.from_lake(spark, lake)
     insights = category_insights_of(analysis.ranks).where(F.col("category_rank") <= 2)
     recs = analysis.recommendations(k, top_categories=2).select(
         "customer_id", "category_rank", F.struct("reco_rank", "film_id").alias("_film")

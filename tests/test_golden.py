@@ -74,3 +74,15 @@ def test_charts(spark, lake):
 
 def test_orphan_rental(spark, lake):
     assert rows(lake_checks.orphan_rentals(spark, lake), "rental_id", "inventory_id", "reason") == {(14, 999, "no_inventory")}
+
+
+def test_all_reports_from_one_analysis(spark, lake, tmp_path):
+    from rentwise.plans import bundle
+
+    paths = bundle.write_reports(spark, lake, str(tmp_path / "reports"))
+    recs = spark.read.parquet(paths["category_recommendations_ranked"])
+    assert rows(recs, *RECO_COLS) == EXPECTED_RECOMMENDATIONS
+    bar = [tuple(r) for r in spark.read.parquet(paths["category_rank_chart"]).orderBy("category_rank").collect()]
+    assert sorted(bar) == [(1, 8, 11), (2, 4, 2), (3, 3, 2)]
+    totals = rows(spark.read.parquet(paths["total_counts"]), "customer_id", "total_count")
+    assert totals == {(1, 3), (2, 8), (3, 2)}
