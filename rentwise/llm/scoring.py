@@ -1,0 +1,230 @@
+"""Log-likelihood of whole documents under a recurrent language model.
+
+The vocabulary is counted over all training documents.  Its most frequent words
+are tokens of the model; every other word, seen or not, belongs to a class by
+its last three bytes.  Classes gather word endings and words that occur in the
+same documents.  A rare word's probability is that of its class, which the
+recurrent model gives, times the word's share of the class, which the counts
+give; a class keeps half a count for unseen words, so all probabilities add up
+to one.
+
+Weights are trained on a bounded sample.  Counts of the ``COUNTED_WORDS`` most
+frequent words travel to the tasks; all others are joined by word.
+
+Defined cases: a null or empty text is the end token alone; repeated rows get
+equal scores; without training documents every word is unseen; an empty table
+gives an empty result; other columns are ignored.
+"""
+
+from __future__ import annotations
+
+import pickle
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rentwise.llm import recurrent
+from rentwise.llm.tables import ROW, bounded_sample, documents, fold, numbered
+from rentwise.llm.text import text_buffer, word_spans
+from rentwise.sources.lake import stage
+
+MODEL_WORDS = 4096
+RARE_CLASSES = 32
+COUNTED_WORDS = 1_000_000
+HIDDEN = 24
+SAMPLE_DOCUMENTS = 3000
+EPOCHS = 1
+END_KEY = np.uint64(1)
+END_TAIL = 0
+ENDINGS = 1 << 24
+_LOWER = np.arange(256, dtype=np.int64)
+_LOWER[ord("A") : ord("Z") + 1] += 32
+
+
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word keys and endings (last three bytes) of all texts, an end token after each; each text's bounds."""
+    data, bounds = text_buffer(texts)
+    keys, tails, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for k, s, e in word_spans(data, bounds):
+        tail = _LOWER[data[e - 1]]
+        for i in (2, 3):
+            tail |= np.where(e - i >= s, _LOWER[data[np.maximum(e - i, 0)]], 0) << (8 * (i - 1))
+        keys.append(k)
+        tails.append(tail)
+        starts.append(s)
+    ends = np.searchsorted(np.concatenate(starts), bounds[1:])
+    return np.insert(np.concatenate(keys), ends, END_KEY), np.insert(np.concatenate(tails), ends, END_TAIL), np.concatenate(([0], ends + np.arange(1, len(ends) + 1)))
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """(key, n, tail) of every word of ``docs``."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, tails, _ = tokens(batch.column(0))
+            found, at, n = np.unique(keys, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n), pa.array(tails[at])], ["key", "n", "tail"])
+
+    parts = docs.select("text").mapInArrow(run, "key long, n long, tail long")
+    return parts.groupBy("key").agg(F.sum("n").alias("n"), F.min("tail").alias("tail"))
+
+
+def cluster(kinds: np.ndarray, bounds: np.ndarray, many: int, clusters: int, width: int = 16) -> np.ndarray:
+    """A cluster for each of ``many`` kinds of token: those that occur in the same documents lie together."""
+    rng = np.random.default_rng(0)
+    order = np.argsort(kinds, kind="stable")
+    found, firsts = np.unique(kinds[order], return_index=True)
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[order]
+    place = rng.standard_normal((many, width))
+    for _ in range(8):  # power iteration on the table of kinds and documents
+        texts = np.add.reduceat(place[kinds], bounds[:-1]) / np.diff(bounds)[:, None]
+        texts = np.linalg.qr(texts - texts.mean(axis=0))[0] if len(texts) > width else texts
+        place = np.zeros((many, texts.shape[1]))
+        place[found] = np.add.reduceat(texts[owner], firsts) / np.diff(np.append(firsts, len(kinds)))[:, None]
+    place /= np.linalg.norm(place, axis=1, keepdims=True) + 1e-9
+    centres = place[rng.choice(found, clusters)]
+    weight = np.sqrt(np.bincount(kinds, minlength=many))
+    for _ in range(15):
+        own = (place @ centres.T).argmax(axis=1)
+        for c in range(clusters):
+            if (own == c).any():
+                centres[c] = (place[own == c] * weight[own == c, None]).sum(axis=0)
+        centres /= np.linalg.norm(centres, axis=1, keepdims=True) + 1e-9
+    return own
+
+
+def fit(texts: pd.Series, head: pd.DataFrame) -> dict:
+    """Word numbers, classes of endings and the network's weights, from sample texts and the most frequent words."""
+    keys, tails, bounds = tokens(pa.array(sorted(texts.fillna("")), pa.large_string()))
+    head = head.sort_values(["n", "key"], ascending=[False, True])
+    known, known_n = head["key"].to_numpy(dtype=np.int64).view(np.uint64), head["n"].to_numpy()
+    if END_KEY not in known:
+        known, known_n = np.append(known, END_KEY), np.append(known_n, 0)
+    by_key = np.argsort(known)
+    at = by_key[np.minimum(np.searchsorted(known[by_key], keys), len(known) - 1)]
+    frequent = known[at] == keys
+    endings, ending = np.unique(tails[~frequent], return_inverse=True)
+    kinds = at.copy()
+    kinds[~frequent] = len(known) + ending
+    own = cluster(kinds, bounds, len(known) + len(endings), RARE_CLASSES)
+    order = np.lexsort((np.arange(len(known)), own[: len(known)]))  # words of a cluster share classes
+    number = np.empty(len(known), dtype=np.int64)
+    number[order] = np.arange(len(known))
+    stream = np.where(frequent, number[at], len(known) + own[kinds])
+    counts = np.bincount(stream, minlength=len(known) + RARE_CLASSES).astype(float)
+    weights = recurrent.initial(counts, len(known), HIDDEN)
+    return {"keys": known[order], "endings": endings, "classes": own[len(known) :], "weights": recurrent.train(weights, stream, len(known), EPOCHS)}
+
+
+class Model:
+    """What tasks need to number tokens and score documents."""
+
+    def __init__(self, fitted: dict, counted: tuple[np.ndarray, np.ndarray], class_words: np.ndarray):
+        self.weights, self.words = fitted["weights"], len(fitted["keys"])
+        self.counted_keys, self.counted = counted
+        self.number = np.full(len(self.counted_keys) + 1, -1)
+        at = np.searchsorted(self.counted_keys, fitted["keys"])
+        held = (at < len(self.counted_keys)) & (self.counted_keys[np.minimum(at, len(self.counted_keys) - 1)] == fitted["keys"]) if len(self.counted_keys) else np.zeros(self.words, bool)
+        self.number[at[held]] = np.flatnonzero(held)
+        self.end = int(np.flatnonzero(fitted["keys"] == END_KEY)[0])
+        self.endings, self.classes, self.class_words = fitted["endings"], fitted["classes"], class_words
+
+    def rare_class(self, tails: np.ndarray) -> np.ndarray:
+        """The class of rare words by their endings; unknown endings fall in the first."""
+        if not len(self.endings):
+            return np.zeros(len(tails), dtype=np.int64)
+        at = np.minimum(np.searchsorted(self.endings, tails), len(self.endings) - 1)
+        return np.where(self.endings[at] == tails, self.classes[at], 0)
+
+
+def counted_words(counts: DataFrame, most: int) -> pd.DataFrame:
+    """The words with the highest counts, as many whole counts as fit into ``most`` words."""
+    steps = counts.groupBy(F.floor(F.log2("n") * 8).alias("step")).agg(F.count(F.lit(1)).alias("words"), F.min("n").alias("least")).collect()
+    least, held = None, 0
+    for r in sorted(steps, key=lambda r: -r["step"]):
+        held += r["words"]
+        if held > most:
+            break
+        least = r["least"]
+    rows = counts.where(F.col("n") >= least) if least is not None else counts.where("false")
+    return rows.select("key", "n").toArrow().to_pandas()
+
+
+def learn(docs: DataFrame, learnable: Column) -> tuple[Model, DataFrame, int, int]:
+    """The model, all word counts, and how many training tokens and distinct ones there are."""
+    spark = docs.sparkSession
+    known = docs.where(learnable)
+    counts = stage(word_counts(known), "word-counts")
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    top = counted_words(counts, COUNTED_WORDS).sort_values(["n", "key"], ascending=[False, True])
+    head = top.head(MODEL_WORDS)
+    sample = known.select("doc_id", "text").join(F.broadcast(bounded_sample(known.select("doc_id"), SAMPLE_DOCUMENTS)), "doc_id")
+    rows = sample.groupBy().applyInPandas(lambda g: pd.DataFrame({"model": [pickle.dumps(fit(g["text"], head))]}), "model binary").collect()
+    fitted = pickle.loads(rows[0]["model"]) if rows else fit(pd.Series([""]), head)
+    keys = top["key"].to_numpy(dtype=np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    model = Model(fitted, (keys[order], top["n"].to_numpy()[order]), np.zeros((RARE_CLASSES, 2)))
+    # tokens and distinct words of each class of rare words, over the whole vocabulary
+    frequent = spark.createDataFrame(pd.DataFrame({"key": fitted["keys"].view(np.int64)}))
+    shared = spark.sparkContext.broadcast(model)
+
+    def classes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, RARE_CLASSES))
+        for batch in batches:
+            c = shared.value.rare_class(batch.column(1).to_numpy())
+            sums += [np.bincount(c, batch.column(0).to_numpy(), RARE_CLASSES), np.bincount(c, minlength=RARE_CLASSES)]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(RARE_CLASSES)), pa.array(sums[0]), pa.array(sums[1])], ["class", "n", "words"])
+
+    rare = counts.join(F.broadcast(frequent), "key", "left_anti").select("n", "tail").mapInArrow(classes, "class long, n double, words double")
+    for r in rare.groupBy("class").agg(F.sum("n").alias("n"), F.sum("words").alias("words")).collect():
+        model.class_words[r["class"]] = r["n"], r["words"]
+    return model, counts, total, distinct
+
+
+def score_documents(docs: DataFrame, learnable: Column) -> DataFrame:
+    """Per row of ``docs``: doc_id, held_out, token counts, the score by counts alone, and the model's score."""
+    model, counts, total, distinct = learn(docs, learnable)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    schema = f"{ROW} long, doc_id long, held_out boolean, n_tokens long, known long, base double, model double, rare array<long>"
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = shared.value
+        share = np.log10(m.class_words[:, 0] + 0.5 * (m.class_words[:, 1] + 1))
+        for batch in batches:
+            keys, tails, bounds = tokens(batch.column(3))
+            owner = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
+            at = np.searchsorted(m.counted_keys, keys)
+            counted = np.append(m.counted_keys, 0)[at] == keys
+            number = np.where(counted, m.number[at], m.end if not len(m.counted_keys) else -1)
+            number[keys == END_KEY] = m.end
+            rare = number < 0
+            classes = m.rare_class(tails[rare])
+            number[rare] = m.words + classes
+            own = np.log10(np.append(m.counted, 0)[at] + 0.5)
+            own[~counted] = 0  # joined by word later
+            add = lambda of, x: np.bincount(of, x, minlength=batch.num_rows)
+            model = recurrent.document_log_likelihoods(m.weights, number, bounds, m.end, m.words) / np.log(10)
+            model += add(owner[rare], own[rare] - share[classes])
+            open_ends = np.concatenate(([0], np.cumsum(np.bincount(owner[~counted], minlength=batch.num_rows))))
+            lists = pa.ListArray.from_arrays(pa.array(open_ends, pa.int32()), pa.array(keys[~counted].view(np.int64)))
+            columns = [*batch.columns[:3], pa.array(np.diff(bounds)), pa.array(add(owner, counted).astype(np.int64)), pa.array(add(owner, own)), pa.array(model), lists]
+            yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in schema.split(", ")])
+
+    rows = docs.select(ROW, F.col("doc_id").cast("long").alias("doc_id"), (~learnable).alias("held_out"), "text")
+    scored = stage(rows.mapInArrow(run, schema), "scores")
+    words = scored.select(ROW, F.explode("rare").alias("key")).join(counts.select("key", "n"), "key", "left")
+    late = words.groupBy(ROW).agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("late"), F.count("n").alias("late_known"))
+    late_score = F.coalesce("late", F.lit(0.0))
+    return scored.drop("rare").join(late, ROW, "left").select(
+        "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("late_known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") + late_score - F.col("n_tokens") * F.lit(float(np.log10(total + 0.5 * (distinct + 1))))).alias("base_score"), (F.col("model") + late_score).alias("score"),
+    )
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of all documents under a model of four fifths of them."""
+    return score_documents(numbered(documents(spark, folder)), fold(5) != 1)
