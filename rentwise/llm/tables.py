@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROW = "_row"
+SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,9 +22,14 @@ def fold(of: int) -> Column:
 def numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with a number per row in ``_row``, so that repeated rows can be told apart.
 
-    A stored table gives each row the same number on every read in a session,
-    also when a lost task runs again.
+    A stored table gives each row the same number on every read, also when a
+    task runs again, as long as it is split alike.  Spark splits small files by
+    the number of cores, which changes when executors come and go, so that
+    setting is held at its first value for the session.
     """
+    spark = docs.sparkSession
+    if spark.conf.get(SPLITS, None) is None:
+        spark.conf.set(SPLITS, str(spark.sparkContext.defaultParallelism))
     return docs.withColumn(ROW, F.monotonically_increasing_id())
 
 
