@@ -23,6 +23,8 @@ ignored.
 
 from __future__ import annotations
 
+import array
+import functools
 import heapq
 import os
 import zlib
@@ -38,28 +40,55 @@ from rentwise.llm.tables import documents
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
+CACHED_WORDS, CACHED_STEMS = 1_000_000, 1_000_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
+@functools.cache
 def word_encoder(path: str) -> Callable[[str], bytes]:
-    """A function that gives a text's token ids as little-endian 32-bit integers, the end id last."""
+    """A function that gives a text's token ids as little-endian 32-bit integers, the end id last.
+
+    One encoder serves all tasks of a worker process, so its caches stay warm.
+    The tokenizer ignores the case of letters and splits letters from the
+    punctuation after them, so a word is looked up in lower case and without a
+    final dot or comma.
+    """
     from tokenizers import Tokenizer
 
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
     tokenizer = Tokenizer.from_file(path)
-    cache: dict[bytes, bytes] = {}
-    end = np.array([END_ID], dtype="<u4").tobytes()
+    whole: dict[bytes, bytes] = {}
+    stems: dict[bytes, bytes] = {}
+    ids_of = lambda found: array.array("I", found.ids).tobytes()
+    end = array.array("I", [END_ID]).tobytes()
+    marks = {mark: ids_of(tokenizer.encode(mark.decode(), add_special_tokens=False)) for mark in (b".", b",")}
+
+    def parts(word: bytes) -> tuple[bytes, bytes]:
+        if b"<|" in word:  # may hold a special token, which is written in one way only
+            return word, b""
+        lower = word.lower()
+        return (lower[:-1], lower[-1:]) if lower[-1:] in marks and lower[-2:-1].isalpha() else (lower, b"")
+
+    def learn(words: set[bytes]) -> None:
+        cut = {w: parts(w) for w in words}
+        new = list({stem for stem, _ in cut.values() if stem not in stems})
+        if len(stems) + len(new) > CACHED_STEMS:
+            stems.clear()
+            new = list({stem for stem, _ in cut.values()})
+        for stem, found in zip(new, tokenizer.encode_batch_fast([s.decode() for s in new], add_special_tokens=False)):
+            stems[stem] = ids_of(found)
+        for w, (stem, mark) in cut.items():
+            whole[w] = stems[stem] + marks[mark] if mark else stems[stem]
 
     def encode(text: str) -> bytes:
         words = text.encode().split()
-        new = list({w for w in words if w not in cache})
+        new = {w for w in words if w not in whole}
         if new:
-            if len(cache) + len(new) > CACHED_WORDS:
-                cache.clear()
-                new = list(set(words))
-            for w, e in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                cache[w] = np.array(e.ids, dtype="<u4").tobytes()
-        return b"".join(map(cache.__getitem__, words)) + end
+            if len(whole) + len(new) > CACHED_WORDS:
+                whole.clear()
+                new = set(words)
+            learn(new)
+        return b"".join(map(whole.__getitem__, words)) + end
 
     return encode
 
