@@ -13,7 +13,7 @@ Only the components of the links are asked for, so the pairs inside a bucket
 are never listed:
 
 1. Texts with equal sets become one node.
-2. In every bucket each node is compared with one hub, and the confirmed links
+2. In every bucket each node is compared with a few hubs, and the confirmed links
    are joined into components.  This repeats with other hubs while many nodes
    of a bucket still lie in different components.
 3. Then every pair of a bucket that still lies in different components is
@@ -42,9 +42,11 @@ from rentwise.sources.lake import stage
 VALUES, CHUNK = 40, 4
 MAX_DISTANCE = 2 * (VALUES // CHUNK) - 1
 SLICE_TEXTS = 1000
-#: Pairs in different components per indexed row, above which another round of hubs pays.
-PAIRS_PER_ROW = 0.05
-MOST_ROUNDS = 12
+#: Pairs in different components per indexed row, above which another round of hubs pays.  A pair may meet in
+#: several buckets and is compared once.
+PAIRS_PER_ROW = 100
+MOST_ROUNDS = 6
+HUBS = 5
 _seeds = np.random.default_rng(5).integers(1, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -152,10 +154,11 @@ def near_duplicate_groups(docs: DataFrame, size: int, percent: int = 80) -> Data
     keys = stage(keys.join(shared, "key"), "buckets")
     indexed = keys.count()
     links = spark.createDataFrame([], "a long, b long")
-    held = keys.withColumn("root", F.col("node"))
+    held, before = keys.withColumn("root", F.col("node")), float("inf")
     for turn in range(MOST_ROUNDS):
-        hub = F.min_by(F.struct("node", "root"), F.xxhash64("node", F.lit(turn))).alias("hub")
-        spread = held.groupBy("key").agg(hub, F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        hubs = F.array(*(F.min_by(F.struct("node", "root"), F.xxhash64("node", F.lit(HUBS * turn + i))) for i in range(HUBS)))
+        spread = held.groupBy("key").agg(hubs.alias("hubs"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        spread = spread.select("key", F.explode(F.array_distinct("hubs")).alias("hub"))
         pairs = held.join(spread, "key").where("root != hub.root").select(F.col("hub.node").alias("a"), F.col("node").alias("b"))
         links = links.unionByName(confirmed(pairs.distinct(), nodes, docs, size, percent))
         held = stage(labelled(keys, links), "labelled")
@@ -163,8 +166,9 @@ def near_duplicate_groups(docs: DataFrame, size: int, percent: int = 80) -> Data
         per_key = sizes.groupBy("key").agg(F.sum("n").alias("all"), F.max(F.struct("n", "root")).alias("main"), F.sum(F.col("n") * F.col("n")).alias("inside"))
         open_keys = stage(per_key.where("all * all > inside"), "open-buckets")
         left = open_keys.agg(F.sum((F.col("all") * F.col("all") - F.col("inside")) / 2)).first()[0] or 0
-        if left <= PAIRS_PER_ROW * indexed + 100_000:
-            break
+        if left <= PAIRS_PER_ROW * indexed or left > before / 2:
+            break  # few are left, or most of them are no duplicates
+        before = left
     # every pair left: one node outside the bucket's largest component, and any node of another
     outside = held.join(open_keys, "key").where("root != main.root").select("key", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("main.root").alias("main"))
     among = held.join(open_keys.select("key"), "key").select("key", F.col("node").alias("b"), F.col("root").alias("root_b"))
