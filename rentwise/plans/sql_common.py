@@ -51,51 +51,38 @@ def facts_cte(sources: dict[str, str] | None = None) -> str:
     )
 
 
-_FACTS_BODY = (
-    """,
-facts AS (
-    SELECT r.customer_id, f.film_id, f.title, c.name AS category_name, r.rental_date
-    FROM rental_cur r
-    JOIN inventory_cur i ON r.inventory_id = i.inventory_id
-    JOIN film_cur f ON i.film_id = f.film_id
-    JOIN film_category_cur fc ON f.film_id = fc.film_id
-    JOIN category_cur c ON fc.category_id = c.category_id
+# What each film can be rented as, the rentals matched with it, and then one
+# expression per published result.  Anti and natural joins state the rules
+# directly; a customer's categories differ in name, so numbering them ranks them.
+_FACTS_BODY = """,
+shelf AS (
+    SELECT inventory_id, film_id, title, name AS category_name
+    FROM category_cur
+    JOIN film_category_cur USING (category_id)
+    JOIN film_cur USING (film_id)
+    JOIN inventory_cur USING (film_id)
 ),
+facts AS (SELECT customer_id, film_id, title, category_name, rental_date FROM shelf JOIN rental_cur USING (inventory_id)),
+category_film_exclusions AS (FROM facts SELECT film_id, customer_id),
 category_counts AS (
-    SELECT customer_id, category_name, count(*) AS rental_count, max(rental_date) AS latest_rental_date
-    FROM facts GROUP BY customer_id, category_name
+    FROM facts SELECT customer_id, category_name, count(*) AS rental_count, max(rental_date) AS latest_rental_date GROUP BY ALL
 ),
 category_ranks AS (
-    SELECT *, dense_rank() OVER (
-        PARTITION BY customer_id
-        ORDER BY rental_count DESC, latest_rental_date DESC NULLS FIRST, category_name ASC
-    ) AS category_rank
-    FROM category_counts
+    FROM category_counts SELECT *, row_number() OVER best_first AS category_rank
+    WINDOW best_first AS (PARTITION BY customer_id ORDER BY rental_count DESC, latest_rental_date DESC NULLS FIRST, category_name)
 ),
-film_counts AS (
-    SELECT DISTINCT film_id, title, category_name, count(*) OVER (PARTITION BY film_id) AS rental_counts
-    FROM facts
-),
-category_film_exclusions AS (SELECT film_id, customer_id FROM facts),
+popularity AS (FROM facts SELECT film_id, count(*) AS rental_counts GROUP BY film_id),
+film_counts AS (SELECT DISTINCT film_id, title, category_name, rental_counts FROM facts JOIN popularity USING (film_id)),
 category_candidates AS (
-    SELECT tc.customer_id, tc.category_name, tc.category_rank, fc.film_id, fc.title, fc.rental_counts
-    FROM category_ranks tc JOIN film_counts fc ON tc.category_name = fc.category_name
-),
-unwatched_candidates AS (
-    SELECT * FROM category_candidates cc
-    WHERE NOT EXISTS (
-        SELECT 1 FROM category_film_exclusions e
-        WHERE e.customer_id = cc.customer_id AND e.film_id = cc.film_id
-    )
+    SELECT customer_id, category_name, category_rank, film_id, title, rental_counts
+    FROM film_counts JOIN category_ranks USING (category_name)
 ),
+unwatched_candidates AS (FROM category_candidates ANTI JOIN category_film_exclusions USING (customer_id, film_id)),
 recommendation_ranks AS (
-    SELECT *, dense_rank() OVER (
-        PARTITION BY customer_id, category_rank ORDER BY rental_counts DESC, title ASC NULLS LAST
-    ) AS reco_rank
-    FROM unwatched_candidates
+    FROM unwatched_candidates SELECT *, dense_rank() OVER popular_first AS reco_rank
+    WINDOW popular_first AS (PARTITION BY customer_id, category_rank ORDER BY rental_counts DESC, title NULLS LAST)
 ),
-category_recommendations_ranked AS (SELECT * FROM recommendation_ranks WHERE reco_rank <= 3)"""
-)
+category_recommendations_ranked AS (FROM recommendation_ranks WHERE reco_rank < 4)"""
 FACTS_CTE = facts_cte()
 
 
