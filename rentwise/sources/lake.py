@@ -1,14 +1,15 @@
 """The file lake: typed Parquet tables in one folder.
 
-A lake folder holds each table either as ``<name>.parquet`` (a bulk-loaded
-table, file or folder) or as ``<name>/`` partitioned by ``batch_id`` (a table
-that a stream appends to, one partition per micro-batch).  Readers see both
+A lake folder holds each table as ``<name>.parquet`` (a bulk-loaded
+table, file or folder), as ``<name>/`` partitioned by ``batch_id`` (a table
+that a stream appends to, one partition per micro-batch), or as both.  Readers see both
 the same way: the registry's columns in the registry's types.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,13 +43,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
 
 
-def table_path(spark: SparkSession, lake: str, name: str) -> str | None:
-    """Where table ``name`` lives in ``lake``, or None if it is absent."""
+def table_paths(spark: SparkSession, lake: str, name: str) -> list[str]:
+    """Where the rows of table ``name`` lie in ``lake``: what was loaded in bulk, and what streams have added."""
     registry.table(name)
-    for candidate in (f"{lake}/{name}.parquet", f"{lake}/{name}"):
-        if path_exists(spark, candidate):
-            return candidate
-    return None
+    return [path for path in (f"{lake}/{name}.parquet", f"{lake}/{name}") if path_exists(spark, path)]
 
 
 def conform_columns(df: DataFrame, name: str) -> DataFrame:
@@ -81,10 +79,11 @@ def read_table(spark: SparkSession, lake: str, name: str) -> DataFrame:
     reads as empty.  The schema is given, not inferred, so no file footers are
     read to plan the scan."""
     spec = registry.table(name)
-    path = table_path(spark, lake, name)
-    if path is None or not has_data(spark, path):
+    held = [path for path in table_paths(spark, lake, name) if has_data(spark, path)]
+    if not held:
         return spark.createDataFrame([], spec.schema)
-    return conform_columns(spark.read.schema(spec.schema).parquet(path), name)
+    parts = [conform_columns(spark.read.schema(spec.schema).parquet(path), name) for path in held]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_tables(spark: SparkSession, lake: str, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -108,7 +107,7 @@ def create_lake_tables(spark: SparkSession, lake: str, names: Iterable[str] | No
     streams then add one partition per micro-batch.
     """
     for name in names or registry.TOPICS:
-        if table_path(spark, lake, name) is None:
+        if not table_paths(spark, lake, name):
             fs, hpath = _fs_path(spark, f"{lake}/{name}")
             fs.mkdirs(hpath)
 

@@ -10,7 +10,8 @@ Exactly-once results rest on two things:
 * the checkpoint records which log positions each batch covered, so a
   restart resumes after the last committed batch and never reads a committed
   record again;
-* every write goes to the partition ``batch_id=<id>`` of its table with
+* every write goes to the partition ``batch_id=<id>`` of its table, where the
+  id holds the query's number and the batch's, with
   dynamic partition overwrite, so a batch that is handed to the sink again
   (a crash after the write, before the commit) replaces its own partition
   instead of adding a second copy.
@@ -21,10 +22,12 @@ processes the failed batch again.
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,6 +51,15 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, partition_by:
     )
 
 
+def load_number(checkpoint: str) -> int:
+    """A 31-bit number of the query that keeps its progress in ``checkpoint``.
+
+    Every query counts its batches from 0, so tables that several queries write
+    need both numbers to tell a repeated batch from another query's.
+    """
+    return int.from_bytes(hashlib.sha256(checkpoint.rstrip("/").encode()).digest()[:4]) >> 1
+
+
 @dataclass
 class LakeSink:
     """``foreachBatch`` sink: decode each topic, land valid rows, quarantine the rest.
@@ -64,13 +76,17 @@ class LakeSink:
     # Optional per-topic table writers (for example a JDBC table); the
     # default writes the lake's batch partition.
     writers: dict = field(default_factory=dict)
+    # Tells this query's batches from those of other queries into the same tables.
+    load: int = 0
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch_id += self.load << 32
         # The batch is read from its source once (cached), and each topic's
         # records are decoded once: the decoded frame feeds both the table
         # write and the quarantine.  The writes are independent Spark jobs,
         # submitted together so that they run side by side; any failed write
         # fails the batch.
+        spark = batch.sparkSession
         batch = batch.persist()
         decoded_frames = [batch]
         try:
@@ -89,7 +105,7 @@ class LakeSink:
             quarantined = reduce(DataFrame.unionByName, rejects)
             writes.append(partial(write_batch_partition, quarantined, path=self.quarantine, batch_id=batch_id))
             with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-                for done in [pool.submit(w) for w in writes]:
+                for done in [pool.submit(inheritable_thread_target(spark)(w)) for w in writes]:
                     done.result()
         finally:
             for frame in decoded_frames:
@@ -123,7 +139,7 @@ def start_ingest(
     source = topic_io.stream_log(
         spark, log, chosen, transport=transport, max_files_per_trigger=max_files_per_trigger, kafka_options=kafka_options
     )
-    sink = LakeSink(lake, quarantine, chosen, transform or {}, writers or {})
+    sink = LakeSink(lake, quarantine, chosen, transform or {}, writers or {}, load_number(checkpoint))
     writer = source.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
@@ -183,8 +199,8 @@ def landed_counts(spark: SparkSession, lake: str, quarantine: str, topics: list[
         part = lake_io.read_table(spark, lake, t).select(F.lit(t).alias("topic"))
         landed = part if landed is None else landed.unionByName(part)
     landed = landed.groupBy("topic").agg(F.count(F.lit(1)).alias("landed"))
-    if lake_io.path_exists(spark, quarantine):
-        rejected = spark.read.parquet(quarantine).groupBy("topic").agg(F.count(F.lit(1)).alias("rejected"))
+    if lake_io.has_data(spark, quarantine):
+        rejected = spark.read.schema("topic string").parquet(quarantine).groupBy("topic").agg(F.count(F.lit(1)).alias("rejected"))
     else:
         rejected = spark.createDataFrame([], "topic string, rejected bigint")
     names = spark.createDataFrame([(t,) for t in chosen], "topic string")
