@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -142,12 +143,26 @@ def learn_stems(texts: list[str], toxic: np.ndarray) -> dict[str, float]:
     return {w: 1.0 for w in INSULTS if not good[w]} | chosen
 
 
+def without_copies(texts: Iterable[str], hashes: int = 4) -> list[bool]:
+    """Which texts to learn from: the words of near copies would pass for marks of toxicity.
+
+    Near copies agree on the smallest hash of their word pairs, most likely for one hash of several.
+    """
+    seen: set[tuple[int, int]] = set()
+    out = []
+    for text in texts:
+        words = text.lower().encode().split()
+        pairs = [a + b" " + b for a, b in zip(words, words[1:])] or [text.encode()]
+        least = {(i, min(zlib.crc32(p, i * 7919) * (2 * i + 1) * 0x9E3779B1 & 0xFFFFFFFF for p in pairs)) for i in range(hashes)}
+        out.append(not least & seen)
+        seen |= least
+    return out
+
+
 def fit(sample: pd.DataFrame) -> pd.DataFrame:
     """Stems and the logistic curve (``slope``, ``start``) from texts with labels."""
     sample = sample.assign(text=sample["text"].fillna("")).sort_values(["text", "toxic"])
-    # near copies share their longest word; one of them is enough, or their words would pass for marks of toxicity
-    longest = sample["text"].map(lambda t: max(WORD.findall(t.lower()), key=lambda w: (len(w), w), default=""))
-    sample = sample[~longest.duplicated()]
+    sample = sample[without_copies(sample["text"])]
     texts, toxic = sample["text"].tolist(), sample["toxic"].to_numpy() == 1
     stems = learn_stems(texts, toxic)
     score = Scorer(stems)
