@@ -8,12 +8,13 @@ then typed by the registry:
 * ``bigint`` / ``int``: an integer literal that fits the type;
 * ``decimal(5,2)``: a number that fits exactly (``2.999`` is refused, not
   rounded);
-* ``timestamp``: ``yyyy-MM-dd HH:mm:ss`` with an optional fraction of up to
-  six digits, read without time zone.
+* ``timestamp``: ``yyyy-MM-dd HH:mm:ss``, read without time zone.  A fraction of
+  up to six digits is refused unless ``fractions`` is set, as it is for CSV files;
+  set it to replay tables that were published from the lake.
 
 A value that is present, non-empty and not a valid literal rejects the whole
 record with reason ``cast``; a payload that is null, empty, not UTF-8 or not
-a JSON object is rejected as ``malformed``.  Everything is built from Spark
+exactly one JSON object is rejected as ``malformed``.  Everything is built from Spark
 SQL functions, so decoding stays inside generated code.
 """
 
@@ -27,23 +28,24 @@ from pyspark.sql import types as T
 
 from rentwise import registry
 
-CORRUPT = "_corrupt_record"
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+END = "_end_of_payload"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+FRACTION_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 REJECT_MALFORMED = "malformed"
 REJECT_CAST = "cast"
 
 
 def text_schema(spec: registry.Table) -> T.StructType:
-    """Every input field of ``spec`` as a string, plus the corrupt-record field."""
+    """Every input field of ``spec`` as a string, plus the end mark."""
     fields = [T.StructField(c, T.StringType(), True) for c in spec.input_fields]
-    return T.StructType(fields + [T.StructField(CORRUPT, T.StringType(), True)])
+    return T.StructType(fields + [T.StructField(END, T.StringType(), True)])
 
 
 def empty_to_null(c: Column) -> Column:
     return F.when(c != F.lit(""), c)
 
 
-def typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
+def typed(text: Column, dtype: T.DataType, fractions: bool = False) -> tuple[Column, Column]:
     """``(value, ok)``: ``text`` cast to ``dtype`` and whether the cast is valid.
 
     ``text`` is already null for absent and empty values; those are valid.
@@ -51,7 +53,7 @@ def typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     if isinstance(dtype, T.StringType):
         return text, F.lit(True)
     if isinstance(dtype, T.TimestampNTZType):
-        value = F.when(text.rlike(TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))
+        value = F.when(text.rlike(FRACTION_PATTERN if fractions else TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))
     elif isinstance(dtype, T.DecimalType):
         narrow = text.try_cast(dtype)
         wide = text.try_cast(T.DecimalType(38, 18))
@@ -61,14 +63,14 @@ def typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return value, text.isNull() | value.isNotNull()
 
 
-def conform(texts: DataFrame, name: str, keep: list[str] | None = None) -> DataFrame:
+def conform(texts: DataFrame, name: str, keep: list[str] | None = None, fractions: bool = False) -> DataFrame:
     """Type a frame of text columns by the registry schema of ``name``.
 
     ``texts`` holds one string column per input field of the table (absent
     fields may be missing).  Returns the typed columns, the columns named in
     ``keep`` unchanged, and ``_reject``: null for a valid row, else the reason.
     Aliases fill a column in order (the category name may arrive as
-    ``last_name`` or ``first_name``).
+    ``last_name`` or ``first_name``).  ``fractions`` allows fractional seconds.
     """
     spec = registry.table(name)
 
@@ -78,7 +80,7 @@ def conform(texts: DataFrame, name: str, keep: list[str] | None = None) -> DataF
     cols, oks = [], []
     for c, dtype in spec.columns:
         text = F.coalesce(field(c), *[field(a) for a in spec.aliases.get(c, ())])
-        value, ok = typed(text, dtype)
+        value, ok = typed(text, dtype, fractions)
         cols.append(value.alias(c))
         oks.append(ok)
     all_ok = reduce(lambda a, b: a & b, oks)
@@ -99,24 +101,31 @@ def parse_once(messages: DataFrame, keep: list[str], parsed: Column) -> DataFram
     return messages.select(*keep, F.inline(F.array(F.struct(parsed.alias("_p")))))
 
 
-def decode(messages: DataFrame, name: str, keep: list[str] | None = None) -> DataFrame:
+def decode(messages: DataFrame, name: str, keep: list[str] | None = None, fractions: bool = False) -> DataFrame:
     """Decode message payloads of topic ``name`` into typed rows with ``_reject``.
 
     ``messages`` has a binary ``value`` column; ``keep`` names envelope
     columns to carry along.
+
+    The parser stops at the end of an object and ignores what follows it.  The
+    payload is therefore parsed as the first of two array elements, the second
+    being an end mark: text after the object breaks the array or moves the mark.
     """
     spec = registry.table(name)
     text = F.col("value").cast("string")
     usable = F.col("value").isNotNull() & (F.length("value") > 0) & F.is_valid_utf8(text)
-    parsed = F.from_json(text, text_schema(spec), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{END}":"1"}}]'))
+    parsed = F.from_json(framed, T.ArrayType(text_schema(spec)), {"mode": "PERMISSIVE"})
     staged = parse_once(messages, keep or [], F.when(usable, parsed))
-    malformed = F.col("_p").isNull() | F.col(f"_p.{CORRUPT}").isNotNull()
+    payload, mark = F.get("_p", 0), F.get("_p", 1)
+    whole = (F.size("_p") == 2) & payload.isNotNull() & (mark[END] == "1")
+    malformed = ~F.coalesce(whole, F.lit(False))
     flat = staged.select(
         *(keep or []),
-        *[F.col(f"_p.{c}").alias(c) for c in spec.input_fields],
+        *[payload[c].alias(c) for c in spec.input_fields],
         F.when(malformed, F.lit(REJECT_MALFORMED)).alias("_reject"),
     )
-    return conform(flat, name, keep)
+    return conform(flat, name, keep, fractions)
 
 
 def valid(decoded: DataFrame) -> DataFrame:

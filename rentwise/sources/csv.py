@@ -69,7 +69,7 @@ def load_csv(spark: SparkSession, path: str, name: str, multi_line: bool = True)
     spec = registry.table(name)
     present = [c for c in spec.input_fields if c in texts.columns]
     raw = F.to_json(F.struct(*[F.col(c) for c in texts.columns])).alias("raw")
-    return codec.conform(texts.select(*present, raw), name, keep=["raw"])
+    return codec.conform(texts.select(*present, raw), name, keep=["raw"], fractions=True)
 
 
 def bulk_load(spark: SparkSession, path: str, name: str, lake: str, quarantine: str, multi_line: bool = True) -> DataFrame:

@@ -117,10 +117,21 @@ def publish(
     transport: str = "files",
     kafka_options: dict[str, str] | None = None,
 ) -> None:
-    """Append log records: to Kafka, or as new Parquet files of the log folder."""
+    """Append log records: to Kafka, or as new Parquet files of the log folder.
+
+    In files, offsets continue after the last one of each topic partition, so no
+    two records share a position.  One publisher at a time may write a folder.
+    """
     if transport == "kafka":
         records.select("key", "value", "topic").write.format("kafka").options(**(kafka_options or {})).save()
         return
     if transport != "files":
         raise ValueError(f"unknown transport {transport!r}")
+    spark = records.sparkSession
+    if lake_io.has_data(spark, path):
+        # one row per topic partition, whatever the length of the log
+        held = read_log(spark, path).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_next"))
+        moved = (F.col("offset") + F.coalesce("_next", F.lit(0))).alias("offset")
+        columns = [moved if c == "offset" else F.col(c) for c in records.columns]
+        records = records.join(F.broadcast(held), ["topic", "partition"], "left").select(*columns)
     records.write.mode("append").parquet(path)

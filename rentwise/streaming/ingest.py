@@ -78,6 +78,8 @@ class LakeSink:
     writers: dict = field(default_factory=dict)
     # Tells this query's batches from those of other queries into the same tables.
     load: int = 0
+    # Whether times in messages may have fractional seconds, as those of published lake tables do.
+    fractions: bool = False
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch_id += self.load << 32
@@ -93,7 +95,7 @@ class LakeSink:
             writes, rejects = [], []
             for topic in self.topics:
                 records = batch.where(F.col("topic") == F.lit(topic))
-                decoded = codec.decode(records, topic, keep=QUARANTINE_KEY + ["value"]).persist()
+                decoded = codec.decode(records, topic, keep=QUARANTINE_KEY + ["value"], fractions=self.fractions).persist()
                 decoded_frames.append(decoded)
                 rows = codec.valid(decoded)
                 if topic in self.transform:
@@ -126,6 +128,7 @@ def start_ingest(
     transform: dict | None = None,
     writers: dict | None = None,
     query_name: str | None = None,
+    fractions: bool = False,
 ) -> StreamingQuery:
     """Start one query landing ``topics`` of the log into ``lake``.
 
@@ -139,7 +142,7 @@ def start_ingest(
     source = topic_io.stream_log(
         spark, log, chosen, transport=transport, max_files_per_trigger=max_files_per_trigger, kafka_options=kafka_options
     )
-    sink = LakeSink(lake, quarantine, chosen, transform or {}, writers or {}, load_number(checkpoint))
+    sink = LakeSink(lake, quarantine, chosen, transform or {}, writers or {}, load_number(checkpoint), fractions)
     writer = source.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)

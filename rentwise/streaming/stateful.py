@@ -66,14 +66,14 @@ def latest_state(spark: SparkSession, path: str, key: list[str], schema: str) ->
 
 @dataclass
 class LateRowSink:
-    """Report records that arrive behind the event-time watermark.
-
-    The watermark follows Spark's rule: the watermark in force for batch
-    ``n`` is the greatest event time of batches before ``n`` minus the
-    delay.  Each batch writes the greatest event time seen so far as its own
-    partition of ``state``; batch ``n`` reads only the newest partition
-    before ``n``, so a replayed batch sees the same watermark as the first
-    attempt and the state read per batch stays one row.
+    """Report the records that a stateful operator would drop as late.
+
+    Spark drops a record at or before the watermark of the preceding batch.
+    That watermark is the greatest event time of the batches before the
+    preceding one, in whole milliseconds, minus the delay.  Each batch writes
+    the greatest event time seen so far as its own partition of ``state``, and
+    batch ``n`` reads only the partition of batch ``n - 2``, so a replayed batch
+    sees the same watermark as the first attempt.
     """
 
     output: str
@@ -81,11 +81,11 @@ class LateRowSink:
     column: str
     delay_seconds: int = 15
 
-    def _previous_high(self, spark, batch_id: int):
+    def _high(self, spark, before: int):
         earlier = [
             int(name.split("=", 1)[1])
             for name in lake_io.list_names(spark, self.state)
-            if name.startswith("batch_id=") and int(name.split("=", 1)[1]) < batch_id
+            if name.startswith("batch_id=") and int(name.split("=", 1)[1]) < before
         ]
         if not earlier:
             return None
@@ -95,17 +95,12 @@ class LateRowSink:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            high = self._previous_high(spark, batch_id)
-            if high is not None:
-                # the wall-clock text, so no session time zone applies
-                high_ntz = F.lit(high.isoformat(sep=" ")).cast("timestamp_ntz")
-                limit = high_ntz - F.expr(f"INTERVAL {self.delay_seconds} SECONDS")
-                late = batch.where(F.col(self.column) < limit)
-            else:
-                high_ntz = F.lit(None).cast("timestamp_ntz")
-                late = batch.where(F.lit(False))
+            # wall-clock text, so no session time zone applies
+            clock = lambda t, precision: F.lit(t and t.isoformat(" ", precision)).cast("timestamp_ntz")
+            limit = clock(self._high(spark, batch_id - 1), "milliseconds") - F.expr(f"INTERVAL {self.delay_seconds} SECONDS")
+            late = batch.where(F.col(self.column) <= limit)
             write_batch_partition(late, self.output, batch_id)
-            seen = batch.agg(F.greatest(F.max(self.column), high_ntz).alias("max_event_time"))
+            seen = batch.agg(F.greatest(F.max(self.column), clock(self._high(spark, batch_id), "microseconds")).alias("max_event_time"))
             write_batch_partition(seen, self.state, batch_id)
         finally:
             batch.unpersist()

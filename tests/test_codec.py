@@ -98,7 +98,7 @@ def test_encode_round_trip(spark, odd):
 
     film = lake.read_table(spark, odd, "film")
     records = topics.envelopes(film, "film")
-    back = codec.valid(codec.decode(records, "film"))
+    back = codec.valid(codec.decode(records, "film", fractions=True))
     # nulls and empty strings both travel as empty strings and come back null
     expected = film.selectExpr(
         *[f"CASE WHEN `{c}` = '' THEN NULL ELSE `{c}` END AS `{c}`" if c in registry.table("film").string_columns else f"`{c}`" for c in film.columns]
@@ -132,7 +132,7 @@ def test_publish_then_decode_is_the_identity(spark, odd, tmp_path):
     assert out.count() == log.count()
     for name in registry.TOPICS:
         table = lake.read_table(spark, odd, name)
-        back = codec.decode(log.where(f"topic = '{name}'"), name)
+        back = codec.decode(log.where(f"topic = '{name}'"), name, fractions=True)
         assert back.where("_reject IS NOT NULL").count() == 0
         strings = registry.table(name).string_columns
         # nulls and empty strings both travel as empty strings and come back null
@@ -141,3 +141,28 @@ def test_publish_then_decode_is_the_identity(spark, odd, tmp_path):
         )
         got = codec.valid(back).select(*table.columns)
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_payload_must_be_one_json_object(spark):
+    good = '{"inventory_id":"1","film_id":"2"}'
+    # made-up damaged payloads
+    bad = [good + " trailing", good + good, good + " " + good, good + "," + good, good + ',"x":1', good + "]", f"[{good}]", "5", '"text"', "null", " ", good[:-1], good[:-3], good[:20]]
+    got = decode(spark, "inventory", [good, f" {good}\n", '{"inventory_id":"3","note":{"a":[1,2]}}', "{}", *bad])
+    assert [r["_reject"] for r in got] == [None] * 4 + ["malformed"] * len(bad)
+    assert [r["inventory_id"] for r in got[:4]] == [1, 1, 3, None]
+
+
+def test_messages_carry_whole_seconds(spark):
+    got = decode(spark, "rental", ['{"rental_id":"1","rental_date":"2024-12-03 10:15:00"}', '{"rental_id":"2","rental_date":"2024-12-03 10:15:00.5"}'])
+    assert [r["_reject"] for r in got] == [None, "cast"]
+
+
+def test_second_publish_continues_offsets(spark, tmp_path):
+    log = f"{tmp_path}/log"
+    rows = spark.createDataFrame([(i,) for i in range(20)], "inventory_id long")
+    for _ in range(3):
+        topics.publish(topics.envelopes(rows, "inventory"), log)
+    records = topics.read_log(spark, log)
+    assert records.count() == 60
+    assert records.select("topic", "partition", "offset").distinct().count() == 60
+    assert records.select(stamps.record_uuid("topic", "partition", "offset")).distinct().count() == 60

@@ -131,6 +131,18 @@ def test_dedup_within_watermark_drops_late_and_repeated(spark):
     assert [r.rental_id for r in late.collect()] == [3]
 
 
+def test_every_record_is_kept_or_reported_late(spark):
+    base = scratch()
+    # rental_id@second; with a delay of 15 s, 3 and 5 lie exactly at the watermark that applies to them
+    batches = [[(1, 100)], [(2, 110)], [(3, 85), (4, 86)], [(5, 95), (6, 96)]]
+    for i, batch in enumerate(batches):
+        write_log_file(spark, f"{base}/log", f"b{i}", [rental_json(k, s) for k, s in batch], 10 * i, 1_700_000_000 + i)
+    kept = landing.dedup_rentals_within_watermark(spark, f"{base}/log/*", f"{base}/dedup", max_files_per_trigger=1)
+    late = landing.late_rentals(spark, f"{base}/log/*", f"{base}/late", 15, max_files_per_trigger=1)
+    assert sorted(r.rental_id for r in kept.collect()) == [1, 2, 4, 6]
+    assert sorted(r.rental_id for r in late.collect()) == [3, 5]
+
+
 def test_keyed_count_updates(spark):
     base = scratch()
     write_log_file(spark, f"{base}/log", "b0", [rental_json(1), rental_json(1), rental_json(2)], 0, 1_700_000_000)
