@@ -96,7 +96,7 @@ def over_facts(select: str, extra_ctes: str = "") -> str:
 
 # -- decoding the message log in SQL -----------------------------------------
 
-TIMESTAMP_PATTERN = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?"
+TIMESTAMP_PATTERN = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"
 
 
 def _typed_sql(text: str, dtype) -> str:
