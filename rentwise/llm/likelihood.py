@@ -8,8 +8,10 @@ recurrent model gives, times the word's share of the class, which the counts
 give; a class keeps half a count for unseen words, so all probabilities add up
 to one.
 
-Weights are trained on a bounded sample.  Counts of the ``COUNTED_WORDS`` most
-frequent words travel to the tasks; all others are joined by word.
+Word classes and weights are learned from all training documents.  Tasks train
+on their own documents, and their weights are averaged ``TURNS`` times during
+the one pass over the text.  Counts of the ``COUNTED_WORDS`` most frequent words
+travel to the tasks; all others are joined by word.
 
 Defined cases: a null or empty text is the end token alone; repeated rows get
 equal scores; without training documents every word is unseen; an empty table
@@ -18,17 +20,17 @@ gives an empty result; other columns are ignored.
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentwise.llm import recurrent
-from rentwise.llm.tables import ROW, bounded_sample, documents, fold, numbered
+from rentwise.llm.tables import ROW, documents, fold, numbered
 from rentwise.llm.text import text_buffer, word_spans
 from rentwise.sources.lake import stage
 
@@ -36,11 +38,14 @@ MODEL_WORDS = 4096
 RARE_CLASSES = 32
 COUNTED_WORDS = 1_000_000
 HIDDEN = 24
-SAMPLE_DOCUMENTS = 3000
-EPOCHS = 1
+TURNS = 4
+#: Tokens that a task trains on at least, if there are as many; fewer give too few steps between two averages.
+TASK_TOKENS = 1_000_000
+#: Dimensions of the space in which words lie near each other if they occur in the same documents.
+WIDTH = 16
+PIECE = 4096
 END_KEY = np.uint64(1)
 END_TAIL = 0
-ENDINGS = 1 << 24
 _LOWER = np.arange(256, dtype=np.int64)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -73,65 +78,147 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return parts.groupBy("key").agg(F.sum("n").alias("n"), F.min("tail").alias("tail"))
 
 
-def cluster(kinds: np.ndarray, bounds: np.ndarray, many: int, clusters: int, width: int = 16) -> np.ndarray:
-    """A cluster for each of ``many`` kinds of token: those that occur in the same documents lie together."""
-    rng = np.random.default_rng(0)
-    order = np.argsort(kinds, kind="stable")
-    found, firsts = np.unique(kinds[order], return_index=True)
-    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[order]
-    place = rng.standard_normal((many, width))
-    for _ in range(8):  # power iteration on the table of kinds and documents
-        texts = np.add.reduceat(place[kinds], bounds[:-1]) / np.diff(bounds)[:, None]
-        texts = np.linalg.qr(texts - texts.mean(axis=0))[0] if len(texts) > width else texts
-        place = np.zeros((many, texts.shape[1]))
-        place[found] = np.add.reduceat(texts[owner], firsts) / np.diff(np.append(firsts, len(kinds)))[:, None]
+def training_tokens(docs: DataFrame, known: np.ndarray) -> DataFrame:
+    """(turn, tokens) of all texts of ``docs``: places in ``known``, which is sorted, or its length plus the word's ending."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = 0
+        for batch in batches:
+            keys, tails, bounds = tokens(batch.column(0))
+            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            found = np.where(known[at] == keys, at, len(known) + tails).astype("<u4")
+            turn = np.repeat((seen + np.arange(batch.num_rows)) % TURNS, np.diff(bounds))
+            seen += batch.num_rows
+            yield pa.RecordBatch.from_arrays([pa.array(range(TURNS), pa.int32()), pa.array([found[turn == i].tobytes() for i in range(TURNS)])], ["turn", "tokens"])
+
+    return docs.select("text").mapInArrow(run, "turn int, tokens binary").where("length(tokens) > 0")
+
+
+def summed(parts: DataFrame, work: Callable[[Iterator[np.ndarray]], np.ndarray]) -> np.ndarray:
+    """The sum of the vectors that ``work`` makes of the tokens of each partition, always added in the same order."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vector = work(np.frombuffer(x.as_py(), "<u4") for batch in batches for x in batch.column(0)).astype("<f8")
+        at = range(0, len(vector), PIECE)
+        columns = [pa.array(at, pa.int64()), pa.array([TaskContext.get().partitionId()] * len(at), pa.int64()), pa.array([vector[i : i + PIECE].tobytes() for i in at])]
+        yield pa.RecordBatch.from_arrays(columns, ["at", "task", "part"])
+
+    def add(group: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(x, "<f8") for x in group.sort_values("task")["part"])
+        return pd.DataFrame({"at": group["at"].iloc[:1], "part": [total.tobytes()]})
+
+    rows = parts.select("tokens").mapInArrow(run, "at long, task long, part binary").groupBy("at").applyInPandas(add, "at long, part binary").collect()
+    return np.concatenate([np.frombuffer(r["part"], "<f8") for r in sorted(rows, key=lambda r: r["at"])] or [np.zeros(0)])
+
+
+def text_tables(stream: np.ndarray, known: int, end: int, rows: int = 256) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For some texts at a time: how often each holds each known word, and the endings of its other words with their text."""
+    bounds = np.concatenate(([0], np.flatnonzero(stream == end) + 1))
+    for at in range(0, len(bounds) - 1, rows):
+        some = bounds[at : at + rows + 1]
+        part = stream[some[0] : some[-1]].astype(np.int64)
+        owner = np.repeat(np.arange(len(some) - 1), np.diff(some))
+        held = part < known
+        counts = np.bincount(owner[held] * known + part[held], minlength=(len(some) - 1) * known).reshape(-1, known)
+        yield counts.astype(np.float32), part[~held] - known, owner[~held]
+
+
+def text_places(counts: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Where texts lie: the mean place of their known words."""
+    return (counts @ place.astype(np.float32) / counts.sum(axis=1, keepdims=True)).astype(float)
+
+
+def cluster(parts: DataFrame, known_n: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A cluster for each known word, and endings with theirs: words that occur in the same documents lie together."""
+    rng, many = np.random.default_rng(0), len(known_n)
+    place = rng.standard_normal((many, WIDTH))
+    for _ in range(8):  # power iteration on the table of words and documents
+
+        def work(runs: Iterator[np.ndarray], place: np.ndarray = place) -> np.ndarray:
+            words, square, line = np.zeros((many, WIDTH)), np.zeros((WIDTH, WIDTH)), np.zeros(WIDTH + 1)
+            for stream in runs:
+                for counts, _, _ in text_tables(stream, many, end):
+                    texts = text_places(counts, place)
+                    words += counts.T @ texts.astype(np.float32)
+                    square += texts.T @ texts
+                    line += np.append(texts.sum(axis=0), len(texts))
+            return np.concatenate([words.ravel(), square.ravel(), line])
+
+        words, square, line, texts = np.split(summed(parts, work), np.cumsum([many * WIDTH, WIDTH * WIDTH, WIDTH]))
+        mean = line / texts
+        size, turned = np.linalg.eigh(square.reshape(WIDTH, WIDTH) - texts * np.outer(mean, mean))
+        basis = turned * np.where(size > 1e-6 * max(size.max(), 1e-9), 1 / np.sqrt(np.maximum(size, 1e-12)), 0)
+        before, place = place, (words.reshape(many, WIDTH) / np.maximum(known_n, 1)[:, None] - mean) @ basis
+    place[known_n == 0] = 0
     place /= np.linalg.norm(place, axis=1, keepdims=True) + 1e-9
-    centres = place[rng.choice(found, clusters)]
-    weight = np.sqrt(np.bincount(kinds, minlength=many))
+    centres = place[rng.choice(np.flatnonzero(known_n), RARE_CLASSES)]
+    weight = np.sqrt(known_n)
     for _ in range(15):
         own = (place @ centres.T).argmax(axis=1)
-        for c in range(clusters):
+        for c in range(RARE_CLASSES):
             if (own == c).any():
                 centres[c] = (place[own == c] * weight[own == c, None]).sum(axis=0)
         centres /= np.linalg.norm(centres, axis=1, keepdims=True) + 1e-9
-    return own
-
-
-def fit(texts: pd.Series, head: pd.DataFrame) -> dict:
-    """Word numbers, classes of endings and the network's weights, from sample texts and the most frequent words."""
-    keys, tails, bounds = tokens(pa.array(sorted(texts.fillna("")), pa.large_string()))
-    head = head.sort_values(["n", "key"], ascending=[False, True])
-    known, known_n = head["key"].to_numpy(dtype=np.int64).view(np.uint64), head["n"].to_numpy()
-    if END_KEY not in known:
-        known, known_n = np.append(known, END_KEY), np.append(known_n, 0)
-    by_key = np.argsort(known)
-    at = by_key[np.minimum(np.searchsorted(known[by_key], keys), len(known) - 1)]
-    frequent = known[at] == keys
-    endings, ending = np.unique(tails[~frequent], return_inverse=True)
-    kinds = at.copy()
-    kinds[~frequent] = len(known) + ending
-    own = cluster(kinds, bounds, len(known) + len(endings), RARE_CLASSES)
-    order = np.lexsort((np.arange(len(known)), own[: len(known)]))  # words of a cluster share classes
-    number = np.empty(len(known), dtype=np.int64)
-    number[order] = np.arange(len(known))
-    stream = np.where(frequent, number[at], len(known) + own[kinds])
-    counts = np.bincount(stream, minlength=len(known) + RARE_CLASSES).astype(float)
-    weights = recurrent.initial(counts, len(known), HIDDEN)
-    return {"keys": known[order], "endings": endings, "classes": own[len(known) :], "weights": recurrent.train(weights, stream, len(known), EPOCHS)}
+    names = [f"x{i}" for i in range(WIDTH)]
+    scale = 2.0**24 / (np.abs(basis).max() + 1e-9)  # sums of whole numbers do not depend on their order
+
+    def endings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for x in batch.column(0):
+                for counts, tails, owner in text_tables(np.frombuffer(x.as_py(), "<u4"), many, end):
+                    if len(tails):
+                        texts = np.rint((text_places(counts, before) - mean) @ basis * scale).astype(np.int64)
+                        order = np.argsort(tails, kind="stable")
+                        found, firsts = np.unique(tails[order], return_index=True)
+                        sums = np.add.reduceat(texts[owner[order]], firsts)
+                        yield pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(c) for c in sums.T)], ["tail", *names])
+
+    def nearest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = np.stack([c.to_numpy() for c in batch.columns[1:]], axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((sums @ centres.T).argmax(axis=1))], ["tail", "class"])
+
+    sums = parts.select("tokens").mapInArrow(endings, ", ".join(f"{c} long" for c in ["tail", *names])).groupBy("tail").agg(*(F.sum(c).alias(c) for c in names))
+    found = sums.mapInArrow(nearest, "tail long, class long").toArrow().to_pandas().sort_values("tail")
+    return own, found["tail"].to_numpy(), found["class"].to_numpy()
+
+
+def train(parts: DataFrame, weights: recurrent.Weights, number: np.ndarray, model: Model) -> recurrent.Weights:
+    """Weights after one pass over all training tokens; ``number`` has the model's number of each known word."""
+    shapes = {k: x.shape for k, x in weights.items()}
+    for turn in range(TURNS):
+        shared = parts.sparkSession.sparkContext.broadcast((weights, number, model))
+
+        def work(runs: Iterator[np.ndarray], turn: int = turn, shared=shared) -> np.ndarray:
+            weights, number, model = shared.value
+            found = np.concatenate([np.zeros(0, "<u4"), *runs]).astype(np.int64)
+            held = found < len(number)
+            found[held] = number[found[held]]
+            found[~held] = len(number) + model.rare_class(found[~held] - len(number))
+            own = recurrent.train({k: x.copy() for k, x in weights.items()}, found, len(number), turn / TURNS, (turn + 1) / TURNS)
+            return np.append(np.concatenate([x.ravel() for x in own.values()]).astype(float) * len(found), len(found))
+
+        total = summed(parts.where(F.col("turn") == turn), work)
+        if len(total) and total[-1]:
+            cuts = np.cumsum([x.size for x in weights.values()])[:-1]
+            weights = {k: x.reshape(shapes[k]).astype(np.float32) for k, x in zip(shapes, np.split(total[:-1] / total[-1], cuts))}
+    return weights
 
 
 class Model:
     """What tasks need to number tokens and score documents."""
 
-    def __init__(self, fitted: dict, counted: tuple[np.ndarray, np.ndarray], class_words: np.ndarray):
-        self.weights, self.words = fitted["weights"], len(fitted["keys"])
+    weights: recurrent.Weights
+
+    def __init__(self, words: np.ndarray, endings: np.ndarray, classes: np.ndarray, counted: tuple[np.ndarray, np.ndarray]):
+        self.words = len(words)
         self.counted_keys, self.counted = counted
         self.number = np.full(len(self.counted_keys) + 1, -1)
-        at = np.searchsorted(self.counted_keys, fitted["keys"])
-        held = (at < len(self.counted_keys)) & (self.counted_keys[np.minimum(at, len(self.counted_keys) - 1)] == fitted["keys"]) if len(self.counted_keys) else np.zeros(self.words, bool)
+        at = np.searchsorted(self.counted_keys, words)
+        held = (at < len(self.counted_keys)) & (self.counted_keys[np.minimum(at, len(self.counted_keys) - 1)] == words) if len(self.counted_keys) else np.zeros(self.words, bool)
         self.number[at[held]] = np.flatnonzero(held)
-        self.end = int(np.flatnonzero(fitted["keys"] == END_KEY)[0])
-        self.endings, self.classes, self.class_words = fitted["endings"], fitted["classes"], class_words
+        self.end = int(np.flatnonzero(words == END_KEY)[0])
+        self.endings, self.classes, self.class_words = endings, classes, np.zeros((RARE_CLASSES, 2))
 
     def rare_class(self, tails: np.ndarray) -> np.ndarray:
         """The class of rare words by their endings; unknown endings fall in the first."""
@@ -162,14 +249,21 @@ def learn(docs: DataFrame, learnable: Column) -> tuple[Model, DataFrame, int, in
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = counted_words(counts, COUNTED_WORDS).sort_values(["n", "key"], ascending=[False, True])
     head = top.head(MODEL_WORDS)
-    sample = known.select("doc_id", "text").join(F.broadcast(bounded_sample(known.select("doc_id"), SAMPLE_DOCUMENTS)), "doc_id")
-    rows = sample.groupBy().applyInPandas(lambda g: pd.DataFrame({"model": [pickle.dumps(fit(g["text"], head))]}), "model binary").collect()
-    fitted = pickle.loads(rows[0]["model"]) if rows else fit(pd.Series([""]), head)
+    frequent_keys = np.union1d(head["key"].to_numpy(dtype=np.int64).view(np.uint64), [END_KEY])
     keys = top["key"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(keys)
-    model = Model(fitted, (keys[order], top["n"].to_numpy()[order]), np.zeros((RARE_CLASSES, 2)))
+    counted = keys[order], top["n"].to_numpy()[order]
+    frequent_n = np.zeros(len(frequent_keys), dtype=np.int64)
+    held = np.isin(frequent_keys, counted[0])
+    frequent_n[held] = counted[1][np.searchsorted(counted[0], frequent_keys[held])]
+    own, endings, classes_of = np.zeros(len(frequent_keys), np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    if total:
+        parts = stage(training_tokens(known, frequent_keys), "training-tokens").coalesce(max(1, total // TASK_TOKENS))
+        own, endings, classes_of = cluster(parts, frequent_n, int(np.searchsorted(frequent_keys, END_KEY)))
+    by_class = np.lexsort((-frequent_n, own))  # words of a cluster share classes
+    model = Model(frequent_keys[by_class], endings, classes_of, counted)
     # tokens and distinct words of each class of rare words, over the whole vocabulary
-    frequent = spark.createDataFrame(pd.DataFrame({"key": fitted["keys"].view(np.int64)}))
+    frequent = spark.createDataFrame(pd.DataFrame({"key": frequent_keys.view(np.int64)}))
     shared = spark.sparkContext.broadcast(model)
 
     def classes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,6 +276,9 @@ def learn(docs: DataFrame, learnable: Column) -> tuple[Model, DataFrame, int, in
     rare = counts.join(F.broadcast(frequent), "key", "left_anti").select("n", "tail").mapInArrow(classes, "class long, n double, words double")
     for r in rare.groupBy("class").agg(F.sum("n").alias("n"), F.sum("words").alias("words")).collect():
         model.class_words[r["class"]] = r["n"], r["words"]
+    model.weights = recurrent.initial(np.concatenate([frequent_n[by_class], model.class_words[:, 0]]), model.words, HIDDEN)
+    if total:
+        model.weights = train(parts, model.weights, np.argsort(by_class), model)
     return model, counts, total, distinct
 
 

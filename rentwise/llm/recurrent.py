@@ -110,40 +110,44 @@ def gradients(w: Weights, inputs: np.ndarray, targets: np.ndarray, h: np.ndarray
             g["word"][c], g["word_bias"][c] = flat[at].T @ q, q.sum(axis=0)
             back[at] += q @ w["word"][c].T
     back = back.reshape(steps, rows, -1)
-    later = np.zeros_like(h)
+    later, given = np.zeros_like(h), np.empty((steps, rows, 3 * h.shape[1]), dtype=h.dtype)
     for t in range(steps - 1, -1, -1):
         before, z, r, new, held = kept[t]
         d = back[t] + later
         d_new = d * (1 - z) * (1 - new * new)
         d_z, d_r = d * (before - new) * z * (1 - z), d_new * held * r * (1 - r)
-        np.add.at(g["input"], inputs[t], np.concatenate([d_z, d_r, d_new], axis=1))
+        given[t] = np.concatenate([d_z, d_r, d_new], axis=1)
         inner = np.concatenate([d_z, d_r, d_new * r], axis=1)
         g["state"] += before.T @ inner
         later = d * z + inner @ w["state"].T
+    order = np.argsort(inputs.ravel(), kind="stable")
+    found, firsts = np.unique(inputs.ravel()[order], return_index=True)
+    g["input"][found] = np.add.reduceat(given.reshape(steps * rows, -1)[order], firsts)
     return g, h
 
 
-def train(w: Weights, stream: np.ndarray, words: int, epochs: int, rows: int = 128, steps: int = 20, rate: float = 8e-3) -> Weights:
-    """Truncated backpropagation through time over a stream of tokens cut into parallel rows."""
+def train(w: Weights, stream: np.ndarray, words: int, begin: float = 0.0, end: float = 1.0, rows: int = 128, steps: int = 20, rate: float = 8e-3) -> Weights:
+    """Truncated backpropagation through time over a stream of tokens cut into parallel rows.
+
+    The rate falls over the whole training, of which this is the part from ``begin`` to ``end``.
+    """
     length = (len(stream) - 1) // rows
     if length < 1:
         return w
     inputs = stream[: rows * length].reshape(rows, length).T
     targets = stream[1 : rows * length + 1].reshape(rows, length).T
     first, second = ({k: np.zeros_like(x) for k, x in w.items()} for _ in range(2))
-    total, done = epochs * -(-length // steps), 0
-    for _ in range(epochs):
-        h = np.zeros((rows, w["state"].shape[0]), dtype=np.float32)
-        for at in range(0, length, steps):
-            g, h = gradients(w, inputs[at : at + steps], targets[at : at + steps], h, words)
-            done += 1
-            size = np.sqrt(sum(float((x * x).sum()) for x in g.values()))
-            pace = rate * (1 - 0.95 * done / total) * np.sqrt(1 - 0.99**done) / (1 - 0.9**done)
-            for k, x in g.items():
-                x *= np.float32(min(1.0, 1.0 / max(size, 1e-9)))
-                first[k] += np.float32(0.1) * (x - first[k])
-                second[k] += np.float32(0.01) * (x * x - second[k])
-                w[k] -= np.float32(pace) * first[k] / (np.sqrt(second[k]) + np.float32(1e-6))
+    total = -(-length // steps)
+    h = np.zeros((rows, w["state"].shape[0]), dtype=np.float32)
+    for done, at in enumerate(range(0, length, steps), 1):
+        g, h = gradients(w, inputs[at : at + steps], targets[at : at + steps], h, words)
+        size = np.sqrt(sum(float((x * x).sum()) for x in g.values()))
+        pace = rate * (1 - 0.95 * (begin + (end - begin) * done / total)) * np.sqrt(1 - 0.99**done) / (1 - 0.9**done)
+        for k, x in g.items():
+            x *= np.float32(min(1.0, 1.0 / max(size, 1e-9)))
+            first[k] += np.float32(0.1) * (x - first[k])
+            second[k] += np.float32(0.01) * (x * x - second[k])
+            w[k] -= np.float32(pace) * first[k] / (np.sqrt(second[k]) + np.float32(1e-6))
     return w
 
 

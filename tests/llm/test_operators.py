@@ -206,3 +206,13 @@ def test_likelihood_beats_counts_and_adds_up(spark, docs):
     assert sum(r["score"] for r in got if r["held_out"]) > sum(r["base_score"] for r in got if r["held_out"])
     odd = {r["doc_id"]: r for r in likelihood.score_documents(numbered(docs), fold(5) != 1).collect()}
     assert odd[0]["n_tokens"] == odd[1]["n_tokens"] == 1 and all(r["score"] < 0 for r in odd.values())
+
+
+def test_likelihood_learns_from_every_training_document(spark):
+    """Made-up texts; the last fifth of the ids in hash order holds words of its own."""
+    order = F.xxhash64("doc_id", F.lit(0))
+    ids = [r["doc_id"] for r in spark.range(5000).withColumnRenamed("id", "doc_id").orderBy(order).collect()]
+    texts = spark.createDataFrame([(i, "left right " * 20 if at >= 4000 else "up down " * 20) for at, i in enumerate(ids)], "doc_id bigint, text string")
+    late = set(ids[4000:])
+    got = [r for r in likelihood.score_documents(numbered(texts), fold(5) != 1).collect() if r["held_out"] and r["doc_id"] in late]
+    assert got and all(r["score"] > r["base_score"] / 2 for r in got)
