@@ -118,7 +118,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """``docs`` without the texts that have no language: null ones and those without a letter."""
-    names, weights = learn(docs, fold(4) != 2)
+    names, weights = learn(docs, F.lit(True))
+    if not names:  # without labels, a text still has a language if it has a letter
+        names, weights = ["any"], np.zeros((BUCKETS, 1), dtype=np.float32)
     own = {c: f"_own_{c}" for c in ("lang_pred", "score") if c in docs.columns}
     kept = predict(docs.withColumnsRenamed(own), names, weights).where(F.col("lang_pred") != UNKNOWN).drop("lang_pred", "score")
     return kept.withColumnsRenamed({held: c for c, held in own.items()}).select(*docs.columns)

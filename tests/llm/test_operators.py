@@ -154,6 +154,15 @@ def test_kept_languages_leave_columns_alone(docs):
     assert {0, 1, 2, 3}.isdisjoint(r["doc_id"] for r in kept.collect())
 
 
+def test_texts_are_kept_without_labels_or_with_few(docs):
+    wordless = {0, 1, 2, 3}
+    expected = sorted(i for i in [*range(len(TEXTS)), 11] if i not in wordless)
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    one_fold = docs.withColumn("lang", F.when(fold(4) == 2, "xx"))
+    for some in (unlabelled, one_fold):
+        assert sorted(r["doc_id"] for r in language.keep_known_languages(some).collect()) == expected
+
+
 def test_grammar_weakens_denied_and_reported_insults():
     score = toxicity.Scorer({"idiot": 1.0})
     plain = score("an idiot indeed")
