@@ -37,6 +37,14 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TRIGGER = re.compile(r"[0-9@]")
 WORD = re.compile(r"\S+")
 PHONE_SHAPE = re.compile(r"\+?[ ().0-9-]+")
+#: Numbers without a country code, in groups parted by blanks or dots.  Dates, versions and amounts like 612.345.678 group otherwise.
+LOCAL_PHONE = re.compile(
+    r"0[0-9]([ .])[0-9]{2}(?:\1[0-9]{2}){3}"  # 06 12 34 56 78
+    r"|0[0-9]{2,4}[ .][0-9]{5,8}"  # 030 12345678
+    r"|0[0-9]{2,4}([ .])[0-9]{2,4}(?:\2[0-9]{2,4}){1,3}"  # 030 1234 5678
+    r"|[2-9][0-9]{2}([ .])[0-9]{3}\3[0-9]{4}"  # 555.123.4567
+    r"|[6-9][0-9]{2} [0-9]{3} [0-9]{3}|[6-9][0-9]{2}(?: [0-9]{2}){3}|[6-9][0-9] [0-9]{3}(?: [0-9]{2}){2}"  # 612 345 678, 612 34 56 78, 91 234 56 78
+)
 #: Punctuation that may stand around a span without belonging to it.
 AROUND = ".,;:!?\"'<>[]{}|"
 #: Words that announce a kind.
@@ -123,7 +131,7 @@ def possible(part: str) -> list[bool]:
         "@" in part and " " not in part,
         len(pieces) == 4 and all(p.isdigit() and p.isascii() for p in pieces) and address(pieces),
         plain and 13 <= len(digits) <= 19 and luhn(digits),
-        plain and 9 <= len(digits) <= 15 and (part[0] == "+" or "(" in part or part.count("-") == 2 and len(part.split("-")[0]) < 4),
+        plain and 9 <= len(digits) <= 15 and (part[0] == "+" or "(" in part or part.count("-") == 2 and len(part.split("-")[0]) < 4 or bool(LOCAL_PHONE.fullmatch(part))),
     ]
 
 
@@ -153,6 +161,7 @@ def features(part: str) -> list[int]:
         16: "-" in part and not letters,
         21: any(c in part for c in ":/=_#"),
         22: 9 <= n <= 15 and not letters and not dotted and n < len(part) - ("+" in part),
+        23: bool(LOCAL_PHONE.fullmatch(part)),
     }
     return [k for k, holds in checks.items() if holds]
 
@@ -168,6 +177,7 @@ def train(texts: Iterable[str], epochs: int = 30, rate: float = 0.5) -> np.ndarr
                 cases.append((len(run), [(i, j, f, base.get((s, e))) for (i, j), (s, e, f) in found.items()]))
     weights = np.zeros((len(KINDS), FEATURES))
     weights[:, 0] = -2.0
+    weights[3, 23] = 2.0  # the base spans all have a country code, so they cannot teach this one
     for epoch in range(epochs if cases else 0):
         gradient = -0.001 * len(cases) * weights
         for n, found in cases:

@@ -192,6 +192,16 @@ def test_personal_data_patterns_and_added_spans():
     assert not list(personal_data.decode("version 4.0 of 2024-01-02", weights))
 
 
+def test_local_phone_numbers_are_added_and_other_numbers_are_not():
+    """Made-up numbers."""
+    weights = personal_data.train([f"word +1 (456) 555-2{i} word u{i}@mail.example word 4.{i} word {i} word" for i in range(200, 400)])
+    for number in ("06 12 34 56 78", "030 12345678", "030 1234 5678", "555.123.4567", "612 345 678", "91 234 56 78"):
+        text = f"then {number}, or later"
+        assert [(personal_data.KINDS[k], text[s:e]) for k, s, e in personal_data.decode(text, weights)] == [("phone", number)]
+    for other in ("2024-01-02 12:30", "01.02.2024 10", "01 02 2024 12", "version 10.0.19041.1234", "1234567890", "0612345678901", "612.345.678", "1 234 567 890"):
+        assert not list(personal_data.decode(f"then {other}, or later", weights))
+
+
 def test_personal_data_of_odd_rows(docs, none):
     weights = personal_data.train([])
     assert personal_data.find(docs, weights).count() == len(TEXTS) + 1
