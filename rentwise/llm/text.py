@@ -1,9 +1,9 @@
 """Words of whole texts as 64-bit keys, computed for Arrow batches.
 
 A word is a maximal run of bytes outside ``[\\x20\\x09-\\x0D]`` of the UTF-8
-text, with A-Z lower-cased.  Words are hashed where they lie in the batch's
-buffer, so no Python object is made per word.  Two different words share a key
-with a chance of about 2**-64 per pair.
+text, with A-Z lower-cased unless a caller passes ``AS_WRITTEN``.  Words are
+hashed where they lie in the batch's buffer, so no Python object is made per
+word.  Two different words share a key with a chance of about 2**-64 per pair.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 18
 _rng = np.random.default_rng(20240229)
-_BYTE_VALUES = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE_VALUES[ord("A") : ord("Z") + 1] = _BYTE_VALUES[ord("a") : ord("z") + 1]
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_BYTE_VALUES[IS_SPACE] = 0
+# Values of the bytes of a word as it stands, and with A-Z taken as a-z.
+AS_WRITTEN = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+AS_WRITTEN[IS_SPACE] = 0
+_BYTE_VALUES = AS_WRITTEN.copy()
+_BYTE_VALUES[ord("A") : ord("Z") + 1] = _BYTE_VALUES[ord("a") : ord("z") + 1]
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -71,7 +73,9 @@ def _cuts(data: np.ndarray, bounds: np.ndarray) -> list[int]:
     return cuts if cuts[-1] == len(data) and len(cuts) > 1 else [*cuts, len(data)]
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def word_spans(
+    data: np.ndarray, bounds: np.ndarray, values: np.ndarray = _BYTE_VALUES
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(keys, starts, ends) of the words of successive pieces of the buffer."""
     cuts = _cuts(data, bounds)
     for a, b in zip(cuts, cuts[1:]):
@@ -94,8 +98,8 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarra
         place[starts[0] :] -= np.repeat(starts, np.diff(np.append(starts, b - a)))
         place[: starts[0]] = 0
         np.minimum(place, np.repeat(np.append(0, ends - starts), np.diff(np.concatenate(([0], starts, [b - a])))), out=place)
-        values = _BYTE_VALUES[part] * _powers(int((ends - starts).max()) + 1)[place]
-        yield mix(np.add.reduceat(values, starts)), starts + a, ends + a
+        coded = values[part] * _powers(int((ends - starts).max()) + 1)[place]
+        yield mix(np.add.reduceat(coded, starts)), starts + a, ends + a
 
 
 def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
