@@ -50,14 +50,6 @@ def current_rows(df: DataFrame, name: str, keep: list[str] | None = None) -> Dat
     return latest_per_key(df, list(spec.key), spec.version, keep)
 
 
-def _pair_columns(name: str) -> list[str]:
-    if name == "film_category":
-        return ["film_id", "category_id"]
-    if name == "film_actor":
-        return ["actor_id", "film_id"]
-    return list(registry.table(name).key)
-
-
 def link_pairs(df: DataFrame, name: str) -> DataFrame:
     """Distinct pairs of a link table, without their timestamps."""
-    return df.select(*_pair_columns(name)).distinct()
+    return df.select(*registry.table(name).identity).distinct()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rentwise import registry
 from rentwise.operators import facts as fx
 from rentwise.operators import quality
-from rentwise.operators.current import latest_per_key
+from rentwise.operators.merge import branch, replace_by_current
 from rentwise.plans.sql_common import with_current
 from rentwise.session import run_folder
 from rentwise.sources import lake as lake_io
@@ -48,14 +48,15 @@ def orphan_rentals(spark: SparkSession, lake: str) -> DataFrame:
     return quality.orphan_rentals(t["rental"], t["inventory"], t["film"], t["film_category"], t["category"])
 
 
-def merge_versions(spark: SparkSession, lake: str, name: str, target_lake: str) -> DataFrame:
-    """Write the current state of table ``name`` (newest row per key) to ``target_lake``.
+def merge_versions(spark: SparkSession, lake: str, name: str, into: str | None = None) -> DataFrame:
+    """Replace table ``name`` by its current state (newest row per key) and return it.
 
-    The merge is idempotent: merging its own output changes nothing.
+    By default the lake's own table is replaced.  With ``into``, a new lake in that
+    folder gets the new table, and ``lake`` stays as it is.  Merging again changes nothing.
     """
-    spec = registry.table(name)
-    merged = latest_per_key(lake_io.read_table(spark, lake, name), list(spec.key), spec.version or "last_update")
-    return lake_io.materialize(merged, f"{target_lake}/{name}")
+    target = branch(spark, lake, into) if into else lake
+    replace_by_current(spark, target, [name])
+    return lake_io.read_table(spark, target, name)
 
 
 def _merge_job(name: str):

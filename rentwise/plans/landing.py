@@ -1,26 +1,36 @@
 """Landing jobs: stream the message log into the lake, then read what landed.
 
 Every job takes a session and a lake folder holding the message log
-(``topic_messages.parquet``) and lands into a new run folder under the
-shared checkpoint folder: ``<run>/lake`` for tables, ``<run>/quarantine``
-for rejected records and ``<run>/checkpoint`` for stream progress.
+(``topic_messages.parquet``).  Two more settings say where it works:
+
+* ``into``: the lake that receives the rows, which may be the given lake itself.  By
+  default it is a new one in the work folder, and the given lake stays as it is.
+* ``work``: the folder of stream progress (``checkpoint``) and rejected records
+  (``quarantine``).  A job that gets the same folder again resumes where it stopped
+  and lands nothing twice.  By default it is a new folder under the shared
+  checkpoint folder.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentwise import registry
 from rentwise.functions import codec, stamps
-from rentwise.operators.current import latest_per_key
 from rentwise.operators.facts import FACT_COLUMNS, CurrentTables, copy_categories, load_current
+from rentwise.operators.merge import branch, has_key, replace_by_current, upsert
 from rentwise.plans import recommend
 from rentwise.plans.sql_common import current_rows_cte, decoded_sql, facts_cte, landed_sql, with_current
 from rentwise.session import run_folder
 from rentwise.sources import lake as lake_io
-from rentwise.sources.jdbc import JdbcTable
 from rentwise.sources import topics as topic_io
+from rentwise.sources.files import has_data
+from rentwise.sources.jdbc import JdbcTable
+from rentwise.sources.keyed_store import KeyedStoreTable
+from rentwise.sources.versions import TableFiles, read_state
 from rentwise.streaming import ingest as ing
 from rentwise.streaming import stateful
 
@@ -28,23 +38,24 @@ RENTAL = registry.table("rental")
 
 
 def land_topics(
-    spark: SparkSession, lake: str, topics: list[str] | None, job: str, **kwargs
-) -> str:
-    """Land ``topics`` of the lake's message log into a new run folder; returns it."""
-    run = run_folder(spark, job)
-    ing.ingest(spark, topic_io.log_path(lake), f"{run}/lake", run, topics, **kwargs)
-    return run
+    spark: SparkSession, lake: str, topics: list[str] | None, job: str, into: str | None = None, work: str | None = None, **kwargs
+) -> tuple[str, str]:
+    """Land ``topics`` of the lake's message log; returns the lake they went to and the work folder."""
+    work = work or run_folder(spark, job)
+    into = into or f"{work}/lake"
+    ing.ingest(spark, topic_io.log_path(lake), into, work, topics, **kwargs)
+    return into, work
 
 
-def land_topic(spark: SparkSession, lake: str, topic: str) -> DataFrame:
-    """Land one topic and return the typed rows appended to its lake table."""
-    run = land_topics(spark, lake, [topic], f"land-{topic}")
-    return lake_io.read_table(spark, f"{run}/lake", topic)
+def land_topic(spark: SparkSession, lake: str, topic: str, **where) -> DataFrame:
+    """Land one topic and return the rows of its table in the receiving lake."""
+    into, _ = land_topics(spark, lake, [topic], f"land-{topic}", **where)
+    return lake_io.read_table(spark, into, topic)
 
 
 def _land_job(topic: str):
-    def job(spark: SparkSession, lake: str) -> DataFrame:
-        return land_topic(spark, lake, topic)
+    def job(spark: SparkSession, lake: str, **where: str) -> DataFrame:
+        return land_topic(spark, lake, topic, **where)
 
     job.__name__ = f"land_{topic}_topic"
     job.__doc__ = f"Land the {topic} topic of the message log as typed {topic} rows."
@@ -60,32 +71,37 @@ land_film_actor_topic = _land_job("film_actor")
 land_film_category_topic = _land_job("film_category")
 
 
-def ingest_all_topics(spark: SparkSession, lake: str) -> DataFrame:
+def ingest_all_topics(spark: SparkSession, lake: str, **where: str) -> DataFrame:
     """Land all seven topics through one subscription; landed and rejected per topic."""
-    run = land_topics(spark, lake, None, "ingest-all")
-    return ing.landed_counts(spark, f"{run}/lake", f"{run}/quarantine")
+    into, work = land_topics(spark, lake, None, "ingest-all", **where)
+    return ing.landed_counts(spark, into, f"{work}/quarantine")
 
 
-def continuous_rental_ingest(spark: SparkSession, lake: str, interval: str = "15 seconds") -> DataFrame:
+def continuous_rental_ingest(spark: SparkSession, lake: str, interval: str = "15 seconds", **where: str) -> DataFrame:
     """Ingest the rental topic in processing-time micro-batches until the log is drained."""
-    run = land_topics(spark, lake, ["rental"], "continuous-rental", trigger=interval)
-    return lake_io.read_table(spark, f"{run}/lake", "rental")
+    into, _ = land_topics(spark, lake, ["rental"], "continuous-rental", trigger=interval, **where)
+    return lake_io.read_table(spark, into, "rental")
 
 
-def land_rental_topic_with_uuid(spark: SparkSession, lake: str) -> DataFrame:
-    """Land rentals with a leading UUID key, as the wide-column store keys its tables.
+def land_rental_topic_with_uuid(
+    spark: SparkSession, lake: str, store: KeyedStoreTable | None = None, work: str | None = None
+) -> DataFrame:
+    """Land rentals into a table of the wide-column store, with a leading UUID key.
 
     The UUID derives from the record's log position, so a replayed batch
-    writes the same keys and an upsert store keeps one copy.
+    writes the same keys and the store keeps one copy.  Without ``store`` the
+    table is a folder beside the stream's progress.
     """
+    work = work or run_folder(spark, "land-rental-uuid")
+    table = store or KeyedStoreTable("rentals", "rental", fmt="parquet", path=f"{work}/store/rental")
 
     def keyed(rows: DataFrame) -> DataFrame:
-        return rows.select(
-            stamps.record_uuid("topic", "partition", "offset").alias("uuid"), *RENTAL.names, "topic", "partition", "offset", "value"
-        )
+        position = ing.QUARANTINE_KEY
+        return rows.select(stamps.record_uuid(*position).alias("uuid"), *RENTAL.names, *position, "value")
 
-    run = land_topics(spark, lake, ["rental"], "land-rental-uuid", transform={"rental": keyed})
-    return spark.read.parquet(f"{run}/lake/rental").select("uuid", *RENTAL.names)
+    land_topics(spark, lake, ["rental"], "land-rental-uuid", work=work, transform={"rental": keyed}, writers={"rental": table.write_batch})
+    columns = ", ".join(f"{name} {kind.simpleString()}" for name, kind in RENTAL.columns)
+    return table.read(spark, f"uuid string, {columns}")
 
 
 def land_rental_topic_database(spark: SparkSession, lake: str, table: JdbcTable) -> DataFrame:
@@ -101,40 +117,82 @@ def land_rental_topic_database(spark: SparkSession, lake: str, table: JdbcTable)
     return lake_io.conform_columns(table.read(spark), "rental")
 
 
-def recommendations_from_messages(spark: SparkSession, lake: str, k: int = 3) -> DataFrame:
+def own_lake(spark: SparkSession, lake: str, work: str) -> str:
+    """A lake in the work folder that starts with the rows of ``lake``; made once, then kept."""
+    target = f"{work}/lake"
+    return target if read_state(spark, target) else branch(spark, lake, target)
+
+
+def recommendations_from_messages(
+    spark: SparkSession, lake: str, k: int = 3, into: str | None = None, work: str | None = None
+) -> DataFrame:
     """Land the whole message log, then rebuild the recommendations over lake plus landed rows.
 
-    The result replaces the recommendation table of the run's own lake
-    (``<run>/warehouse``), beside the tables it was computed from.
+    The result replaces the recommendation table beside the stream's progress.
     """
-    run = land_topics(spark, lake, None, "reco-from-messages")
-    analysis = recommend.RentalAnalysis.from_lake(spark, [lake, f"{run}/lake"])
-    stored = lake_io.materialize(analysis.recommendations(k), f"{run}/warehouse/{recommend.RESULT_TABLE}")
+    work = work or run_folder(spark, "reco-from-messages")
+    into = into or own_lake(spark, lake, work)
+    land_topics(spark, lake, None, "reco-from-messages", into, work)
+    analysis = recommend.RentalAnalysis.from_lake(spark, into)
+    stored = lake_io.materialize(analysis.recommendations(k), f"{work}/warehouse/{recommend.RESULT_TABLE}")
     analysis.release(spark)
     return stored
 
 
-def _merged(spark: SparkSession, lake: str, name: str, topic_run: str) -> DataFrame:
-    spec = registry.table(name)
-    candidates = lake_io.read_union(spark, [lake, f"{topic_run}/lake"], name)
-    merged = latest_per_key(candidates.where(F.col(spec.key[0]).isNotNull()), list(spec.key), spec.version)
-    return lake_io.materialize(merged, f"{topic_run}/merged/{name}")
+def upsert_topic(spark: SparkSession, lake: str, topic: str, into: str | None = None, work: str | None = None) -> DataFrame:
+    """Merge the records of a topic into its lake table batch by batch, newest version winning.
 
+    Each batch rewrites only the parts of the table that hold its keys.
+    """
+    work = work or run_folder(spark, f"upsert-{topic}")
+    into = into or own_lake(spark, lake, work)
+    replace_by_current(spark, into, [topic])
+    land_topics(spark, lake, [topic], f"upsert-{topic}", into, work, writers={topic: partial(upsert, lake=into, name=topic)})
+    return lake_io.read_table(spark, into, topic)
 
-def upsert_film_topic(spark: SparkSession, lake: str) -> DataFrame:
-    """Merge film records from the log into the lake film table, newest version winning.
 
-    Streamed records land as batch partitions (merge on read); the merged
-    table is then written as a new snapshot.
-    """
-    run = land_topics(spark, lake, ["film"], "upsert-film")
-    return _merged(spark, lake, "film", run)
+def upsert_film_topic(spark: SparkSession, lake: str, **where: str) -> DataFrame:
+    """Merge film records from the log into the lake film table, newest version winning."""
+    return upsert_topic(spark, lake, "film", **where)
 
 
-def stream_upsert_rentals(spark: SparkSession, lake: str) -> DataFrame:
+def stream_upsert_rentals(spark: SparkSession, lake: str, **where: str) -> DataFrame:
     """Merge the rental stream into the lake rental table by key, newest version winning."""
-    run = land_topics(spark, lake, ["rental"], "upsert-rental")
-    return _merged(spark, lake, "rental", run)
+    return upsert_topic(spark, lake, "rental", **where)
+
+
+def _loose_counts(spark: SparkSession, lake: str, name: str, load: int) -> tuple[int, int, int]:
+    """Rows of a table that no merge has seen: those of other loads, those of load ``load``, and those without a key."""
+    files = lake_io.table_files(spark, lake, name)
+    loose = lake_io.read_files(spark, name, TableFiles("", files.loose)).select("*", F.lit(None).cast("bigint").alias("batch_id"))
+    if has_data(spark, files.landing):
+        batches = spark.read.schema(f"{', '.join(f'{n} {t.simpleString()}' for n, t in registry.table(name).columns)}, batch_id bigint")
+        loose = loose.unionByName(batches.parquet(files.landing))
+    own = F.coalesce(F.shiftright("batch_id", 32) == load, F.lit(False))
+    return tuple(loose.agg(F.count_if(~own), F.count_if(own), F.count_if(~has_key(name))).first())
+
+
+def refresh_lake_from_log(spark: SparkSession, lake: str, into: str | None = None, work: str | None = None) -> DataFrame:
+    """Land the message log in a filled lake, then replace every table by its current state.
+
+    Rows land beside those the lake holds.  Then all seven tables switch at
+    once to one row per key, the newest version; rows without a key are kept
+    apart.  A run that stopped before the switch is completed by the next one with
+    the same ``into`` and ``work``, and reports the records of both.  A further
+    run lands nothing and leaves the tables as they are.
+
+    Returns per table the rows stored before, the records landed, the rows set
+    aside and the rows of the new table.
+    """
+    work = work or run_folder(spark, "refresh-lake")
+    into = into or own_lake(spark, lake, work)
+    land_topics(spark, lake, None, "refresh-lake", into, work)
+    load = ing.load_number(spark, f"{work}/checkpoint")
+    names = list(registry.TOPICS)
+    before = {n: (lake_io.table_files(spark, into, n).split_rows, *_loose_counts(spark, into, n, load)) for n in names}
+    replace_by_current(spark, into, names)
+    report = [(n, split + other, own, aside, lake_io.table_files(spark, into, n).split_rows) for n, (split, other, own, aside) in before.items()]
+    return spark.createDataFrame(report, "table_name string, stored bigint, landed bigint, set_aside bigint, current_rows bigint")
 
 
 # -- stateful operators on the rental stream ---------------------------------

@@ -46,6 +46,11 @@ class Table:
     def text_limit(self, column: str) -> int:
         return LONG_TEXT_LIMIT if column in LONG_TEXT_COLUMNS else TEXT_LIMIT
 
+    @property
+    def identity(self) -> tuple[str, ...]:
+        """Columns that tell one current row from another: the key, or both ids of a link table."""
+        return self.key if self.version else tuple(c for c in self.names if c != "last_update")
+
     @property
     def input_fields(self) -> list[str]:
         """Every field name the decoder reads: columns first, then aliases."""

@@ -2,8 +2,10 @@
 
 A lake folder holds each table as ``<name>.parquet`` (a bulk-loaded
 table, file or folder), as ``<name>/`` partitioned by ``batch_id`` (a table
-that a stream appends to, one partition per micro-batch), or as both.  Readers see both
-the same way: the registry's columns in the registry's types.
+that a stream appends to, one partition per micro-batch), or as both.  Once a
+table was replaced by its current state, :mod:`rentwise.sources.versions` says where
+its rows lie.  Readers see all of these the same way: the registry's columns in the
+registry's types.
 """
 
 from __future__ import annotations
@@ -15,38 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentwise import registry
+from rentwise.sources.files import fs_path, has_data, is_file, list_names, path_exists
+from rentwise.sources.versions import TableFiles, read_state
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop file system."""
-    fs, hpath = _fs_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def is_file(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_path(spark, path)
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
-
-
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the entries of a folder, or an empty list if it is missing."""
-    fs, hpath = _fs_path(spark, folder)
-    if not fs.exists(hpath):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
-
-
-def table_paths(spark: SparkSession, lake: str, name: str) -> list[str]:
-    """Where the rows of table ``name`` lie in ``lake``: what was loaded in bulk, and what streams have added."""
+def table_files(spark: SparkSession, lake: str, name: str) -> TableFiles:
+    """Where the rows of table ``name`` lie in ``lake``."""
     registry.table(name)
-    return [path for path in (f"{lake}/{name}.parquet", f"{lake}/{name}") if path_exists(spark, path)]
+    kept = read_state(spark, lake).get(name)
+    if kept:
+        return kept
+    bulk = f"{lake}/{name}.parquet"
+    return TableFiles(landing=f"{lake}/{name}", loose=(bulk,) if path_exists(spark, bulk) else ())
 
 
 def conform_columns(df: DataFrame, name: str) -> DataFrame:
@@ -58,32 +40,22 @@ def conform_columns(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def has_data(spark: SparkSession, path: str) -> bool:
-    """Whether a table path holds any visible file (``_`` and ``.`` names are hidden)."""
-    fs, hpath = _fs_path(spark, path)
-    if not fs.exists(hpath):
-        return False
-    if fs.getFileStatus(hpath).isFile():
-        return True
-    files = fs.listFiles(hpath, True)
-    while files.hasNext():
-        p = files.next().getPath()
-        rel = p.toString()[len(hpath.toString()) :]
-        if not any(part.startswith(("_", ".")) for part in rel.split("/") if part):
-            return True
-    return False
-
-
-def read_table(spark: SparkSession, lake: str, name: str) -> DataFrame:
-    """Read one lake table in its registry schema; a missing or empty table
-    reads as empty.  The schema is given, not inferred, so no file footers are
-    read to plan the scan."""
+def read_files(spark: SparkSession, name: str, files: TableFiles) -> DataFrame:
+    """The rows of table ``name`` in ``files``.  The schema is given, not inferred,
+    so no file footers are read to plan the scan."""
     spec = registry.table(name)
-    held = [path for path in table_paths(spark, lake, name) if has_data(spark, path)]
+    held = [[path] for path in (*files.loose, files.landing) if path and has_data(spark, path)]
+    if parts := [part.path for part in files.parts if part.rows]:
+        held.append(parts)
     if not held:
         return spark.createDataFrame([], spec.schema)
-    parts = [conform_columns(spark.read.schema(spec.schema).parquet(path), name) for path in held]
-    return reduce(DataFrame.unionByName, parts)
+    frames = [conform_columns(spark.read.schema(spec.schema).parquet(*paths), name) for paths in held]
+    return reduce(DataFrame.unionByName, frames)
+
+
+def read_table(spark: SparkSession, lake: str, name: str) -> DataFrame:
+    """Read one lake table in its registry schema; a missing or empty table reads as empty."""
+    return read_files(spark, name, table_files(spark, lake, name))
 
 
 def read_tables(spark: SparkSession, lake: str, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -107,8 +79,9 @@ def create_lake_tables(spark: SparkSession, lake: str, names: Iterable[str] | No
     streams then add one partition per micro-batch.
     """
     for name in names or registry.TOPICS:
-        if not table_paths(spark, lake, name):
-            fs, hpath = _fs_path(spark, f"{lake}/{name}")
+        files = table_files(spark, lake, name)
+        if not files.loose and not files.parts and not path_exists(spark, files.landing):
+            fs, hpath = fs_path(spark, files.landing)
             fs.mkdirs(hpath)
 
 
@@ -159,7 +132,7 @@ def stage(df: DataFrame, name: str, made: list[str] | None = None) -> DataFrame:
 def remove_made(spark: SparkSession, made: list[str]) -> None:
     """Delete staged folders this process created (and only those), emptying ``made``."""
     while made:
-        fs, hpath = _fs_path(spark, made.pop())
+        fs, hpath = fs_path(spark, made.pop())
         fs.delete(hpath, True)
 
 

@@ -23,6 +23,7 @@ processes the failed batch again.
 from __future__ import annotations
 
 import hashlib
+import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import partial, reduce
@@ -35,6 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rentwise.functions import codec
 from rentwise.sources import lake as lake_io
 from rentwise.sources import topics as topic_io
+from rentwise.sources.files import read_text
 
 QUARANTINE_KEY = ["topic", "partition", "offset"]
 
@@ -51,13 +53,16 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, partition_by:
     )
 
 
-def load_number(checkpoint: str) -> int:
+def load_number(spark: SparkSession, checkpoint: str) -> int:
     """A 31-bit number of the query that keeps its progress in ``checkpoint``.
 
     Every query counts its batches from 0, so tables that several queries write
-    need both numbers to tell a repeated batch from another query's.
+    need both numbers to tell a repeated batch from another query's.  The number
+    comes from the id that Spark keeps in the checkpoint, so it stays the same
+    after a restart, however the folder's path is written.
     """
-    return int.from_bytes(hashlib.sha256(checkpoint.rstrip("/").encode()).digest()[:4]) >> 1
+    query_id = json.loads(read_text(spark, f"{checkpoint}/metadata"))["id"]
+    return int.from_bytes(hashlib.sha256(query_id.encode()).digest()[:4]) >> 1
 
 
 @dataclass
@@ -76,13 +81,14 @@ class LakeSink:
     # Optional per-topic table writers (for example a JDBC table); the
     # default writes the lake's batch partition.
     writers: dict = field(default_factory=dict)
-    # Tells this query's batches from those of other queries into the same tables.
-    load: int = 0
+    # Folder of the query's progress; its number tells this query's batches from those of others.
+    checkpoint: str | None = None
     # Whether times in messages may have fractional seconds, as those of published lake tables do.
     fractions: bool = False
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch_id += self.load << 32
+        if self.checkpoint:
+            batch_id += load_number(batch.sparkSession, self.checkpoint) << 32
         # The batch is read from its source once (cached), and each topic's
         # records are decoded once: the decoded frame feeds both the table
         # write and the quarantine.  The writes are independent Spark jobs,
@@ -101,7 +107,7 @@ class LakeSink:
                 if topic in self.transform:
                     rows = self.transform[topic](rows)
                 rows = rows.drop(*QUARANTINE_KEY, "value")
-                writer = self.writers.get(topic) or partial(write_batch_partition, path=f"{self.lake}/{topic}")
+                writer = self.writers.get(topic) or partial(write_batch_partition, path=lake_io.table_files(spark, self.lake, topic).landing)
                 writes.append(partial(writer, rows, batch_id=batch_id))
                 rejects.append(codec.rejected(decoded).select(*QUARANTINE_KEY, "value", F.col("_reject").alias("reason")))
             quarantined = reduce(DataFrame.unionByName, rejects)
@@ -142,7 +148,7 @@ def start_ingest(
     source = topic_io.stream_log(
         spark, log, chosen, transport=transport, max_files_per_trigger=max_files_per_trigger, kafka_options=kafka_options
     )
-    sink = LakeSink(lake, quarantine, chosen, transform or {}, writers or {}, load_number(checkpoint), fractions)
+    sink = LakeSink(lake, quarantine, chosen, transform or {}, writers or {}, checkpoint, fractions)
     writer = source.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
@@ -216,8 +222,3 @@ def landed_counts(spark: SparkSession, lake: str, quarantine: str, topics: list[
             F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
         )
     )
-
-
-def read_landed(spark: SparkSession, lake: str, name: str) -> DataFrame:
-    """A landed table in registry columns (the batch partition column dropped)."""
-    return lake_io.read_table(spark, lake, name)
