@@ -35,10 +35,25 @@ REJECT_MALFORMED = "malformed"
 REJECT_CAST = "cast"
 
 
-def text_schema(spec: registry.Table) -> T.StructType:
-    """Every input field of ``spec`` as a string, plus the end mark."""
-    fields = [T.StructField(c, T.StringType(), True) for c in spec.input_fields]
-    return T.StructType(fields + [T.StructField(END, T.StringType(), True)])
+def text_schema(fields: list[str]) -> T.StructType:
+    """``fields`` as strings, plus the end mark."""
+    return T.StructType([T.StructField(c, T.StringType(), True) for c in [*fields, END]])
+
+
+def framed(value: Column) -> Column:
+    """A payload as the first of two array elements, the second being an end mark; null if it is empty or not UTF-8.
+
+    The JSON parser stops at the end of an object and ignores what follows it.
+    In the frame, text after the object breaks the array or moves the mark.
+    """
+    text = value.cast("string")
+    usable = value.isNotNull() & (F.length(value) > 0) & F.is_valid_utf8(text)
+    return F.when(usable, F.concat(F.lit("["), text, F.lit(f',{{"{END}":"1"}}]')))
+
+
+def is_whole(parsed: Column) -> Column:
+    """Whether a parsed frame held exactly one object."""
+    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, 0).isNotNull() & (F.get(parsed, 1)[END] == "1"), F.lit(False))
 
 
 def empty_to_null(c: Column) -> Column:
@@ -101,31 +116,22 @@ def parse_once(messages: DataFrame, keep: list[str], parsed: Column) -> DataFram
     return messages.select(*keep, F.inline(F.array(F.struct(parsed.alias("_p")))))
 
 
+def payload_texts(messages: DataFrame, fields: list[str], keep: list[str]) -> DataFrame:
+    """The payloads' ``fields`` as text, with ``_reject`` set where a payload is malformed."""
+    parsed = F.from_json(framed(F.col("value")), T.ArrayType(text_schema(fields)), {"mode": "PERMISSIVE"})
+    staged = parse_once(messages, keep, parsed)
+    payload = F.get("_p", 0)
+    return staged.select(*keep, *[payload[c].alias(c) for c in fields], F.when(~is_whole(F.col("_p")), F.lit(REJECT_MALFORMED)).alias("_reject"))
+
+
 def decode(messages: DataFrame, name: str, keep: list[str] | None = None, fractions: bool = False) -> DataFrame:
     """Decode message payloads of topic ``name`` into typed rows with ``_reject``.
 
     ``messages`` has a binary ``value`` column; ``keep`` names envelope
     columns to carry along.
-
-    The parser stops at the end of an object and ignores what follows it.  The
-    payload is therefore parsed as the first of two array elements, the second
-    being an end mark: text after the object breaks the array or moves the mark.
     """
-    spec = registry.table(name)
-    text = F.col("value").cast("string")
-    usable = F.col("value").isNotNull() & (F.length("value") > 0) & F.is_valid_utf8(text)
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{END}":"1"}}]'))
-    parsed = F.from_json(framed, T.ArrayType(text_schema(spec)), {"mode": "PERMISSIVE"})
-    staged = parse_once(messages, keep or [], F.when(usable, parsed))
-    payload, mark = F.get("_p", 0), F.get("_p", 1)
-    whole = (F.size("_p") == 2) & payload.isNotNull() & (mark[END] == "1")
-    malformed = ~F.coalesce(whole, F.lit(False))
-    flat = staged.select(
-        *(keep or []),
-        *[payload[c].alias(c) for c in spec.input_fields],
-        F.when(malformed, F.lit(REJECT_MALFORMED)).alias("_reject"),
-    )
-    return conform(flat, name, keep, fractions)
+    texts = payload_texts(messages, registry.table(name).input_fields, keep or [])
+    return conform(texts, name, keep, fractions)
 
 
 def valid(decoded: DataFrame) -> DataFrame:
@@ -148,23 +154,30 @@ def encode(df: DataFrame, columns: list[str] | None = None) -> Column:
 
 
 def is_json_object(value: Column) -> Column:
-    """Whether a binary payload is UTF-8 text holding a JSON object."""
-    text = value.cast("string")
-    return value.isNotNull() & (F.length(value) > 0) & F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull()
+    """Whether a binary payload is UTF-8 text holding exactly one JSON object."""
+    return is_whole(F.from_json(framed(value), "array<map<string,string>>"))
 
 
 def reject_reasons(messages: DataFrame, keep: list[str]) -> DataFrame:
-    """Classify records of all topics: ``reason`` is null for a valid record,
-    else ``malformed`` or ``cast``.
+    """Classify records of all topics: ``reason`` is null for a valid record, else ``malformed`` or ``cast``.
 
-    Each topic is decoded by its own branch, filtered on ``topic``: every
-    branch keeps a small expression that stays in generated code, and a log
-    stored by topic is read once per topic.
+    ``keep`` includes ``topic``.  Each payload is parsed once, with the fields of all topics.  A
+    field means the same in every table, so each typed field is checked once too, and
+    sets its bit if it fails; the topic then says which bits matter.
     """
-    parts = [
-        decode(messages.where(F.col("topic") == F.lit(name)), name, keep).select(
-            *keep, F.col("_reject").alias("reason")
-        )
-        for name in registry.TABLES
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    fields = list(dict.fromkeys(f for spec in registry.TABLES.values() for f in spec.input_fields))
+    checks: dict[tuple, int] = {}
+    matters = F.lit(0).cast("long")
+    for name, spec in registry.TABLES.items():
+        bits = 0
+        for column, dtype in spec.columns:
+            if not isinstance(dtype, T.StringType):
+                bits |= 1 << checks.setdefault(((column, *spec.aliases.get(column, ())), dtype), len(checks))
+        matters = F.when(F.col("topic") == name, F.lit(bits).cast("long")).otherwise(matters)
+    texts = payload_texts(messages, fields, keep)
+    failed = F.lit(0).cast("long")
+    for (names, dtype), bit in checks.items():
+        _, ok = typed(F.coalesce(*[empty_to_null(F.col(n)) for n in names]), dtype)
+        failed = failed + F.when(ok, F.lit(0).cast("long")).otherwise(F.lit(1 << bit).cast("long"))
+    reason = F.coalesce("_reject", F.when(failed.bitwiseAND(matters) != 0, F.lit(REJECT_CAST)))
+    return texts.select(*keep, reason.alias("reason"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentwise.operators import candidates as cand
@@ -28,8 +28,9 @@ RESULT_TABLE = "category_recommendations_ranked"
 class RentalAnalysis:
     """Lazily built steps of the recommendation analysis over current tables."""
 
-    def __init__(self, tables: fx.CurrentTables):
+    def __init__(self, tables: fx.CurrentTables, only: Column | None = None):
         self.tables = tables
+        self.only = only  # a condition on facts; the others are unknown to every step
         self.staged: list[str] = []
 
     def release(self, spark: SparkSession) -> None:
@@ -43,7 +44,8 @@ class RentalAnalysis:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return fx.joint_facts(self.tables)
+        facts = fx.joint_facts(self.tables)
+        return facts if self.only is None else facts.where(self.only)
 
     @cached_property
     def customer_films(self) -> DataFrame:
@@ -196,6 +198,23 @@ def top_two_category_recommendations(spark: SparkSession, lake: str, k: int = 3)
     return RentalAnalysis.from_lake(spark, lake).recommendations(k, top_categories=2)
 
 
+def recommendation_backtest(spark: SparkSession, lake: str, cutoff: str = "2024-10-01 00:00:00", k: int = 3) -> DataFrame:
+    """Recommend from the rentals before ``cutoff``, and count which of the films the customers rented afterwards.
+
+    One row per category rank and recommendation rank.  Category ranks, popularity and
+    exclusions know nothing of later rentals.  Rentals without a date are neither earlier nor
+    later, and recommendations to the null customer are left out.
+    """
+    tables = fx.load_current(spark, lake, keep=fx.FACT_COLUMNS)
+    at = F.lit(cutoff).cast("timestamp_ntz")
+    before = RentalAnalysis(tables, F.col("rental_date") < at).recommendations(k).where("customer_id is not null")
+    later = fx.joint_facts(tables).where(F.col("rental_date") >= at).select("customer_id", "film_id", F.lit(1).alias("hit")).distinct()
+    judged = before.join(later, ["customer_id", "film_id"], "left")
+    return judged.groupBy(F.col("category_rank").cast("long").alias("category_rank"), F.col("reco_rank").cast("long").alias("reco_rank")).agg(
+        F.count(F.lit(1)).alias("recommended"), F.count("hit").alias("hits"), (F.count("hit") / F.count(F.lit(1))).alias("hit_rate")
+    )
+
+
 # -- the same results in plain SQL -------------------------------------------
 
 COMPLETE_JOINT_DATASET_SQL = over_facts("SELECT * FROM facts")
