@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentwise.plans.recommend import recommendations
-from rentwise.plans.sql_common import over_facts
 
 BAR_CHART_ROW_LIMIT = 10000
 PREVIEW_ROWS = 10
@@ -85,22 +84,3 @@ def category_rank_chart(spark: SparkSession, lake: str) -> DataFrame:
 def recommendations_preview(spark: SparkSession, lake: str) -> DataFrame:
     """Ten rows of the recommendation result, for a quick look."""
     return preview_of(recommendations(spark, lake))
-
-
-# -- the same results in plain SQL -------------------------------------------
-
-CATEGORY_SHARE_CHART_SQL = over_facts(
-    """SELECT category_name, sum(category_rank)::BIGINT AS sum_category_rank,
-       100.0 * sum(category_rank) / (SELECT sum(category_rank) FROM category_recommendations_ranked) AS share
-FROM category_recommendations_ranked GROUP BY category_name"""
-)
-CATEGORY_RANK_CHART_SQL = over_facts(
-    """SELECT category_rank, sum(category_rank)::BIGINT AS sum_category_rank,
-       sum(rental_counts)::BIGINT AS sum_rental_counts
-FROM category_recommendations_ranked GROUP BY category_rank
-ORDER BY sum_rental_counts DESC, category_rank ASC LIMIT 10000"""
-)
-RECOMMENDATIONS_PREVIEW_SQL = over_facts(
-    """SELECT * FROM category_recommendations_ranked
-ORDER BY customer_id ASC NULLS FIRST, category_rank, reco_rank, film_id LIMIT 10"""
-)

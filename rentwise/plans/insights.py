@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from rentwise.operators.joins import broadcast_if_small
 from rentwise.plans.recommend import RentalAnalysis
-from rentwise.plans.sql_common import over_facts
 
 
 PERCENTILE_COLUMNS = ("customer_id", "category_name", "rental_count", "percentile")
@@ -214,61 +213,3 @@ def customer_insight_report_of(analysis: RentalAnalysis, k: int = 3) -> DataFram
     return out.withColumn(
         "second_films", F.when(F.col("second_category").isNotNull(), F.col("_second_films"))
     ).drop("_second_films")
-
-
-# -- the same results in plain SQL -------------------------------------------
-
-TOTAL_COUNTS_SQL = over_facts(
-    "SELECT customer_id, sum(rental_count)::BIGINT AS total_count FROM category_counts GROUP BY customer_id"
-)
-AVERAGE_CATEGORY_COUNT_SQL = over_facts(
-    "SELECT category_name, avg(rental_count) AS average_rental_count FROM category_counts GROUP BY category_name"
-)
-_PERCENTILE_CTE = """, pct AS (
-    SELECT a.customer_id, a.category_name, a.rental_count,
-        ((100 * (SELECT count(*) FROM category_counts b
-                  WHERE b.category_name = a.category_name AND b.rental_count >= a.rental_count)
-          + (SELECT count(*) FROM category_counts b WHERE b.category_name = a.category_name) - 1)
-         // (SELECT count(*) FROM category_counts b WHERE b.category_name = a.category_name))::BIGINT
-         AS percentile
-    FROM category_counts a
-)"""
-TOP_CATEGORY_PERCENTILE_SQL = over_facts("SELECT * FROM pct", _PERCENTILE_CTE)
-_INSIGHT_CTES = (
-    _PERCENTILE_CTE
-    + """,
-top_insights AS (
-    SELECT r.customer_id, r.category_name, r.rental_count,
-           round(r.rental_count - (SELECT avg(rental_count) FROM category_counts c
-                                   WHERE c.category_name = r.category_name), 4) AS average_comparison,
-           p.percentile
-    FROM category_ranks r JOIN pct p ON p.customer_id IS NOT DISTINCT FROM r.customer_id
-                                     AND p.category_name = r.category_name
-    WHERE r.category_rank = 1
-),
-second_insights AS (
-    SELECT r.customer_id, r.category_name, r.rental_count,
-           round(100.0 * r.rental_count / (SELECT sum(rental_count) FROM category_counts c
-                                           WHERE c.customer_id IS NOT DISTINCT FROM r.customer_id), 4)
-               AS total_share
-    FROM category_ranks r WHERE r.category_rank = 2
-)"""
-)
-TOP_CATEGORY_INSIGHTS_SQL = over_facts("SELECT * FROM top_insights", _INSIGHT_CTES)
-SECOND_CATEGORY_INSIGHTS_SQL = over_facts("SELECT * FROM second_insights", _INSIGHT_CTES)
-CUSTOMER_INSIGHT_REPORT_SQL = over_facts(
-    """SELECT c.customer_id, t.category_name AS top_category, t.rental_count AS top_count,
-       t.average_comparison, t.percentile,
-       coalesce((SELECT list(x.film_id ORDER BY x.reco_rank, x.film_id) FROM category_recommendations_ranked x
-                 WHERE x.customer_id IS NOT DISTINCT FROM c.customer_id AND x.category_rank = 1), [])
-           AS top_films,
-       s.category_name AS second_category, s.rental_count AS second_count, s.total_share,
-       CASE WHEN s.category_name IS NOT NULL THEN
-           coalesce((SELECT list(x.film_id ORDER BY x.reco_rank, x.film_id) FROM category_recommendations_ranked x
-                     WHERE x.customer_id IS NOT DISTINCT FROM c.customer_id AND x.category_rank = 2), [])
-       END AS second_films
-FROM (SELECT DISTINCT customer_id FROM category_ranks) c
-LEFT JOIN top_insights t ON t.customer_id IS NOT DISTINCT FROM c.customer_id
-LEFT JOIN second_insights s ON s.customer_id IS NOT DISTINCT FROM c.customer_id""",
-    _INSIGHT_CTES,
-)

@@ -23,7 +23,7 @@ from rentwise.functions import codec, stamps
 from rentwise.operators.facts import FACT_COLUMNS, CurrentTables, copy_categories, load_current
 from rentwise.operators.merge import branch, has_key, replace_by_current, upsert
 from rentwise.plans import recommend
-from rentwise.plans.sql_common import current_rows_cte, decoded_sql, facts_cte, landed_sql, with_current
+from rentwise.plans.sql_common import current_rows_cte, decoded_sql, landed_sql, with_current
 from rentwise.session import run_folder
 from rentwise.sources import lake as lake_io
 from rentwise.sources import topics as topic_io
@@ -338,11 +338,6 @@ INGEST_ALL_TOPICS_SQL = "\nUNION ALL\n".join(
 STREAM_COUNT_BY_KEY_SQL = f"SELECT rental_id, count(*) AS records FROM {landed_sql('rental')} GROUP BY rental_id"
 UPSERT_FILM_TOPIC_SQL = _upsert_sql("film")
 STREAM_UPSERT_RENTALS_SQL = _upsert_sql("rental")
-RECOMMENDATIONS_FROM_MESSAGES_SQL = (
-    "WITH "
-    + facts_cte({t: _with_landed(t) for t in ("rental", "inventory", "film", "film_category", "category")})
-    + "\nSELECT * FROM category_recommendations_ranked"
-)
 _DISTINCT_RENTALS = f"(SELECT DISTINCT * FROM {landed_sql('rental')})"
 STREAM_DEDUP_BY_KEY_SQL = f"SELECT * FROM {_DISTINCT_RENTALS}"
 STREAM_FILM_POPULARITY_SQL = f"""WITH {with_current("inventory", keep=FACT_COLUMNS)}

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from rentwise.operators import candidates as cand
 from rentwise.operators import facts as fx
 from rentwise.operators import ranking
-from rentwise.plans.sql_common import over_facts
 from rentwise.session import checkpoint_root
 from rentwise.sources import lake as lake_io
 
@@ -213,27 +212,3 @@ def recommendation_backtest(spark: SparkSession, lake: str, cutoff: str = "2024-
     return judged.groupBy(F.col("category_rank").cast("long").alias("category_rank"), F.col("reco_rank").cast("long").alias("reco_rank")).agg(
         F.count(F.lit(1)).alias("recommended"), F.count("hit").alias("hits"), (F.count("hit") / F.count(F.lit(1))).alias("hit_rate")
     )
-
-
-# -- the same results in plain SQL -------------------------------------------
-
-COMPLETE_JOINT_DATASET_SQL = over_facts("SELECT * FROM facts")
-CATEGORY_COUNTS_SQL = over_facts("SELECT * FROM category_counts")
-CATEGORY_RANKS_SQL = over_facts("SELECT * FROM category_ranks")
-TOP_CATEGORIES_SQL = over_facts("SELECT * FROM category_ranks WHERE category_rank <= 2")
-FILM_COUNTS_SQL = over_facts("SELECT * FROM film_counts")
-TOP_FILMS_PER_CATEGORY_SQL = over_facts(
-    """SELECT * FROM (
-    SELECT category_name, film_id, title, rental_counts,
-           dense_rank() OVER (PARTITION BY category_name ORDER BY rental_counts DESC, title ASC NULLS LAST)
-               AS film_rank
-    FROM film_counts) WHERE film_rank <= 3"""
-)
-CATEGORY_FILM_EXCLUSIONS_SQL = over_facts("SELECT * FROM category_film_exclusions")
-CATEGORY_CANDIDATES_SQL = over_facts("SELECT * FROM category_candidates")
-UNWATCHED_CANDIDATES_SQL = over_facts("SELECT * FROM unwatched_candidates")
-RECOMMENDATION_RANKS_SQL = over_facts("SELECT * FROM recommendation_ranks")
-CATEGORY_RECOMMENDATIONS_RANKED_SQL = over_facts("SELECT * FROM category_recommendations_ranked")
-TOP_TWO_CATEGORY_RECOMMENDATIONS_SQL = over_facts(
-    "SELECT * FROM category_recommendations_ranked WHERE category_rank <= 2"
-)

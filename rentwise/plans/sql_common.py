@@ -1,9 +1,8 @@
 """SQL building blocks for the plain-SQL statements of the reports.
 
-Each report module keeps a SQL statement beside its Spark code that states the
-same result in the direct, unoptimised form (for example the full
-customer-by-film pairing that the Spark plan avoids).  The statements run on
-DuckDB over views named after the lake tables, and the tests compare the two.
+Several modules keep a SQL statement beside their Spark code that states the same
+result in the direct, unoptimised form.  The statements run on DuckDB over views
+named after the lake tables, and the tests compare the two.
 
 The current-row common table expressions are generated from the registry, so
 the column lists and the tie-break order are the same as in
@@ -13,7 +12,6 @@ the column lists and the tie-break order are the same as in
 from __future__ import annotations
 
 from rentwise import registry
-from rentwise.operators.facts import FACT_COLUMNS
 
 
 def current_rows_cte(name: str, source: str | None = None, keep: list[str] | None = None) -> str:
@@ -42,58 +40,6 @@ def with_current(*names: str, sources: dict[str, str] | None = None, keep: dict[
     return ",\n".join(current_rows_cte(n, (sources or {}).get(n), (keep or {}).get(n)) for n in names)
 
 
-def facts_cte(sources: dict[str, str] | None = None) -> str:
-    """The facts and recommendation CTEs, reading each base table from
-    ``sources`` (a table name or parenthesised query) where given."""
-    return (
-        with_current("rental", "inventory", "film", "film_category", "category", sources=sources, keep=FACT_COLUMNS)
-        + _FACTS_BODY
-    )
-
-
-# What each film can be rented as, the rentals matched with it, and then one
-# expression per published result.  Anti and natural joins state the rules
-# directly; a customer's categories differ in name, so numbering them ranks them.
-_FACTS_BODY = """,
-shelf AS (
-    SELECT inventory_id, film_id, title, name AS category_name
-    FROM category_cur
-    JOIN film_category_cur USING (category_id)
-    JOIN film_cur USING (film_id)
-    JOIN inventory_cur USING (film_id)
-),
-facts AS (SELECT customer_id, film_id, title, category_name, rental_date FROM shelf JOIN rental_cur USING (inventory_id)),
-category_film_exclusions AS (FROM facts SELECT film_id, customer_id),
-category_counts AS (
-    FROM facts SELECT customer_id, category_name, count(*) AS rental_count, max(rental_date) AS latest_rental_date GROUP BY ALL
-),
-category_ranks AS (
-    FROM category_counts SELECT *, row_number() OVER best_first AS category_rank
-    WINDOW best_first AS (PARTITION BY customer_id ORDER BY rental_count DESC, latest_rental_date DESC NULLS FIRST, category_name)
-),
-popularity AS (FROM facts SELECT film_id, count(*) AS rental_counts GROUP BY film_id),
-film_counts AS (SELECT DISTINCT film_id, title, category_name, rental_counts FROM facts JOIN popularity USING (film_id)),
-category_candidates AS (
-    SELECT customer_id, category_name, category_rank, film_id, title, rental_counts
-    FROM film_counts JOIN category_ranks USING (category_name)
-),
-unwatched_candidates AS (FROM category_candidates ANTI JOIN category_film_exclusions USING (customer_id, film_id)),
-recommendation_ranks AS (
-    FROM unwatched_candidates SELECT *, dense_rank() OVER popular_first AS reco_rank
-    WINDOW popular_first AS (PARTITION BY customer_id, category_rank ORDER BY rental_counts DESC, title NULLS LAST)
-),
-category_recommendations_ranked AS (FROM recommendation_ranks WHERE reco_rank < 4)"""
-FACTS_CTE = facts_cte()
-
-
-def over_facts(select: str, extra_ctes: str = "") -> str:
-    """A statement over the facts and recommendation CTEs.
-
-    ``extra_ctes`` starts with a comma and adds further named expressions.
-    """
-    return f"WITH {FACTS_CTE}{extra_ctes}\n{select}"
-
-
 # -- decoding the message log in SQL -----------------------------------------
 
 TIMESTAMP_PATTERN = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"

@@ -13,7 +13,7 @@ import pytest
 
 from rentwise import registry
 from rentwise.plans import insights, recommend
-from tests.oracle import assert_matches
+from tests.rules import Rules, assert_follows
 
 STAMP = dt.datetime(2024, 1, 1)
 
@@ -55,6 +55,7 @@ def random_lake(spark, seed: int) -> str:
 @pytest.mark.parametrize("seed", [1, 2, 3, 4, 5])
 def test_bounded_equals_full_ranking(spark, seed):
     lake = random_lake(spark, seed)
-    assert_matches(recommend.recommendations(spark, lake), lake, recommend.CATEGORY_RECOMMENDATIONS_RANKED_SQL)
-    assert_matches(recommend.recommendation_ranks(spark, lake), lake, recommend.RECOMMENDATION_RANKS_SQL)
-    assert_matches(insights.top_category_percentile(spark, lake), lake, insights.TOP_CATEGORY_PERCENTILE_SQL)
+    rules = Rules.of(lake)
+    assert_follows(recommend.recommendations(spark, lake), rules.recommendations)
+    assert_follows(recommend.recommendation_ranks(spark, lake), rules.recommendation_ranks)
+    assert_follows(insights.top_category_percentile(spark, lake), rules.top_category_percentile)

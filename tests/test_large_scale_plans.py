@@ -4,7 +4,7 @@ import pytest
 
 from rentwise.operators import joins
 from rentwise.plans import dashboard, insights, recommend
-from tests.oracle import assert_matches
+from tests.rules import Rules, assert_follows
 
 
 @pytest.fixture
@@ -27,12 +27,13 @@ def test_flagship_without_broadcast(no_broadcast, odd):
     df = recommend.recommendations(no_broadcast, odd)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in plan
-    assert_matches(df, odd, recommend.CATEGORY_RECOMMENDATIONS_RANKED_SQL)
+    assert_follows(df, Rules.of(odd).recommendations)
 
 
 def test_report_without_broadcast(no_broadcast, odd):
-    assert_matches(insights.customer_insight_report(no_broadcast, odd), odd, insights.CUSTOMER_INSIGHT_REPORT_SQL)
-    assert_matches(dashboard.category_share_chart(no_broadcast, odd), odd, dashboard.CATEGORY_SHARE_CHART_SQL)
+    rules = Rules.of(odd)
+    assert_follows(insights.customer_insight_report(no_broadcast, odd), rules.customer_insight_report)
+    assert_follows(dashboard.category_share_chart(no_broadcast, odd), rules.category_share_chart)
 
 
 def test_sketch_percentile_without_broadcast(spark, odd):

@@ -10,10 +10,9 @@ from rentwise.operators.facts import FACT_COLUMNS
     "job,sql",
     [
         (operations.overdue_rentals, operations.OVERDUE_RENTALS_SQL),
-        (operations.monthly_category_trend, operations.MONTHLY_CATEGORY_TREND_SQL),
         (operations.store_category_mix, operations.STORE_CATEGORY_MIX_SQL),
     ],
-    ids=["overdue_rentals", "monthly_category_trend", "store_category_mix"],
+    ids=["overdue_rentals", "store_category_mix"],
 )
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_sql(spark, request, folder, job, sql):

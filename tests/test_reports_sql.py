@@ -1,20 +1,11 @@
 import pytest
 
-from rentwise.plans import catalog, dashboard, insights, lake_checks
+from rentwise.plans import catalog, dashboard, insights, lake_checks, operations
 from tests.oracle import assert_matches
+from tests.rules import Rules, assert_follows
 
 CASES = [
-    (insights.total_counts, insights.TOTAL_COUNTS_SQL),
-    (insights.average_category_count, insights.AVERAGE_CATEGORY_COUNT_SQL),
-    (insights.top_category_percentile, insights.TOP_CATEGORY_PERCENTILE_SQL),
-    (insights.top_category_insights, insights.TOP_CATEGORY_INSIGHTS_SQL),
-    (insights.second_category_insights, insights.SECOND_CATEGORY_INSIGHTS_SQL),
-    (insights.customer_insight_report, insights.CUSTOMER_INSIGHT_REPORT_SQL),
-    (dashboard.category_share_chart, dashboard.CATEGORY_SHARE_CHART_SQL),
-    (dashboard.category_rank_chart, dashboard.CATEGORY_RANK_CHART_SQL),
-    (dashboard.recommendations_preview, dashboard.RECOMMENDATIONS_PREVIEW_SQL),
     (catalog.customer_rental_summary, catalog.CUSTOMER_RENTAL_SUMMARY_SQL),
-    (catalog.category_popularity, catalog.CATEGORY_POPULARITY_SQL),
     (catalog.film_popularity_with_stock, catalog.FILM_POPULARITY_WITH_STOCK_SQL),
     (catalog.store_rental_counts, catalog.STORE_RENTAL_COUNTS_SQL),
     (catalog.actor_rental_counts, catalog.ACTOR_RENTAL_COUNTS_SQL),
@@ -38,6 +29,21 @@ def test_matches_sql(spark, request, folder, job, sql):
     assert_matches(job(spark, path), path, sql)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        insights.total_counts, insights.average_category_count, insights.top_category_percentile, insights.top_category_insights,
+        insights.second_category_insights, insights.customer_insight_report, dashboard.category_share_chart, dashboard.category_rank_chart,
+        dashboard.recommendations_preview, catalog.category_popularity, operations.monthly_category_trend,
+    ],
+    ids=lambda job: job.__name__,
+)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_follows_the_rules(spark, request, folder, job):
+    path = request.getfixturevalue(folder)
+    assert_follows(job(spark, path), getattr(Rules.of(path), job.__name__))
+
+
 def test_merge_is_idempotent(spark, odd, tmp_path):
     once = lake_checks.merge_versions(spark, odd, "rental", str(tmp_path / "a"))
     twice = lake_checks.merge_versions(spark, str(tmp_path / "a"), "rental", str(tmp_path / "b"))

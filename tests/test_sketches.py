@@ -4,18 +4,20 @@ import json
 import pytest
 
 from rentwise.plans import landing, messages, scoring
-from rentwise.plans.sql_common import FACTS_CTE, with_current
+from rentwise.plans.sql_common import with_current
 from rentwise.sources import topics
 from tests.oracle import assert_matches, duck
+from tests.rules import Rules
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_distinct_customers_within_five_percent(spark, request, folder):
     path = request.getfixturevalue(folder)
     got = {r.film_id: r.customers for r in scoring.approx_distinct_customers_per_film(spark, path).collect()}
-    exact = dict(
-        duck(path).sql(f"WITH {FACTS_CTE} SELECT film_id, count(DISTINCT customer_id) FROM facts GROUP BY 1").fetchall()
-    )
+    renters = {}
+    for customer, film, *_ in Rules.of(path).facts:
+        renters.setdefault(film, set()).add(customer)
+    exact = {film: len(customers - {None}) for film, customers in renters.items()}
     assert set(got) == set(exact)
     for film, n in exact.items():
         assert abs(got[film] - n) <= 0.05 * n
