@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentwise import registry
+from rentwise.operators.joins import left_join
 
 VIOLATION_COLUMNS = ("table_name", "violation", "column_name", "key_value", "rows")
 
@@ -105,26 +106,13 @@ def duplicate_summary(df: DataFrame, name: str) -> DataFrame:
 def orphan_rentals(rental: DataFrame, inventory: DataFrame, film: DataFrame, film_category: DataFrame, category: DataFrame) -> DataFrame:
     """Current rentals that yield no fact, with the first missing link.
 
-    Each link becomes a flag by a left join against the distinct keys of the
-    next table, so a rental with several categories still gives one row.
+    The link is found once for each copy; the rentals are then joined to the
+    copies alone.
     """
-    copies = inventory.select("inventory_id", "film_id", F.lit(True).alias("_has_copy"))
-    films = film.select("film_id", F.lit(True).alias("_has_film"))
-    categorized = (
-        film_category.join(category.select("category_id"), "category_id")
-        .select("film_id")
-        .distinct()
-        .withColumn("_has_category", F.lit(True))
-    )
-    linked = (
-        rental.select("rental_id", "inventory_id")
-        .join(copies, "inventory_id", "left")
-        .join(films, "film_id", "left")
-        .join(categorized, "film_id", "left")
-    )
-    reason = (
-        F.when(F.col("_has_copy").isNull(), "no_inventory")
-        .when(F.col("_has_film").isNull(), "no_film")
-        .when(F.col("_has_category").isNull(), "no_category")
-    )
-    return linked.select("rental_id", "inventory_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    categorized = film_category.join(category.select("category_id"), "category_id").select("film_id").distinct()
+    films = film.select("film_id").join(categorized.withColumn("_known", F.lit(True)), "film_id", "left")
+    films = films.select("film_id", F.when(F.col("_known"), "").otherwise("no_category").alias("_film"))
+    copies = left_join(inventory.select("inventory_id", "film_id"), films, "film_id")
+    copies = copies.select("inventory_id", F.coalesce("_film", F.lit("no_film")).alias("_copy"))
+    linked = left_join(rental.select("rental_id", "inventory_id"), copies, "inventory_id")
+    return linked.select("rental_id", "inventory_id", F.coalesce("_copy", F.lit("no_inventory")).alias("reason")).where("reason != ''")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rentwise.operators import facts as fx
 from rentwise.operators.current import current_rows
+from rentwise.operators.joins import left_join
 from rentwise.plans.recommend import RentalAnalysis
 from rentwise.plans.sql_common import with_current
 from rentwise.sources import lake as lake_io
@@ -55,7 +56,7 @@ def customer_rental_summary(spark: SparkSession, lake: str) -> DataFrame:
     """Per customer: rentals, distinct films, first and last rental date."""
     t = _current(spark, lake, SUMMARY_COLUMNS, "rental", "inventory")
     rentals = t["rental"].select("customer_id", "inventory_id", "rental_date")
-    joined = rentals.join(t["inventory"].select("inventory_id", "film_id"), "inventory_id", "left")
+    joined = left_join(rentals, t["inventory"].select("inventory_id", "film_id"), "inventory_id")
     return joined.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("rentals"),
         F.countDistinct("film_id").alias("distinct_films"),
@@ -130,6 +131,29 @@ def never_rented_films(spark: SparkSession, lake: str) -> DataFrame:
     return t["film"].select("film_id", "title").join(rented, "film_id", "left_anti")
 
 
+def customer_retention(spark: SparkSession, lake: str) -> DataFrame:
+    """Of the customers who first rented in a given month, how many rent again in each later month.
+
+    Months up to that of the latest rental have a row even if nobody of the cohort rented.
+    Rentals are reduced to one row per customer and month before customers are grouped.
+    """
+    rental = current_rows(lake_io.read_table(spark, lake, "rental"), "rental", ["customer_id", "rental_date"])
+    known = rental.where("customer_id is not null and rental_date is not null")
+    months = lake_io.stage(known.select("customer_id", F.trunc("rental_date", "month").alias("month")).distinct(), "customer-months")
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    since = F.months_between("month", "cohort").cast("long")
+    active = months.join(first, "customer_id").groupBy("cohort", since.alias("months_since")).agg(F.count(F.lit(1)).alias("active"))
+    # one row per cohort and month from here on
+    latest = F.lit(months.agg(F.max("month")).first()[0]).cast("date")
+    sizes = active.where("months_since = 0").select("cohort", F.col("active").alias("customers"))
+    steps = F.sequence(F.lit(0).cast("long"), F.months_between(latest, "cohort").cast("long"))
+    grid = sizes.select("cohort", "customers", F.explode(steps).alias("months_since"))
+    seen = F.coalesce("active", F.lit(0)).cast("long")
+    return grid.join(active, ["cohort", "months_since"], "left").select(
+        "cohort", "months_since", "customers", seen.alias("active"), (seen / F.col("customers")).alias("retention")
+    )
+
+
 def open_rentals(spark: SparkSession, lake: str) -> DataFrame:
     """Rentals whose newest version has no return date."""
     rental = current_rows(lake_io.read_table(spark, lake, "rental"), "rental", OPEN_COLUMNS["rental"])

@@ -139,6 +139,25 @@ def recommendations_from_messages(
     return stored
 
 
+def recommendation_changes(spark: SparkSession, lake: str, into: str | None = None, work: str | None = None) -> DataFrame:
+    """What newly arrived messages change in the recommendation table, so that only news is sent out.
+
+    One row per customer, category and film that was added, dropped or moved to another rank,
+    with the ranks before and after.  The table is brought to its state after the messages.
+    """
+    old = lake_io.stage(recommend.recommendations(spark, lake), "recommendations-before")
+    new = recommendations_from_messages(spark, lake, into=into, work=work)
+    ranks = ["category_rank", "reco_rank"]
+    rows = old.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True)))
+    sides = {"old": ~F.col("new"), "new": F.col("new")}
+    columns = [F.max(F.when(when, F.col(r))).cast("long").alias(f"{side}_{r}") for r in ranks for side, when in sides.items()]
+    both = rows.groupBy("customer_id", "category_name", "film_id").agg(*columns)
+    moved = (F.col("old_category_rank") != F.col("new_category_rank")) | (F.col("old_reco_rank") != F.col("new_reco_rank"))
+    change = F.when(F.col("old_reco_rank").isNull(), "added").when(F.col("new_reco_rank").isNull(), "dropped").when(moved, "moved")
+    key = [F.col(c) for c in ("customer_id", "category_name", "film_id")]
+    return both.select(*key, change.alias("change"), *[f"{side}_{r}" for r in ranks for side in sides]).where("change is not null")
+
+
 def upsert_topic(spark: SparkSession, lake: str, topic: str, into: str | None = None, work: str | None = None) -> DataFrame:
     """Merge the records of a topic into its lake table batch by batch, newest version winning.
 

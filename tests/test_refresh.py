@@ -9,11 +9,13 @@ import pytest
 from rentwise import registry
 from rentwise.functions import stamps
 from rentwise.operators import merge
-from rentwise.plans import lake_checks, landing
+from rentwise.operators.facts import FACT_TABLES
+from rentwise.plans import lake_checks, landing, recommend
 from rentwise.sources import lake as lake_io
 from rentwise.sources import topics
 from rentwise.sources.keyed_store import KeyedStoreTable
 from rentwise.streaming import ingest
+from tests.rules import Rules, assert_follows
 
 DAY = dt.datetime(2024, 6, 1)
 
@@ -159,3 +161,25 @@ def test_keyed_store_keeps_one_copy_of_a_replayed_record(spark, lake, tmp_path):
 def test_load_number_does_not_depend_on_how_the_path_is_written(spark, lake, tmp_path):
     ingest.ingest(spark, topics.log_path(lake), f"{tmp_path}/landed", f"{tmp_path}/work", ["rental"])
     assert ingest.load_number(spark, f"{tmp_path}/work/checkpoint") == ingest.load_number(spark, f"file:{tmp_path}/work/checkpoint/")
+
+
+def test_recommendation_changes_lead_from_the_old_table_to_the_new(spark, sf0001, tmp_path):
+    work = f"{tmp_path}/work"
+
+    def ranks(rows):
+        return {(r["customer_id"], r["category_name"], r["film_id"]): (r["category_rank"], r["reco_rank"]) for r in rows}
+
+    changes = landing.recommendation_changes(spark, sf0001, work=work).collect()
+    after = recommend.recommendations(spark, f"{work}/lake").collect()
+    tables = {n: [r.asDict() for r in lake_io.read_table(spark, f"{work}/lake", n).collect()] for n in FACT_TABLES}
+    assert_follows(recommend.recommendations(spark, f"{work}/lake"), Rules(tables).recommendations)  # lake and landed rows
+    state = ranks(recommend.recommendations(spark, sf0001).collect())
+    for r in changes:
+        key, old, new = tuple(r)[:3], (r["old_category_rank"], r["old_reco_rank"]), (r["new_category_rank"], r["new_reco_rank"])
+        assert state.get(key, (None, None)) == old != new
+        assert r["change"] == ("added" if old == (None, None) else "dropped" if new == (None, None) else "moved")
+        state[key] = new
+    assert {r["change"] for r in changes} == {"added", "dropped", "moved"}
+    assert {k: v for k, v in state.items() if v != (None, None)} == ranks(after)
+    stored = spark.read.parquet(f"{work}/warehouse/{recommend.RESULT_TABLE}").collect()
+    assert ranks(stored) == ranks(after)

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from rentwise import registry
-from rentwise.plans import similar, stores
+from rentwise.plans import catalog, similar, stores, warehouse
 from tests.rules import assert_follows
 
 
@@ -108,6 +108,38 @@ def test_similar_films_read_current_rentals_of_known_films(spark, tmp_path):
     assert_follows(similar.similar_films(spark, lake), [(1, 1, 2, 1, 0.5), (2, 1, 1, 1, 0.5)])
 
 
+def test_warehouse_binds_rentals_to_the_versions_of_their_day(spark, tmp_path):
+    lake = write(
+        spark, tmp_path / "lake",
+        film=[film(1, "1.00", 10), film(1, "2.50", 40), film(1, "2.50", 40), film(2, "9.00", None)],
+        inventory=[copy(1, 1, 1, 10), copy(1, 2, 2, 35), copy(3, 77)],
+        rental=[
+            rental(1, 1, day(5)), rental(1, 1, day(5)), rental(2, 1, day(34, 23), customer=None), rental(3, 1, day(35)),
+            rental(4, 1, None), rental(5, 3, day(9)), rental(6, None, day(9)), rental(7, 88, day(9)),
+        ],
+    )
+    expected = [
+        (1, day(10), 1, 1, day(10), Decimal("1.00")), (2, day(10), 1, 1, day(10), Decimal("1.00")),
+        (3, day(35), 2, 2, None, Decimal("9.00")), (4, day(35), 2, 2, None, Decimal("9.00")),
+        (5, day(1), 1, 77, None, None), (6, None, None, None, None, None), (7, None, None, None, None, None),
+    ]
+    columns = ["rental_id", "copy_version", "store_id", "film_id", "film_version", "rental_rate"]
+    for _ in range(2):  # loading again changes nothing
+        facts = warehouse.load_rental_warehouse(spark, lake, f"{tmp_path}/warehouse")
+        assert_follows(facts.select(*columns), expected)
+        history = spark.read.parquet(f"{tmp_path}/warehouse/copy_history").select("inventory_id", "valid_from", "valid_until", "store_id")
+        assert_follows(history, [(1, None, day(35), 1), (1, day(35), None, 2), (3, None, None, 1)])
+        assert spark.read.parquet(f"{tmp_path}/warehouse/film_history").count() == 3
+
+
+def test_retention_counts_each_customer_once_a_month(spark, tmp_path):
+    rows = [(1, 1), (1, 2), (1, 40), (2, 5), (2, 70), (3, 35), (3, 130), (None, 1), (4, None)]
+    lake = write(spark, tmp_path, rental=[rental(i, None, day(d), customer=c) for i, (c, d) in enumerate(rows)] + [rental(0, None, day(1))])
+    january, february = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    expected = [(january, n, 2, a, a / 2) for n, a in enumerate([2, 1, 1, 0, 0])] + [(february, n, 1, a, float(a)) for n, a in enumerate([1, 0, 0, 1])]
+    assert_follows(catalog.customer_retention(spark, lake), expected)
+
+
 def test_empty_lake(spark, tmp_path):
-    for job in (stores.store_revenue_by_month, stores.film_stock_shortages, similar.similar_films):
+    for job in (stores.store_revenue_by_month, stores.film_stock_shortages, similar.similar_films, catalog.customer_retention, warehouse.load_rental_warehouse):
         assert job(spark, str(tmp_path)).count() == 0
