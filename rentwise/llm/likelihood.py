@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from rentwise.llm import recurrent
 from rentwise.llm.tables import ROW, documents, fold, numbered
-from rentwise.llm.text import text_buffer, word_spans
+from rentwise.llm.text import slices, text_buffer, word_spans
 from rentwise.sources.lake import stage
 
 MODEL_WORDS = 4096
@@ -69,7 +69,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """(key, n, tail) of every word of ``docs``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (s for b in batches for s in slices(b, 0)):
             keys, tails, _ = tokens(batch.column(0))
             found, at, n = np.unique(keys, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n), pa.array(tails[at])], ["key", "n", "tail"])
@@ -83,7 +83,7 @@ def training_tokens(docs: DataFrame, known: np.ndarray) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = 0
-        for batch in batches:
+        for batch in (s for b in batches for s in slices(b, 0)):
             keys, tails, bounds = tokens(batch.column(0))
             at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
             found = np.where(known[at] == keys, at, len(known) + tails).astype("<u4")
@@ -291,7 +291,7 @@ def score_documents(docs: DataFrame, learnable: Column) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         share = np.log10(m.class_words[:, 0] + 0.5 * (m.class_words[:, 1] + 1))
-        for batch in batches:
+        for batch in (s for b in batches for s in slices(b, 3)):
             keys, tails, bounds = tokens(batch.column(3))
             owner = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
             at = np.searchsorted(m.counted_keys, keys)

@@ -38,12 +38,11 @@ from pyspark.sql import functions as F
 
 from rentwise.llm.substring_dedup import sliding_minimum, with_text
 from rentwise.llm.tables import ROW, documents, numbered
-from rentwise.llm.text import AS_WRITTEN, mix, text_buffer, word_spans
+from rentwise.llm.text import AS_WRITTEN, mix, slices, text_buffer, word_spans
 from rentwise.sources.lake import remove_made, stage
 
 WINDOW = 35
 ANCHOR = 12
-SLICE_BYTES = 1 << 22
 PIECE = 1 << 20
 PLACE = np.uint64((1 << 21) - 1)
 # Places in the reference: 2**40 words for each part of the table.
@@ -69,16 +68,6 @@ class Runs:
         return mix((self.sums[end] - self.sums[start]) * Runs.inverse[start])
 
 
-def slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of whole rows of about SLICE_BYTES of text each."""
-    _, bounds = text_buffer(batch.column(column))
-    at = 0
-    while at < batch.num_rows:
-        end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + SLICE_BYTES, "right")) - 1)
-        yield batch.slice(at, end - at)
-        at = end
-
-
 def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Bytes, word keys, starts and ends of all texts end to end, and each text's bounds among the words."""
     data, bounds = text_buffer(texts)

@@ -114,7 +114,7 @@ def segments(text: str, run: list[tuple[int, int]]) -> dict[tuple[int, int], tup
     for i in range(len(run)):
         for j in range(i + 1, min(len(run), i + MAX_WORDS) + 1):
             start, end = run[i][0], run[j - 1][1]
-            body = text[start:end] if end - start <= 256 else ""
+            body = text[start:end]
             start += len(body) - len(body.lstrip(AROUND))
             part = body.strip(AROUND)
             if part:
@@ -166,15 +166,24 @@ def features(part: str) -> list[int]:
     return [k for k, holds in checks.items() if holds]
 
 
+def stretches(run: list[tuple[int, int]], base: Iterable[tuple[int, int]], least: int = 12) -> Iterator[list[tuple[int, int]]]:
+    """A run in stretches of at least ``least`` words, the last one excepted, none of which ends inside a base span."""
+    begin = 0
+    for i in range(1, len(run)):
+        if i - begin >= least and not any(s < run[i][0] < e for s, e in base):
+            yield run[begin:i]
+            begin = i
+    yield run[begin:]
+
+
 def train(texts: Iterable[str], epochs: int = 30, rate: float = 0.5) -> np.ndarray:
     """Weights per kind and feature that make the base spans likely, by gradient ascent."""
     cases = []
     for text in texts:
         base = {(s, e): k for k, s, e in base_spans(text)}
-        for run in runs(text):
-            if len(run) <= 12:
-                found = segments(text, run)
-                cases.append((len(run), [(i, j, f, base.get((s, e))) for (i, j), (s, e, f) in found.items()]))
+        for run in (part for whole in runs(text) for part in stretches(whole, base)):
+            found = segments(text, run)
+            cases.append((len(run), [(i, j, f, base.get((s, e))) for (i, j), (s, e, f) in found.items()]))
     weights = np.zeros((len(KINDS), FEATURES))
     weights[:, 0] = -2.0
     weights[3, 23] = 2.0  # the base spans all have a country code, so they cannot teach this one
@@ -225,9 +234,9 @@ def spans_text(spans: Iterable[Span]) -> str:
 
 
 def learn(docs: DataFrame, most: int = 3000) -> np.ndarray:
-    """The field's weights from at most ``most`` documents that hold a digit or ``@``."""
+    """The field's weights from ``most`` documents that hold a digit or ``@``, those whose ids have the smallest hashes."""
     hot = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id", "text")
-    texts = hot.join(F.broadcast(bounded_sample(docs.select("doc_id"), 4 * most)), "doc_id").limit(most)
+    texts = hot.join(F.broadcast(bounded_sample(hot, most)), "doc_id")
     schema = "weights binary"
     fitted = texts.groupBy().applyInPandas(lambda g: pd.DataFrame({"weights": [train(sorted(g["text"])).astype("<f8").tobytes()]}), schema).collect()
     return np.frombuffer(fitted[0]["weights"], "<f8").reshape(len(KINDS), FEATURES) if fitted else train([])

@@ -129,13 +129,16 @@ def gradients(w: Weights, inputs: np.ndarray, targets: np.ndarray, h: np.ndarray
 def train(w: Weights, stream: np.ndarray, words: int, begin: float = 0.0, end: float = 1.0, rows: int = 128, steps: int = 20, rate: float = 8e-3) -> Weights:
     """Truncated backpropagation through time over a stream of tokens cut into parallel rows.
 
-    The rate falls over the whole training, of which this is the part from ``begin`` to ``end``.
+    Every token is trained on: where the last row is too short, it goes on with the stream's
+    beginning.  The rate falls over the whole training, of which this is the part from
+    ``begin`` to ``end``.
     """
-    length = (len(stream) - 1) // rows
-    if length < 1:
+    if len(stream) < 2:
         return w
-    inputs = stream[: rows * length].reshape(rows, length).T
-    targets = stream[1 : rows * length + 1].reshape(rows, length).T
+    rows = min(rows, len(stream) - 1)
+    length = -(-(len(stream) - 1) // rows)
+    filled = np.resize(stream, rows * length + 1)
+    inputs, targets = (x.reshape(rows, length).T for x in (filled[:-1], filled[1:]))
     first, second = ({k: np.zeros_like(x) for k, x in w.items()} for _ in range(2))
     total = -(-length // steps)
     h = np.zeros((rows, w["state"].shape[0]), dtype=np.float32)

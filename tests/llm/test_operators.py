@@ -5,10 +5,11 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rentwise.llm import decontamination, exact_dedup, language, likelihood, near_dedup, packing, personal_data, resampling, substring_dedup, toxicity
+from rentwise.llm import decontamination, exact_dedup, language, likelihood, near_dedup, packing, personal_data, recurrent, resampling, substring_dedup, toxicity
 from rentwise.llm.tables import fold, numbered
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string"
@@ -202,6 +203,26 @@ def test_local_phone_numbers_are_added_and_other_numbers_are_not():
         assert not list(personal_data.decode(f"then {other}, or later", weights))
 
 
+def test_personal_data_learns_from_runs_of_any_length():
+    """Made-up numbers; the run is far longer than a stretch."""
+    run = " ".join(f"{i} +1 (456) 555-2{i}" for i in range(200, 300))
+    base = [(s, e) for _, s, e in personal_data.base_spans(run)]
+    (whole,) = personal_data.runs(run)
+    parts = list(personal_data.stretches(whole, base))
+    assert sum(parts, []) == whole and len(parts) > 10
+    assert not any(s < part[0][0] < e for part in parts for s, e in base)
+    assert (personal_data.train([run]) != personal_data.train([])).any()
+    long_address = "u" * 300 + "@mail.example"
+    assert (0, 1) in personal_data.segments(long_address, next(personal_data.runs(long_address)))
+
+
+def test_personal_data_sample_is_the_same_on_every_run(spark):
+    rows = [(i, f"word +1 ({i}) 555-2{i} word {i}.5" if i % 2 else "no numbers") for i in range(200, 300)]
+    texts = spark.createDataFrame(rows, "doc_id bigint, text string")
+    first = personal_data.learn(texts, 20)
+    assert (first == personal_data.learn(texts.repartition(7), 20)).all() and (first != personal_data.learn(texts, 40)).any()
+
+
 def test_personal_data_of_odd_rows(docs, none):
     weights = personal_data.train([])
     assert personal_data.find(docs, weights).count() == len(TEXTS) + 1
@@ -235,3 +256,15 @@ def test_likelihood_learns_from_every_training_document(spark):
     late = set(ids[4000:])
     got = [r for r in likelihood.score_documents(numbered(texts), fold(5) != 1).collect() if r["held_out"] and r["doc_id"] in late]
     assert got and all(r["score"] > r["base_score"] / 2 for r in got)
+
+
+def test_every_token_is_trained_on():
+    """Ten tokens change the weights, and so does the last one of a long stream."""
+    start = recurrent.initial(np.ones(70), 64, 8)
+
+    def after(stream):
+        return recurrent.train({k: x.copy() for k, x in start.items()}, np.array(stream), 64)["class_bias"]
+
+    assert (after([3, 5] * 5) != start["class_bias"]).any()
+    stream = [3, 5] * 2500
+    assert (after([*stream, 68]) != after([*stream, 69])).any()
