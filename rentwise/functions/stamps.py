@@ -53,8 +53,3 @@ def record_uuid(*cols: str) -> Column:
             F.substring(h, 21, 12),
         )
     )
-
-
-def random_uuid() -> Column:
-    """A random version-4 UUID per row (Spark's ``uuid()``)."""
-    return F.expr("uuid()")

@@ -134,9 +134,3 @@ def remove_made(spark: SparkSession, made: list[str]) -> None:
     while made:
         fs, hpath = fs_path(spark, made.pop())
         fs.delete(hpath, True)
-
-
-def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
-    """Replace catalogue table ``name`` with ``df`` and return it from the catalogue."""
-    df.write.mode(mode).format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
