@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from rentwise.llm.components import components
 from rentwise.llm.tables import ROW, documents, numbered
-from rentwise.llm.text import mix, shingle_keys, word_keys
+from rentwise.llm.text import mix, shingle_keys, slices, word_keys
 from rentwise.sources.lake import stage
 
 VALUES, CHUNK = 40, 4
@@ -137,6 +137,77 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, pe
     return stage(both.mapInArrow(alike, "a long, b long"), "links")
 
 
+def differences(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """How the sets of each group differ from what most of the group holds, for ``members`` (crowd, node, root).
+
+    Two linked sets of ``n`` and ``m`` shingles differ in at most
+    ``(100 - percent) / (100 + percent) * (n + m)`` of them, and their differences from a
+    third set differ in the same ones.  So if both differ from the third in few
+    shingles, they are linked.  If not, they share a difference, and with all differences in
+    one order, rare ones first, the places of the first shared one add up to no more than that
+    bound.  What most of a group holds is thus never listed.
+
+    Returns (crowd, node, root, n, gap, entry, place): the first differences of each
+    set, and a row of place -1 for the set itself.  Sets whose gaps add up to 0 or less are linked.
+    """
+    schema = "crowd long, node long, root long, n long, gap long, entry long, place long"
+
+    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 1):
+                keys, bounds = distinct_shingles(part.column(1), size)
+                crowds = np.repeat(part.column(0).to_numpy(), np.diff(bounds))
+                yield pa.RecordBatch.from_arrays([pa.array(crowds), pa.array(keys.view(np.int64))], ["crowd", "shingle"])
+
+    def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 4):
+                keys, bounds = distinct_shingles(part.column(4), size)
+                common = part.column(3)
+                ends = common.offsets.to_numpy()
+                shingle = common.values.field("shingle").to_numpy().view(np.uint64)
+                most = common.values.field("most").to_numpy(zero_copy_only=False)
+                count, entries, gap = np.diff(bounds), [], []
+                for i, n in enumerate(count):
+                    mine, known = keys[bounds[i] : bounds[i + 1]], slice(ends[i], ends[i + 1])
+                    has = np.isin(shingle[known], mine, assume_unique=True)
+                    differs = np.concatenate((np.setdiff1d(mine, shingle[known], assume_unique=True), shingle[known][has != most[known]]))
+                    gap.append((100 + percent) * len(differs) - (100 - percent) * n)
+                    entries.append(np.concatenate(([np.uint64(0)], differs[: (100 - percent) * n // percent + 1])))
+                lengths = np.array([len(e) for e in entries])
+                place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths) - 1
+                columns = [np.repeat(c, lengths) for c in (*(part.column(c).to_numpy() for c in range(3)), count, np.array(gap))]
+                columns += [np.concatenate(entries).view(np.int64), place]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in schema.split(", ")])
+
+    asked = members.select(F.col("node").alias(ROW)).distinct()
+    texts = stage(docs.select(ROW, "text").join(asked, ROW), "open-texts").withColumnRenamed(ROW, "node")
+    both = members.join(texts, "node")
+    held = both.select("crowd", "text").mapInArrow(listed, "crowd long, shingle long").groupBy("crowd", "shingle").agg(F.count(F.lit(1)).alias("n"))
+    # of each crowd the shingles that a tenth of its sets hold, at most ten times as many as a set has on average
+    held = held.join(members.groupBy("crowd").agg(F.count(F.lit(1)).alias("sets")), "crowd").where("n > 1 and 10 * n >= sets")
+    entry = F.struct(F.least("n", F.col("sets") - F.col("n")).alias("differ"), "shingle", (2 * F.col("n") > F.col("sets")).alias("most"))
+    common = held.groupBy("crowd").agg(F.sort_array(F.collect_list(entry)).alias("common"))
+    none = F.array().cast(common.schema["common"].dataType)
+    known = both.join(common, "crowd", "left").select("crowd", "node", "root", F.coalesce("common", none).alias("common"), "text")
+    return known.mapInArrow(compared, schema)
+
+
+def crowded_pairs(members: DataFrame, docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """(links, pairs) that connect every two linked sets of a crowd with different roots; the pairs are to be confirmed."""
+    parts = stage(differences(members, docs, size, percent), "differences")
+    heads = parts.where("place = -1")
+    # whatever set is linked by its gap to any other is also linked to the one of least gap
+    middle = heads.groupBy("crowd").agg(F.min(F.struct("gap", "node", "root")).alias("middle"))
+    near = F.col("gap") + F.col("middle.gap") <= 0
+    links = heads.join(middle, "crowd").where(near).select(F.col("middle.node").alias("a"), F.col("node").alias("b"))
+    parts = parts.where("place >= 0").join(middle, "crowd").withColumn("joined", F.when(near, F.col("middle.root")).otherwise(F.col("root")))
+    one, two = (parts.select("crowd", "entry", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "joined", "n", "place"))) for side in "ab")
+    within = f"{100 + percent} * (place_a + place_b) <= {100 - percent} * (n_a + n_b)"
+    pairs = one.join(two, ["crowd", "entry"]).where(f"node_a < node_b and root_a != root_b and joined_a != joined_b and {within}")
+    return links, pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
 def labelled(keys: DataFrame, links: DataFrame) -> DataFrame:
     """``keys`` with each node's component, the node itself where it has no link."""
     roots = components(links)
@@ -169,10 +240,10 @@ def near_duplicate_groups(docs: DataFrame, size: int, percent: int = 80) -> Data
         if left <= PAIRS_PER_ROW * indexed or left > before / 2:
             break  # few are left, or most of them are no duplicates
         before = left
-    # every pair left: one node outside the bucket's largest component, and any node of another
-    outside = held.join(open_keys, "key").where("root != main.root").select("key", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("main.root").alias("main"))
-    among = held.join(open_keys.select("key"), "key").select("key", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    rest = outside.join(among, "key").where("root_a != root_b and (root_b = main or a < b)").select("a", "b").distinct()
+    # the sets of a bucket still open belong to the crowd named by the root of its largest component
+    crowds = held.join(open_keys.select("key", F.col("main.root").alias("crowd")), "key").select("crowd", "node", "root").distinct()
+    linked, rest = crowded_pairs(stage(crowds, "crowds"), docs, size, percent)
+    links = links.unionByName(linked)
     links = links.unionByName(confirmed(rest, nodes, docs, size, percent))
     group = nodes.join(components(links), "node", "left")
     group = group.select("d1", "d2", "n_shingles", F.coalesce("root", "node").alias("group"))

@@ -1,5 +1,6 @@
 """Corpus operators on small made-up texts, against brute-force versions."""
 
+import itertools
 import os
 import random
 import re
@@ -78,6 +79,28 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(docs, none):
     assert near_dedup.drop_near_duplicates(none).count() == 0
 
 
+def test_crowded_pairs_connect_every_link_without_listing_all_pairs(spark):
+    rng = random.Random(8)
+    texts = []
+    for i in range(120):  # edited copies of one text, most of them about 70 % alike
+        words = LONG.split()[:150]
+        for at in rng.sample(range(len(words)), rng.choice([2, 8, 13, 16])):
+            words[at] = f"w{rng.randrange(400)}"
+        texts.append(" ".join(words[rng.randrange(3) :]))
+    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    true = {(a, b) for a in range(120) for b in range(a + 1, 120) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    docs = spark.createDataFrame(list(enumerate(texts)), "_row long, text string")
+    members = spark.createDataFrame([(0, i, i) for i in range(120)], "crowd long, node long, root long")
+    links, pairs = ({tuple(sorted(r)) for r in df.collect()} for df in near_dedup.crowded_pairs(members, docs, 2, 80))
+    links = {(a, b) for a, b in links if a != b}
+    assert links and links <= true < set(itertools.combinations(range(120), 2))
+    root = list(range(120))
+    for a, b in links:
+        root = [root[a] if r == root[b] else r for r in root]
+    assert all((a, b) in pairs or root[a] == root[b] for a, b in true)
+    assert len(pairs - true) < 120 * 119 / 2 / 4
+
+
 def test_repeated_passages_equal_a_count_of_all_substrings(docs, none):
     texts = [(t or "").encode() for t in [*TEXTS, TEXTS[11]]]
     seen = {}
