@@ -16,8 +16,9 @@ are never listed:
 2. In every bucket each node is compared with a few hubs, and the confirmed links
    are joined into components.  This repeats with other hubs while many nodes
    of a bucket still lie in different components.
-3. Then every pair of a bucket that still lies in different components is
-   compared, so no link between them is lost.
+3. The sets of a bucket that still lie in different components are described by how
+   they differ from what most of their crowd holds.  Only those that share an early
+   difference are compared, which loses no link between them.
 
 Defined cases: a text with fewer words than a shingle has its whole sequence as
 its one shingle; null texts and texts without a word have an empty set and are
