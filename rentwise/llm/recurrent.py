@@ -21,11 +21,6 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
-
-
 def log_total(x: np.ndarray) -> np.ndarray:
     """Logarithm of each row's sum of exponentials; states lie within 1, so the logits are far from overflow."""
     return np.log(np.exp(x) @ np.ones(x.shape[1], dtype=x.dtype))
@@ -86,43 +81,56 @@ def log_probabilities(w: Weights, states: np.ndarray, targets: np.ndarray, words
     return out
 
 
+def excess(logits: np.ndarray, targets: np.ndarray, scale: np.float32) -> np.ndarray:
+    """How far each row's probabilities lie above its target, times ``scale``; overwrites ``logits``."""
+    np.exp(logits, out=logits)
+    logits *= (scale / (logits @ np.ones(logits.shape[1], dtype=logits.dtype)))[:, None]
+    logits[np.arange(len(targets)), targets] -= scale
+    return logits
+
+
 def gradients(w: Weights, inputs: np.ndarray, targets: np.ndarray, h: np.ndarray, words: int) -> tuple[Weights, np.ndarray]:
     """Gradients of the mean log loss over one window (steps x rows), truncated at its start, and the last state."""
     steps, rows = inputs.shape
+    n = h.shape[1]
     states, kept = [], []
     for t in range(steps):
         h, k = advance(w, inputs[t], h)
         states.append(h)
         kept.append(k)
-    flat, goal = np.concatenate(states), targets.ravel()
+    # in the order of the targets, the words of a class are neighbours
+    order = np.argsort(targets.ravel(), kind="stable")
+    flat, goal = np.concatenate(states)[order], targets.ravel()[order]
     classes, scale = class_of(goal, words), np.float32(1 / len(goal))
     g = {name: np.zeros_like(x) for name, x in w.items()}
-    p = np.exp(log_softmax(flat @ w["class"] + w["class_bias"]))
-    p[np.arange(len(goal)), classes] -= 1
-    p *= scale
+    p = excess(flat @ w["class"] + w["class_bias"], classes, scale)
     g["class"], g["class_bias"] = flat.T @ p, p.sum(axis=0)
-    back = p @ w["class"].T
-    for c, at in groups(classes):
-        if c < len(w["word"]):
-            q = np.exp(log_softmax(flat[at] @ w["word"][c] + w["word_bias"][c]))
-            q[np.arange(len(at)), goal[at] - c * CLASS_WORDS] -= 1
-            q *= scale
-            g["word"][c], g["word_bias"][c] = flat[at].T @ q, q.sum(axis=0)
-            back[at] += q @ w["word"][c].T
-    back = back.reshape(steps, rows, -1)
-    later, given = np.zeros_like(h), np.empty((steps, rows, 3 * h.shape[1]), dtype=h.dtype)
+    sorted_back = p @ w["class"].T
+    bounds = np.searchsorted(classes, np.arange(len(w["word"]) + 1))
+    for c in np.flatnonzero(np.diff(bounds)):
+        at = slice(bounds[c], bounds[c + 1])
+        q = excess(flat[at] @ w["word"][c] + w["word_bias"][c], goal[at] - c * CLASS_WORDS, scale)
+        g["word"][c], g["word_bias"][c] = flat[at].T @ q, q.sum(axis=0)
+        sorted_back[at] += q @ w["word"][c].T
+    back = np.empty_like(sorted_back)
+    back[order] = sorted_back
+    back = back.reshape(steps, rows, n)
+    before, z, r, new, held = (np.stack(x) for x in zip(*kept))
+    to_new = (1 - z) * (1 - new * new)
+    to_z, to_r = (before - new) * z * (1 - z), held * r * (1 - r)
+    later, inner, d_new = np.zeros_like(h), np.empty((steps, rows, 3 * n), dtype=h.dtype), np.empty_like(new)
     for t in range(steps - 1, -1, -1):
-        before, z, r, new, held = kept[t]
         d = back[t] + later
-        d_new = d * (1 - z) * (1 - new * new)
-        d_z, d_r = d * (before - new) * z * (1 - z), d_new * held * r * (1 - r)
-        given[t] = np.concatenate([d_z, d_r, d_new], axis=1)
-        inner = np.concatenate([d_z, d_r, d_new * r], axis=1)
-        g["state"] += before.T @ inner
-        later = d * z + inner @ w["state"].T
+        np.multiply(d, to_new[t], out=d_new[t])
+        np.multiply(d, to_z[t], out=inner[t, :, :n])
+        np.multiply(d_new[t], to_r[t], out=inner[t, :, n : 2 * n])
+        np.multiply(d_new[t], r[t], out=inner[t, :, 2 * n :])
+        later = d * z[t] + inner[t] @ w["state"].T
+    g["state"] = before.reshape(-1, n).T @ inner.reshape(-1, 3 * n)
+    inner[:, :, 2 * n :] = d_new
     order = np.argsort(inputs.ravel(), kind="stable")
     found, firsts = np.unique(inputs.ravel()[order], return_index=True)
-    g["input"][found] = np.add.reduceat(given.reshape(steps * rows, -1)[order], firsts)
+    g["input"][found] = np.add.reduceat(inner.reshape(-1, 3 * n)[order], firsts)
     return g, h
 
 
@@ -144,13 +152,20 @@ def train(w: Weights, stream: np.ndarray, words: int, begin: float = 0.0, end: f
     h = np.zeros((rows, w["state"].shape[0]), dtype=np.float32)
     for done, at in enumerate(range(0, length, steps), 1):
         g, h = gradients(w, inputs[at : at + steps], targets[at : at + steps], h, words)
-        size = np.sqrt(sum(float((x * x).sum()) for x in g.values()))
+        size = np.sqrt(sum(float(np.vdot(x, x)) for x in g.values()))
         pace = rate * (1 - 0.95 * (begin + (end - begin) * done / total)) * np.sqrt(1 - 0.99**done) / (1 - 0.9**done)
         for k, x in g.items():
-            x *= np.float32(min(1.0, 1.0 / max(size, 1e-9)))
-            first[k] += np.float32(0.1) * (x - first[k])
-            second[k] += np.float32(0.01) * (x * x - second[k])
-            w[k] -= np.float32(pace) * first[k] / (np.sqrt(second[k]) + np.float32(1e-6))
+            x *= np.float32(0.1 * min(1.0, 1.0 / max(size, 1e-9)))
+            first[k] *= np.float32(0.9)
+            first[k] += x
+            x *= x  # a hundredth of the square
+            second[k] *= np.float32(0.99)
+            second[k] += x
+            np.sqrt(second[k], out=x)
+            x += np.float32(1e-6)
+            np.divide(first[k], x, out=x)
+            x *= np.float32(pace)
+            w[k] -= x
     return w
 
 
