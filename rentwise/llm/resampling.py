@@ -3,19 +3,20 @@
 Two generative models of hashed words and word pairs are counted: one of the
 target, a bounded sample of documents labelled good, and one of the raw corpus,
 over all its documents.  A document's importance is the ratio of the
-probabilities that the two models give its text, taken per word so that long
-texts don't drown the rest.  Gumbel noise, drawn from a hash of the document's
-id, is added to the logarithm; the ``k`` highest sums are a sample without
-replacement in proportion to importance.
+probabilities that the two models give its text, taken per word: the plain
+ratio of whole texts grows with their length, which ranks short unsuitable
+texts above long suitable ones.  Gumbel noise, drawn from a hash of the
+document's id, is added to the logarithm; the ``k`` highest sums are a sample
+without replacement in proportion to importance.
 
 ``k`` is a share of the corpus: by default the share of good ones among the
 labelled documents.  The cut is exact and found by narrowing a histogram, so no
 task sorts or holds all documents.
 
 Defined cases: null and empty texts have the importance 1; without good labels
-the two models are equal and chance decides; ties at the cut fall by id, and
-repeated rows stay or go together with their number counted; an empty table
-gives an empty result; other columns are ignored.
+the two models are equal and chance decides; rows that tie at the cut, such as
+repeated ones, all stay; an empty table gives an empty result; other columns
+are ignored.
 """
 
 from __future__ import annotations
