@@ -70,13 +70,28 @@ def fit(sample: pd.DataFrame, landmarks: int, ridge: float) -> pd.DataFrame:
     return pd.DataFrame({"lang": names, "weights": [weights[:, i].tobytes() for i in range(len(names))]})
 
 
+def first_ids(known: DataFrame, most: int) -> DataFrame:
+    """(doc_id, lang) of the ``most`` rows of each language whose ids have the smallest hashes.
+
+    Hashes are first counted in bins that narrow towards the smallest, and only rows up to the
+    bin that completes ``most`` are ranked, so a language that holds most rows is never sorted.
+    """
+    order = F.xxhash64("doc_id")
+    rows = known.select("doc_id", "lang", F.floor(4 * F.log2(F.greatest(order.cast("double") + 2.0**63, F.lit(1.0)))).alias("bin"))
+    before = F.sum("n").over(Window.partitionBy("lang").orderBy("bin")) - F.col("n")
+    bins = rows.groupBy("lang", "bin").agg(F.count(F.lit(1)).alias("n")).withColumn("before", before)
+    last = bins.where(F.col("before") < most).groupBy("lang").agg(F.max("bin").alias("last"))
+    # one row per language, as in the model
+    few = rows.join(F.broadcast(last), "lang").where("bin <= last")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id"))
+    return few.withColumn("place", place).where(F.col("place") <= most).select("doc_id", "lang")
+
+
 def learn(docs: DataFrame, learnable: Column, per_language: int = 1000, landmarks: int = 256, ridge: float = 1e-4) -> tuple[list[str], np.ndarray]:
     """Languages and their n-gram weights from at most ``per_language`` documents each."""
     order = F.xxhash64("doc_id")
     known = docs.where(learnable & F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id"))
-    ids = known.select("doc_id", "lang").withColumn("place", place).where(F.col("place") <= per_language)
-    chosen = known.join(F.broadcast(ids.select("doc_id").distinct()), "doc_id").where("text is not null").select("text", "lang", order.alias("order"))
+    chosen = known.join(F.broadcast(first_ids(known, per_language).select("doc_id").distinct()), "doc_id").where("text is not null").select("text", "lang", order.alias("order"))
     fitted = chosen.groupBy().applyInPandas(lambda g: fit(g[["text", "lang", "order"]], landmarks, ridge), "lang string, weights binary").collect()
     fitted.sort(key=lambda r: r["lang"])
     return [r["lang"] for r in fitted], np.array([np.frombuffer(r["weights"], "<f4") for r in fitted]).reshape(-1, BUCKETS).T

@@ -172,6 +172,16 @@ def test_language_of_held_out_texts(spark, none):
     assert language.keep_known_languages(none).count() == 0
 
 
+@pytest.mark.parametrize("most", [1, 20, 1000])
+def test_languages_are_learned_from_the_first_ids_in_hash_order(spark, most):
+    """One language holds most rows, one has only a few, and some ids repeat."""
+    rows = [(i % 2900, "aa" if i % 50 else "bb") for i in range(3000)] + [(7, "cc")]
+    known = spark.createDataFrame(rows, "doc_id bigint, lang string")
+    hashed = sorted((r["lang"], r["h"], r["doc_id"]) for r in known.withColumn("h", F.xxhash64("doc_id")).collect())
+    expected = [(i, lang) for lang in ("aa", "bb", "cc") for _, _, i in [x for x in hashed if x[0] == lang][:most]]
+    assert sorted(map(tuple, language.first_ids(known, most).collect())) == sorted(expected)
+
+
 def test_kept_languages_leave_columns_alone(docs):
     kept = language.keep_known_languages(docs)
     assert kept.columns == docs.columns and kept.where("score = 'kept'").count() == kept.count()
