@@ -12,6 +12,7 @@ import tempfile
 import pytest
 
 from rentwise import registry
+from rentwise.operators.candidates import recommendation_ranks
 from rentwise.plans import insights, recommend
 from tests.rules import Rules, assert_follows
 
@@ -59,3 +60,11 @@ def test_bounded_equals_full_ranking(spark, seed):
     assert_follows(recommend.recommendations(spark, lake), rules.recommendations)
     assert_follows(recommend.recommendation_ranks(spark, lake), rules.recommendation_ranks)
     assert_follows(insights.top_category_percentile(spark, lake), rules.top_category_percentile)
+
+
+@pytest.mark.parametrize("block", [1, 3])
+def test_full_ranking_over_many_blocks(spark, block):
+    lake = random_lake(spark, 6)
+    steps = recommend.RentalAnalysis.from_lake(spark, lake)
+    ranked = recommendation_ranks(steps.ranks, steps.positions, steps.watched, salts=2, block=block)
+    assert_follows(ranked, Rules.of(lake).recommendation_ranks)

@@ -69,3 +69,15 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert "return_date" not in text and "staff_id" not in text
     assert "description" not in text and "fulltext" not in text
     assert "rental_date" in text and "title" in text
+
+
+def assert_pairs_stay_in_place(df):
+    """No step above the join that makes the pairs moves or sorts them."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    above = plan[: plan.index("Join")]
+    assert not any(step in above for step in ("Window", "Sort", "Aggregate", "Repartition"))
+    assert plan[plan.index("Join") :].startswith("Join Inner")
+
+
+def test_ranked_candidates_are_not_shuffled(spark, sf0001):
+    assert_pairs_stay_in_place(recommend.recommendation_ranks(spark, sf0001))
