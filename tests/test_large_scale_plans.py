@@ -81,3 +81,7 @@ def assert_pairs_stay_in_place(df):
 
 def test_ranked_candidates_are_not_shuffled(spark, sf0001):
     assert_pairs_stay_in_place(recommend.recommendation_ranks(spark, sf0001))
+
+
+def test_unwatched_candidates_are_not_shuffled(spark, sf0001):
+    assert_pairs_stay_in_place(recommend.unwatched_candidates(spark, sf0001))
