@@ -183,3 +183,15 @@ def test_recommendation_changes_lead_from_the_old_table_to_the_new(spark, sf0001
     assert {k: v for k, v in state.items() if v != (None, None)} == ranks(after)
     stored = spark.read.parquet(f"{work}/warehouse/{recommend.RESULT_TABLE}").collect()
     assert ranks(stored) == ranks(after)
+
+
+def test_comparison_holds_no_titles(spark, sf0001, tmp_path, monkeypatch):
+    held, stage = {}, landing.lake_io.stage
+
+    def noted(df, name, *made):
+        held[name] = df.columns
+        return stage(df, name, *made)
+
+    monkeypatch.setattr(landing.lake_io, "stage", noted)
+    landing.recommendation_changes(spark, sf0001, work=f"{tmp_path}/work")
+    assert held["recommendations-before"] == ["customer_id", "category_name", "film_id", "category_rank", "reco_rank"]
