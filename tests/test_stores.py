@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 from decimal import Decimal
 
@@ -95,6 +96,19 @@ def test_similar_films_equal_a_comparison_of_all_pairs(spark, seed, many, heavy)
     assert_follows(similar.overlaps(renters, 10, many, heavy), brute_force(pairs, 10), digits=12)
 
 
+@pytest.mark.parametrize("many,heavy,crowd", [(12, 3, 7), (500, 8, 2), (12, 8, 30)])
+def test_similar_films_of_crowded_films(spark, many, heavy, crowd):
+    """A film compared in several parts has the same most similar films."""
+    rng = random.Random(many + crowd)
+    pairs = {(rng.randrange(30), rng.randrange(60)) for _ in range(500)} | {(f, 100 + h) for h in range(4) for f in range(h, 40)}
+    renters = spark.createDataFrame(sorted(pairs), "film_id bigint, customer_id bigint")
+    found = similar.overlaps(renters, 10, many, heavy, crowd)
+    assert_follows(found, brute_force(pairs, 10), digits=12)
+    # customers are never joined with themselves to pair their films
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Join Inner, .*customer_id#\d+L? = customer_id#", plan)
+
+
 def test_similar_films_read_current_rentals_of_known_films(spark, tmp_path):
     lake = write(
         spark, tmp_path,
