@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +23,24 @@ from rentwise.streaming.ingest import write_batch_partition
 from rentwise.sources import lake as lake_io
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Stateful queries started inside keep their state in ``count`` partitions (None: as the session says).
+
+    Every batch opens and commits each partition of the state, however few keys it
+    holds, so small batches need few.  A query takes the number when it first starts and
+    keeps it in its checkpoint.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    if count:
+        spark.conf.set(name, str(count))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def event_time(df: DataFrame, column: str, alias: str = "event_time") -> DataFrame:
     """Add ``alias``, the event-time column as a session-time-zone timestamp
     (watermarks need ``TIMESTAMP``, the lake stores ``TIMESTAMP_NTZ``)."""

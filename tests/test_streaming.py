@@ -143,6 +143,17 @@ def test_every_record_is_kept_or_reported_late(spark):
     assert sorted(r.rental_id for r in late.collect()) == [3, 5]
 
 
+def test_state_has_as_many_partitions_as_asked_for(spark):
+    base = scratch()
+    for i, second in enumerate((100, 200)):
+        write_log_file(spark, f"{base}/log", f"b{i}", [rental_json(1, second), rental_json(i + 2, second)], 10 * i, 1_700_000_000 + i)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    kept = landing.dedup_rentals_within_watermark(spark, f"{base}/log/*", f"{base}/dedup", partitions=3, max_files_per_trigger=1)
+    assert sorted(r.rental_id for r in kept.collect()) == [1, 2, 3]
+    assert sorted(n for n in os.listdir(f"{base}/dedup/checkpoint/state/0") if n.isdigit()) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_keyed_count_updates(spark):
     base = scratch()
     write_log_file(spark, f"{base}/log", "b0", [rental_json(1), rental_json(1), rental_json(2)], 0, 1_700_000_000)
