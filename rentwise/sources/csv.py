@@ -63,13 +63,15 @@ def publish_csv(
 def load_csv(spark: SparkSession, path: str, name: str, multi_line: bool = True) -> DataFrame:
     """Type a CSV export of table ``name``; ``_reject`` marks rows failing a type.
 
-    Columns the file lacks are null; extra columns are ignored.
+    Columns the file lacks are null; extra columns are ignored.  ``raw`` is the text of a
+    row that fails, and null for all others, so whoever keeps the frame holds them once.
     """
     texts = read_csv_text(spark, path, multi_line)
     spec = registry.table(name)
     present = [c for c in spec.input_fields if c in texts.columns]
     raw = F.to_json(F.struct(*[F.col(c) for c in texts.columns])).alias("raw")
-    return codec.conform(texts.select(*present, raw), name, keep=["raw"], fractions=True)
+    typed = codec.conform(texts.select(*present, raw), name, keep=["raw"], fractions=True)
+    return typed.withColumn("raw", F.when(F.col("_reject").isNotNull(), F.col("raw")))
 
 
 def bulk_load(spark: SparkSession, path: str, name: str, lake: str, quarantine: str, multi_line: bool = True) -> DataFrame:

@@ -37,6 +37,15 @@ def test_bulk_load_keeps_rejects_with_raw_text(spark, tmp_path):
     assert len(rejected) == 1 and '"rental_id":"x"' in rejected[0].raw
 
 
+def test_raw_text_is_kept_for_rejected_rows_only(spark, tmp_path):
+    (tmp_path / "actor.csv").write_text(
+        "actor_id,first_name,last_name,last_update\n1,A,B,2024-01-01 00:00:00\nx,A,B,2024-01-01 00:00:00\n", encoding="utf-8"
+    )
+    typed = {r["actor_id"]: r for r in csv_io.load_csv(spark, str(tmp_path / "actor.csv"), "actor").collect()}
+    assert typed[1]["raw"] is None and typed[1]["_reject"] is None
+    assert '"actor_id":"x"' in typed[None]["raw"]
+
+
 def test_publish_csv_as_topic_records(spark, tmp_path):
     folder = tmp_path / "csv"
     folder.mkdir()
