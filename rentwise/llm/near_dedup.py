@@ -13,12 +13,15 @@ Only the components of the links are asked for, so the pairs inside a bucket
 are never listed:
 
 1. Texts with equal sets become one node.
-2. In every bucket each node is compared with a few hubs, and the confirmed links
+2. In every bucket each node is compared with one hub, and the confirmed links
    are joined into components.  This repeats with other hubs while many nodes
    of a bucket still lie in different components.
-3. The sets of a bucket that still lie in different components are described by how
-   they differ from what most of their crowd holds.  Only those that share an early
-   difference are compared, which loses no link between them.
+3. In small buckets, the sets that still lie in different components are compared by
+   their parities: ``BITS`` bits, each of which a shingle flips.  Two sets' parities
+   differ in no more bits than the sets differ in shingles, so no link is lost.
+4. In large buckets such sets are described by how they differ from what most of
+   their crowd holds.  Only those that share an early difference are compared, by their
+   parities as well, which loses no link between them either.
 
 Defined cases: a text with fewer words than a shingle has its whole sequence as
 its one shingle; null texts and texts without a word have an empty set and are
@@ -36,6 +39,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentwise.llm.components import components
+from rentwise.llm.substring_dedup import with_text
 from rentwise.llm.tables import ROW, documents, numbered
 from rentwise.llm.text import mix, shingle_keys, slices, word_keys
 from rentwise.sources.lake import stage
@@ -47,7 +51,7 @@ SLICE_TEXTS = 1000
 #: several buckets and is compared once.
 PAIRS_PER_ROW = 100
 MOST_ROUNDS = 6
-HUBS = 5
+BITS = 512
 _seeds = np.random.default_rng(5).integers(1, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -68,9 +72,28 @@ def signatures(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
+def parities(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One row of ``BITS`` bits per set, as 64-bit integers: whether an odd number of its shingles falls on each bit."""
+    many = len(bounds) - 1
+    at = np.repeat(np.arange(many) * BITS, np.diff(bounds)) + (keys % np.uint64(BITS)).astype(np.int64)
+    odd = np.bincount(at, minlength=many * BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64).reshape(many, BITS // 64)
+
+
+def lists(rows: np.ndarray) -> pa.Array:
+    """The rows of a matrix as lists."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.ravel()))
+
+
+def may_overlap(percent: int) -> str:
+    """Whether sets ``a`` and ``b`` can overlap by ``percent``, as far as their sizes ``n`` and parities ``bits`` tell."""
+    differ = " + ".join(f"bit_count(bits_a[{i}] ^ bits_b[{i}])" for i in range(BITS // 64))
+    return f"{100 + percent} * greatest(abs(n_a - n_b), {differ}) <= {100 - percent} * (n_a + n_b)"
+
+
 def sketch(docs: DataFrame, size: int) -> DataFrame:
-    """Per row: its id, the number of its shingles, a 128-bit digest of the set, and its signature."""
-    schema = f"{ROW} long, doc_id long, n_shingles long, d1 long, d2 long, signature binary"
+    """Per row: its id, the number of its shingles, a 128-bit digest of the set, its signature, and its parities."""
+    schema = f"{ROW} long, doc_id long, n_shingles long, d1 long, d2 long, signature binary, bits array<long>"
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,7 +105,7 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
                 digest = [pa.array((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums]
                 signature = np.full(part.num_rows, None, dtype=object)
                 signature[count > 0] = [s.tobytes() for s in signatures(keys, bounds)]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(count), *digest, pa.array(signature, pa.binary())], [c.split()[0] for c in schema.split(", ")])
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(count), *digest, pa.array(signature, pa.binary()), lists(parities(keys, bounds))], [c.split()[0] for c in schema.split(", ")])
 
     return docs.select(ROW, F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema)
 
@@ -132,7 +155,7 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, pe
     close = stage(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "signature_a", "signature_b").mapInArrow(near, "a long, b long"), "near-pairs")
     # the texts of the few rows that are in a pair, written once
     asked = close.select(F.explode(F.array("a", "b")).alias(ROW)).distinct()
-    texts = stage(docs.select(ROW, "text").join(asked, ROW), "near-texts")
+    texts = stage(with_text(docs, stage(asked, "near-rows")), "near-texts")
     text = lambda name: texts.select(F.col(ROW).alias(name), F.col("text").alias(f"text_{name}"))
     both = close.join(text("b"), "b").join(text("a"), "a").select("a", "b", "text_a", "text_b")
     return stage(both.mapInArrow(alike, "a long, b long"), "links")
@@ -148,17 +171,22 @@ def differences(members: DataFrame, docs: DataFrame, size: int, percent: int) ->
     one order, rare ones first, the places of the first shared one add up to no more than that
     bound.  What most of a group holds is thus never listed.
 
-    Returns (crowd, node, root, n, gap, entry, place): the first differences of each
+    Returns (crowd, node, root, n, gap, entry, place, bits): the first differences of each
     set, and a row of place -1 for the set itself.  Sets whose gaps add up to 0 or less are linked.
+    Every row has the parities of its set.
     """
-    schema = "crowd long, node long, root long, n long, gap long, entry long, place long"
+    schema = "crowd long, node long, root long, n long, gap long, entry long, place long, bits array<long>"
 
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
                 keys, bounds = distinct_shingles(part.column(1), size)
                 crowds = np.repeat(part.column(0).to_numpy(), np.diff(bounds))
-                yield pa.RecordBatch.from_arrays([pa.array(crowds), pa.array(keys.view(np.int64))], ["crowd", "shingle"])
+                order = np.lexsort((keys, crowds))
+                crowds, keys = crowds[order], keys[order]
+                first = np.flatnonzero(np.concatenate(([True], (crowds[1:] != crowds[:-1]) | (keys[1:] != keys[:-1])))[: len(keys)])
+                count = np.diff(np.append(first, len(keys)))
+                yield pa.RecordBatch.from_arrays([pa.array(crowds[first]), pa.array(keys[first].view(np.int64)), pa.array(count)], ["crowd", "shingle", "n"])
 
     def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,12 +207,13 @@ def differences(members: DataFrame, docs: DataFrame, size: int, percent: int) ->
                 place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths) - 1
                 columns = [np.repeat(c, lengths) for c in (*(part.column(c).to_numpy() for c in range(3)), count, np.array(gap))]
                 columns += [np.concatenate(entries).view(np.int64), place]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in schema.split(", ")])
+                bits = lists(np.repeat(parities(keys, bounds), lengths, axis=0))
+                yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in columns), bits], [c.split()[0] for c in schema.split(", ")])
 
     asked = members.select(F.col("node").alias(ROW)).distinct()
-    texts = stage(docs.select(ROW, "text").join(asked, ROW), "open-texts").withColumnRenamed(ROW, "node")
+    texts = stage(with_text(docs, asked), "open-texts").withColumnRenamed(ROW, "node")
     both = members.join(texts, "node")
-    held = both.select("crowd", "text").mapInArrow(listed, "crowd long, shingle long").groupBy("crowd", "shingle").agg(F.count(F.lit(1)).alias("n"))
+    held = both.select("crowd", "text").mapInArrow(listed, "crowd long, shingle long, n long").groupBy("crowd", "shingle").agg(F.sum("n").alias("n"))
     # of each crowd the shingles that a tenth of its sets hold, at most ten times as many as a set has on average
     held = held.join(members.groupBy("crowd").agg(F.count(F.lit(1)).alias("sets")), "crowd").where("n > 1 and 10 * n >= sets")
     entry = F.struct(F.least("n", F.col("sets") - F.col("n")).alias("differ"), "shingle", (2 * F.col("n") > F.col("sets")).alias("most"))
@@ -203,12 +232,20 @@ def crowded_pairs(members: DataFrame, docs: DataFrame, size: int, percent: int)
     near = F.col("gap") + F.col("middle.gap") <= 0
     links = heads.join(middle, "crowd").where(near).select(F.col("middle.node").alias("a"), F.col("node").alias("b"))
     parts = parts.where("place >= 0").join(middle, "crowd").withColumn("joined", F.when(near, F.col("middle.root")).otherwise(F.col("root")))
-    one, two = (parts.select("crowd", "entry", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "joined", "n", "place"))) for side in "ab")
+    one, two = (parts.select("crowd", "entry", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "joined", "n", "place", "bits"))) for side in "ab")
     within = f"{100 + percent} * (place_a + place_b) <= {100 - percent} * (n_a + n_b)"
-    pairs = one.join(two, ["crowd", "entry"]).where(f"node_a < node_b and root_a != root_b and joined_a != joined_b and {within}")
+    pairs = one.join(two, ["crowd", "entry"]).where(f"node_a < node_b and root_a != root_b and joined_a != joined_b and {within} and {may_overlap(percent)}")
     return links, pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
+def bucket_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """(a, b) of every two sets of a bucket of ``members`` (key, node, root) that have different roots and may be linked."""
+    known = members.join(nodes.select("node", F.col("n_shingles").alias("n"), "bits"), "node")
+    one, two = (known.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "n", "bits"))) for side in "ab")
+    pairs = one.join(two, "key").where(f"node_a < node_b and root_a != root_b and {may_overlap(percent)}")
+    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+
+
 def labelled(keys: DataFrame, links: DataFrame) -> DataFrame:
     """``keys`` with each node's component, the node itself where it has no link."""
     roots = components(links)
@@ -220,7 +257,7 @@ def near_duplicate_groups(docs: DataFrame, size: int, percent: int = 80) -> Data
     spark = docs.sparkSession
     rows = stage(sketch(docs, size), "sketches")
     sets = rows.where("n_shingles > 0").groupBy("d1", "d2", "n_shingles")
-    nodes = stage(sets.agg(F.min(ROW).alias("node"), F.first("signature").alias("signature")), "sets")
+    nodes = stage(sets.agg(F.min(ROW).alias("node"), F.first("signature").alias("signature"), F.first("bits").alias("bits")), "sets")
     keys = bucket_keys(nodes)
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     keys = stage(keys.join(shared, "key"), "buckets")
@@ -228,9 +265,8 @@ def near_duplicate_groups(docs: DataFrame, size: int, percent: int = 80) -> Data
     links = spark.createDataFrame([], "a long, b long")
     held, before = keys.withColumn("root", F.col("node")), float("inf")
     for turn in range(MOST_ROUNDS):
-        hubs = F.array(*(F.min_by(F.struct("node", "root"), F.xxhash64("node", F.lit(HUBS * turn + i))) for i in range(HUBS)))
-        spread = held.groupBy("key").agg(hubs.alias("hubs"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        spread = spread.select("key", F.explode(F.array_distinct("hubs")).alias("hub"))
+        hub = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "root")).alias("hub")
+        spread = held.groupBy("key").agg(hub, F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
         pairs = held.join(spread, "key").where("root != hub.root").select(F.col("hub.node").alias("a"), F.col("node").alias("b"))
         links = links.unionByName(confirmed(pairs.distinct(), nodes, docs, size, percent))
         held = stage(labelled(keys, links), "labelled")
@@ -241,11 +277,15 @@ def near_duplicate_groups(docs: DataFrame, size: int, percent: int = 80) -> Data
         if left <= PAIRS_PER_ROW * indexed or left > before / 2:
             break  # few are left, or most of them are no duplicates
         before = left
-    # the sets of a bucket still open belong to the crowd named by the root of its largest component
-    crowds = held.join(open_keys.select("key", F.col("main.root").alias("crowd")), "key").select("crowd", "node", "root").distinct()
-    linked, rest = crowded_pairs(stage(crowds, "crowds"), docs, size, percent)
-    links = links.unionByName(linked)
-    links = links.unionByName(confirmed(rest, nodes, docs, size, percent))
+    still = stage(held.join(open_keys.select("key", "all", F.col("main.root").alias("crowd")), "key"), "open")
+    small = F.col("all") <= 2 * PAIRS_PER_ROW
+    rest = bucket_pairs(still.where(small).select("key", "node", "root"), nodes, percent)
+    # the sets of a large bucket belong to the crowd named by the root of its largest component
+    crowds = stage(still.where(~small).select("crowd", "node", "root").distinct(), "crowds")
+    if not crowds.isEmpty():
+        linked, crowded = crowded_pairs(crowds, docs, size, percent)
+        links, rest = links.unionByName(linked), rest.unionByName(crowded)
+    links = links.unionByName(confirmed(rest.distinct(), nodes, docs, size, percent))
     group = nodes.join(components(links), "node", "left")
     group = group.select("d1", "d2", "n_shingles", F.coalesce("root", "node").alias("group"))
     return rows.join(group, ["d1", "d2", "n_shingles"], "left").select(ROW, "doc_id", "n_shingles", F.coalesce("group", ROW).alias("group"))

@@ -79,16 +79,32 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(docs, none):
     assert near_dedup.drop_near_duplicates(none).count() == 0
 
 
-def test_crowded_pairs_connect_every_link_without_listing_all_pairs(spark):
+def edited_copies() -> tuple[list[str], set[tuple[int, int]]]:
+    """120 edited copies of one text, most of them about 70 % alike, and the pairs that overlap by 80 % of their word pairs."""
     rng = random.Random(8)
     texts = []
-    for i in range(120):  # edited copies of one text, most of them about 70 % alike
+    for i in range(120):
         words = LONG.split()[:150]
         for at in rng.sample(range(len(words)), rng.choice([2, 8, 13, 16])):
             words[at] = f"w{rng.randrange(400)}"
         texts.append(" ".join(words[rng.randrange(3) :]))
     sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
-    true = {(a, b) for a in range(120) for b in range(a + 1, 120) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    return texts, {(a, b) for a in range(120) for b in range(a + 1, 120) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+
+
+def test_near_misses_are_dropped_while_pairs_are_made(spark):
+    texts, true = edited_copies()
+    docs = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "_row long, doc_id long, text string")
+    nodes = near_dedup.sketch(docs, 2).withColumnRenamed("_row", "node")
+    members = spark.createDataFrame([(0, i, i) for i in range(120)], "key long, node long, root long")
+    pairs = {tuple(r) for r in near_dedup.bucket_pairs(members, nodes, 80).collect()}
+    assert true <= pairs and len(pairs - true) < 120 * 119 / 2 / 20
+    members = spark.createDataFrame([(0, i, i) for i in range(120)], "crowd long, node long, root long")
+    assert len({tuple(sorted(r)) for r in near_dedup.crowded_pairs(members, docs, 2, 80)[1].collect()} - true) < 120 * 119 / 2 / 20
+
+
+def test_crowded_pairs_connect_every_link_without_listing_all_pairs(spark):
+    texts, true = edited_copies()
     docs = spark.createDataFrame(list(enumerate(texts)), "_row long, text string")
     members = spark.createDataFrame([(0, i, i) for i in range(120)], "crowd long, node long, root long")
     links, pairs = ({tuple(sorted(r)) for r in df.collect()} for df in near_dedup.crowded_pairs(members, docs, 2, 80))
